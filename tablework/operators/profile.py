@@ -177,6 +177,24 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                                       F.lit(1.0)).otherwise(F.col("r")))
 
 
+def target_correlations(df: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:
+    """Pearson r of each column with ``target`` on pairwise-complete rows, in one pass:
+    ``(column_name, r, n_pairs)``; NULL when undefined."""
+    y0 = _q(target).cast("double")
+    aggs = []
+    for i, c in enumerate(columns):
+        x0 = _q(c).cast("double")
+        both = x0.isNotNull() & y0.isNotNull()
+        x, y = F.when(both, x0), F.when(both, y0)
+        sxx, syy, sxy = F.regr_sxx(y, x), F.regr_syy(y, x), F.regr_sxy(y, x)
+        aggs += [F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy)).alias(f"r_{i}"),
+                 F.count_if(both).alias(f"n_{i}")]
+    wide = df.agg(*aggs)
+    return wide.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"r_{i}").alias("r"),
+                 F.col(f"n_{i}").alias("n_pairs")) for i, c in enumerate(columns)])))
+
+
 def kpis(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(position, column_name, mean, median)`` for the given columns."""
     mom = moments(df, columns)
