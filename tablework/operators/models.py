@@ -25,6 +25,9 @@ FEATURES = "features"
 TREE_DEPTH = 8
 FOREST_TREES, FOREST_DEPTH = 200, 12
 BOOST_ROUNDS, BOOST_RATE, BOOST_DEPTH = 200, 0.08, 5
+# Split statistics memory per task for tree learners; every concurrent task holds this much,
+# so it is kept small enough for many tasks per executor (more node groups per level).
+TREE_TASK_MEMORY_MB = 32
 
 
 def assembler(features: Sequence[str], out: str = FEATURES) -> VectorAssembler:
@@ -61,7 +64,7 @@ def forest(label: str, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH,
     return RandomForestRegressor(featuresCol=FEATURES, labelCol=label, numTrees=trees,
                                  maxDepth=depth, featureSubsetStrategy="all", maxBins=64,
                                  seed=seed, subsamplingRate=1.0, bootstrap=True,
-                                 maxMemoryInMB=1024, cacheNodeIds=True)
+                                 cacheNodeIds=True, maxMemoryInMB=TREE_TASK_MEMORY_MB)
 
 
 def boosting(label: str, rounds: int = BOOST_ROUNDS, rate: float = BOOST_RATE,
@@ -69,7 +72,8 @@ def boosting(label: str, rounds: int = BOOST_ROUNDS, rate: float = BOOST_RATE,
     """Gradient boosting; MLlib's squared-error gradient is doubled, so the step is halved."""
     return GBTRegressor(featuresCol=FEATURES, labelCol=label, maxIter=rounds,
                         stepSize=rate / 2, maxDepth=depth, maxBins=64, seed=seed,
-                        checkpointInterval=10, maxMemoryInMB=1024, cacheNodeIds=True)
+                        checkpointInterval=10, cacheNodeIds=True,
+                        maxMemoryInMB=TREE_TASK_MEMORY_MB)
 
 
 def pipeline(features: Sequence[str], estimator, scale: bool = False,

@@ -43,6 +43,7 @@ def kmeans_labels(df: DataFrame, features: Sequence[str], k: int, restarts: int
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         fits = list(pool.map(fit, range(restarts)))
     cost, _, best = min(fits, key=lambda t: (t[0], t[1]))
+    vec.unpersist()
     out = best.transform(vec).drop("_fv")
     out = out.withColumn("cluster", F.col("cluster").cast("int"))
     return out, float(cost)

@@ -236,7 +236,7 @@ def block_value_training_job(spark: SparkSession, folder: str,
         "boosting": models.pipeline(FEATURES, models.boosting(LABEL, 150, 0.1, 5), scale=True),
         "linear": models.pipeline(FEATURES, models.linear(LABEL), scale=True),
     }
-    fitted = models.fit_many(cands, train, parallelism=3)
+    fitted = models.fit_many(cands, train, parallelism=2)
     preds = None
     for name, m in fitted.items():
         p = m.transform(test).select(F.lit(name).alias("model"), "block_id",
@@ -259,6 +259,7 @@ def block_value_training_job(spark: SparkSession, folder: str,
         "residual", F.col("label") - F.col("prediction")).write.mode("overwrite").parquet(
         os.path.join(out_dir, "residuals"))
     card.write.mode("overwrite").parquet(os.path.join(out_dir, "scorecard"))
+    data.unpersist()
     return spark.read.parquet(os.path.join(out_dir, "scorecard"))
 
 

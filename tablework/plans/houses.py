@@ -550,6 +550,7 @@ def fit_tree_models(spark: SparkSession, folder: str) -> DataFrame:
     """Tree (depth 8), forest (200 x depth 12) and boosting (200 rounds, 0.08, depth 5)."""
     train, test, feats = _tree_inputs(spark, folder)
     fitted = models.fit_many(tree_candidates(feats), train, parallelism=3)
+    train.unpersist()
     parts = [m.transform(test).select(F.lit(name).alias("model"), "house_id", "prediction")
              for name, m in fitted.items()]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -560,6 +561,7 @@ def tree_importance(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
     """Impurity importance of the forest's features, top ``k``."""
     train, _, feats = _tree_inputs(spark, folder)
     forest = models.pipeline(feats, models.forest(LABEL)).fit(train)
+    train.unpersist()
     rows = models.importances(forest.stages[-1], feats, k)
     return spark.createDataFrame(rows, "feature string, importance double, rank int")
 
@@ -618,7 +620,7 @@ def _residuals(spark, folder):
 def residual_diagnostics(spark: SparkSession, folder: str, bins: int = 60) -> DataFrame:
     """Summary and 60-bin histogram of the linear model's test residuals."""
     from tablework.operators.timeseries import equal_width_bins
-    res = _residuals(spark, folder).cache()
+    res = _residuals(spark, folder)
     summary = res.agg(F.lit("summary").alias("kind"), F.lit(None).cast("int").alias("bin"),
                       F.count("residual").alias("n"), F.avg("residual").alias("mean"),
                       F.stddev_samp("residual").alias("std"),
@@ -689,7 +691,7 @@ def house_price_training_job(spark: SparkSession, folder: str,
     raw_train = (with_split(load(spark, folder)).where(~F.col("is_test"))
                  .where(F.col("condition").isin(list(prep.condition_map))).cache())
     raw_test = with_split(load(spark, folder)).where(F.col("is_test"))
-    fitted = models.fit_many(cands, raw_train, parallelism=6)
+    fitted = models.fit_many(cands, raw_train, parallelism=4)
     preds = None
     for name, m in fitted.items():
         p = m.transform(raw_test).select(F.lit(name).alias("model"),
@@ -708,7 +710,7 @@ def house_price_training_job(spark: SparkSession, folder: str,
             "prediction")
 
     from concurrent.futures import ThreadPoolExecutor
-    with ThreadPoolExecutor(max_workers=8) as pool:
+    with ThreadPoolExecutor(max_workers=4) as pool:
         fold_preds = list(pool.map(fit_fold, jobs))
     cvp = fold_preds[0]
     for p in fold_preds[1:]:
@@ -740,6 +742,8 @@ def house_price_training_job(spark: SparkSession, folder: str,
                           "feature string, importance double, rank int") \
         .write.mode("overwrite").parquet(os.path.join(out_dir, "importance"))
     card.write.mode("overwrite").parquet(os.path.join(out_dir, "scorecard"))
+    for cached in (train, raw_train, folded):
+        cached.unpersist()
     return spark.read.parquet(os.path.join(out_dir, "scorecard"))
 
 

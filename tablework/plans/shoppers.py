@@ -213,7 +213,6 @@ def k_sweep(data: DataFrame, ks=range(2, 11), anchors: int = 2000) -> tuple[list
     rows, labels = [], {}
     for k in ks:
         lab, cost = segment.kmeans_labels(data, ZXY, k)
-        lab = lab.cache()
         s, _ = segment.silhouette(lab, ZXY, "customer_id", anchors=anchors)
         rows.append((k, cost, s))
         labels[k] = lab
