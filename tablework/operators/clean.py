@@ -31,6 +31,17 @@ def dedupe(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def drop_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key, for tables where rows sharing the key are exact copies.
+
+    On such tables this equals :func:`dedupe`, but the shuffle is keyed by ``keys`` only and
+    Catalyst can prune every column the caller does not use, so a job that needs three
+    columns reads three columns instead of the whole row. Copies are combined on the map
+    side, so a key repeated in a third of the table does not reach one task.
+    """
+    return df.dropDuplicates(list(keys))
+
+
 def fill_constant(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
     """Replace NULLs of the named columns by constants."""
     return df.withColumns({c: F.coalesce(_q(c), F.lit(v)) for c, v in values.items()})

@@ -205,16 +205,25 @@ def kpis(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def table_profile(df: DataFrame) -> DataFrame:
-    """One row per column: kind, missing, non-NULL, distinct, numeric or categorical summary."""
+    """One row per column: kind, missing, non-NULL, distinct, numeric or categorical summary.
+
+    Distinct counts and top values come from a single ``(column, value)`` count table over
+    all columns (values compared as text, which is exact for every Spark type), so the table
+    is not expanded once per distinct aggregate.
+    """
     nums = numeric_columns(df.schema)
-    others = [c for c in df.columns if c not in set(nums)]
     miss = missing_counts(df)
-    distinct = df.agg(*[F.count_distinct(_q(c)).alias(f"d__{i}")
-                        for i, c in enumerate(df.columns)])
-    distinct = distinct.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"d__{i}").alias("distinct_values"))
-        for i, c in enumerate(df.columns)])))
-    parts = miss.join(distinct, "column_name")
+    counts = categorical_counts(df, df.columns)
+    per_col = counts.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("distinct_values"), F.sum("n").alias("nn"),
+        F.min_by(F.struct("value", "n"), F.struct((-F.col("n")).alias("k"), F.col("value")))
+        .alias("top"))
+    per_col = per_col.select(
+        "column_name", "distinct_values",
+        F.when(~F.col("column_name").isin(nums), F.col("top.value")).alias("top_value"),
+        F.when(~F.col("column_name").isin(nums),
+               F.lit(100.0) * F.col("top.n") / F.col("nn")).alias("top_pct"))
+    parts = miss.join(per_col, "column_name", "left")
     if nums:
         mom = moments(df, nums).select("column_name", "mean", "skew")
         med = exact_quantiles(df, nums, [0.5]).select("column_name",
@@ -223,22 +232,11 @@ def table_profile(df: DataFrame) -> DataFrame:
     else:
         parts = parts.select("*", *[F.lit(None).cast("double").alias(c)
                                     for c in ("mean", "skew", "median")])
-    if others:
-        counts = categorical_counts(df, others)
-        top = counts.groupBy("column_name").agg(
-            F.sum("n").alias("nn"),
-            F.min_by(F.struct("value", "n"), F.struct((-F.col("n")).alias("k"), F.col("value")))
-            .alias("top"))
-        top = top.select("column_name", F.col("top.value").alias("top_value"),
-                         (F.lit(100.0) * F.col("top.n") / F.col("nn")).alias("top_pct"))
-        parts = parts.join(top, "column_name", "left")
-    else:
-        parts = parts.select("*", F.lit(None).cast("string").alias("top_value"),
-                             F.lit(None).cast("double").alias("top_pct"))
     kind = F.when(F.col("column_name").isin(nums), "numeric").otherwise("other")
     return parts.select(
         "position", "column_name", kind.alias("kind"), "missing",
-        (F.col("rows") - F.col("missing")).alias("non_null"), "distinct_values",
+        (F.col("rows") - F.col("missing")).alias("non_null"),
+        F.coalesce(F.col("distinct_values"), F.lit(0)).alias("distinct_values"),
         "mean", "median", "skew", "top_value", "top_pct")
 
 
@@ -248,13 +246,15 @@ def auto_insights(df: DataFrame, n_numeric: int = 3, n_text: int = 2) -> DataFra
     texts = string_columns(df.schema)[:n_text]
     head = df.agg(F.count(F.lit(1)).alias("rows"),
                   F.coalesce(F.sum(null_cells(df.schema)), F.lit(0)).alias("cells"))
+    def finding(kind, label, value):
+        return F.struct(F.lit(kind).alias("kind"),
+                        F.lit(None).cast("string").alias("column_name"),
+                        F.lit(label).alias("label"), value.cast("double").alias("value"))
+
     shape = head.select(F.inline(F.array(
-        F.struct(F.lit("shape").alias("kind"), F.lit(None).cast("string").alias("column_name"),
-                 F.lit("rows").alias("label"), F.col("rows").cast("double").alias("value")),
-        F.struct(F.lit("shape"), F.lit(None).cast("string"), F.lit("columns"),
-                 F.lit(float(len(df.columns)))),
-        F.struct(F.lit("missing"), F.lit(None).cast("string"), F.lit("cells"),
-                 F.col("cells").cast("double")))))
+        finding("shape", "rows", F.col("rows")),
+        finding("shape", "columns", F.lit(len(df.columns))),
+        finding("missing", "cells", F.col("cells")))))
     parts = [shape]
     if nums:
         sk = skew_profile(df, nums).select(F.lit("skew").alias("kind"), "column_name",
@@ -284,8 +284,13 @@ def facet_domains(df: DataFrame, n_text: int = 4, max_values: int = 30,
     nums = numeric_columns(df.schema)[:n_numeric]
     parts = []
     if texts:
-        card = df.agg(*[F.count_distinct(_q(c)).alias(c) for c in texts]).first().asDict()
-        keep = [c for c in texts if card[c] <= max_values]
+        # A sketch screens out high-cardinality columns; exact counts only for the rest.
+        approx = df.agg(*[F.approx_count_distinct(_q(c), 0.01).alias(c) for c in texts]
+                        ).first().asDict()
+        maybe = [c for c in texts if approx[c] <= 2 * max_values + 10]
+        card = (df.agg(*[F.count_distinct(_q(c)).alias(c) for c in maybe]).first().asDict()
+                if maybe else {})
+        keep = [c for c in maybe if card[c] <= max_values]
         if keep:
             counts = categorical_counts(df, keep)
             parts.append(counts.select("column_name", F.lit("values").alias("facet"), "value",

@@ -32,12 +32,13 @@ def load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_blocks(spark: SparkSession, folder: str) -> DataFrame:
-    return clean.dedupe(load(spark, folder))
+    """Blocks with exact repeats removed (rows sharing a ``block_id`` are copies)."""
+    return clean.drop_copies(load(spark, folder), ["block_id"])
 
 
 def clean_blocks(df: DataFrame) -> tuple[DataFrame, dict]:
     """De-duplicate, cap the four heavy-tailed measures and add ``value`` in dollars."""
-    rows = clean.dedupe(df)
+    rows = clean.drop_copies(df, ["block_id"])
     capped, caps = clean.cap_values(rows, CAPPED, 0.995)
     return capped.withColumn(LABEL, F.col("med_house_val") * 100000.0), caps
 

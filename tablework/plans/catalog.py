@@ -28,7 +28,8 @@ def load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_titles(spark: SparkSession, folder: str) -> DataFrame:
-    return clean.dedupe(load(spark, folder))
+    """Titles with exact repeats removed (rows sharing a ``show_id`` are copies)."""
+    return clean.drop_copies(load(spark, folder), ["show_id"])
 
 
 # --------------------------------------------------------------------------- cleaning
@@ -46,7 +47,7 @@ def clean_catalog(titles: DataFrame) -> DataFrame:
     director and cast_members NULL become 'Unknown'; country NULL becomes the most frequent
     whole country string of the de-duplicated rows; date_added NULL becomes '01/01/2000'.
     """
-    rows = clean.dedupe(titles)
+    rows = clean.drop_copies(titles, ["show_id"])
     top_country = clean.mode_values(rows, ["country"])["country"]
     filled = clean.fill_constant(rows, {"director": "Unknown", "cast_members": "Unknown",
                                         "date_added": "01/01/2000"})
@@ -364,3 +365,11 @@ def value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Frequency, share and rank of each rating value as stored."""
     out = profile.value_counts(load(spark, folder), "rating").withColumnRenamed("value", "rating")
     return conform(out, "rating string, n bigint, share_pct double, rank int")
+
+
+MISSING_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT * FROM (SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL)::BIGINT "
+    f"AS missing, 100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*) AS missing_pct "
+    f"FROM titles) WHERE missing > 0"
+    for c in ["show_id", "type", "title", "director", "cast_members", "country", "date_added",
+              "release_year", "rating", "duration", "listed_in", "description"])

@@ -31,8 +31,8 @@ def load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Price rows with exact repeats removed (one row per ticker and day)."""
-    return clean.dedupe(load(spark, folder))
+    """Price rows with exact repeats removed: rows sharing ticker and day are copies."""
+    return clean.drop_copies(load(spark, folder), KEYS + [T])
 
 
 def filled(spark: SparkSession, folder: str) -> DataFrame:

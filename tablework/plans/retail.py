@@ -30,8 +30,11 @@ def load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Order lines with exact repeats removed and the category normalised."""
-    df = clean.dedupe(load(spark, folder))
+    """Order lines with exact repeats removed and the category normalised.
+
+    Lines that share a ``row_id`` are copies of one line, so one row per ``row_id`` is kept.
+    """
+    df = clean.drop_copies(load(spark, folder), ["row_id"])
     return df.withColumn("category", canonical_category(F.col("category")))
 
 
@@ -296,19 +299,23 @@ FROM l
 def sales_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One-row summary: totals, margin, orders, customers, date range, peak month, extremes.
 
-    One grouping-sets aggregate computes the grand total and the month, sub-category and
-    region subtotals in a single scan; a final aggregate over those few rows picks the peak
-    and the best and worst members (ties to the earliest month or smallest name).
+    Two passes: one grand-total aggregate (with the two distinct counts), and one
+    grouping-sets aggregate of plain sums for months, sub-categories and regions, which
+    combines on the map side so its shuffle carries one row per group and task. A final
+    aggregate over those few subtotal rows picks the peak and the best and worst members
+    (ties to the earliest month or smallest name). Both results are single rows.
     """
     lines = distinct_lines(spark, folder).withColumn("month", F.trunc("order_date", "month"))
-    g = (lines.groupingSets([[], ["month"], ["sub_category"], ["region"]],
+    totals = lines.agg(
+        money_sum(F.col("sales")).alias("total_sales"),
+        money_sum(F.col("profit")).alias("total_profit"),
+        F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date")).first()
+    g = (lines.groupingSets([["month"], ["sub_category"], ["region"]],
                             "month", "sub_category", "region")
          .agg(money_sum(F.col("sales")).alias("s"), money_sum(F.col("profit")).alias("p"),
-              F.count_distinct("order_id").alias("orders"),
-              F.count_distinct("customer_id").alias("customers"),
-              F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date"),
               F.grouping_id().alias("gid")))
-    is_total = F.col("gid") == 7
     is_month = (F.col("gid") == 3) & F.col("s").isNotNull()
     is_sub = (F.col("gid") == 5) & F.col("p").isNotNull()
     is_region = (F.col("gid") == 6) & F.col("region").isNotNull() & F.col("p").isNotNull()
@@ -316,23 +323,25 @@ def sales_summary(spark: SparkSession, folder: str) -> DataFrame:
     def pick(key, cond, order):
         return F.min_by(key, F.when(cond, F.struct(order.alias("m"), F.col(key))))
 
-    out = g.agg(
-        F.max(F.when(is_total, F.col("s"))).alias("total_sales"),
-        F.max(F.when(is_total, F.col("p"))).alias("total_profit"),
-        F.max(F.when(is_total, F.col("orders"))).alias("orders"),
-        F.max(F.when(is_total, F.col("customers"))).alias("customers"),
-        F.max(F.when(is_total, F.col("first_date"))).alias("first_date"),
-        F.max(F.when(is_total, F.col("last_date"))).alias("last_date"),
+    picks = g.agg(
         pick("month", is_month, -F.col("s")).alias("peak_month"),
         pick("sub_category", is_sub, -F.col("p")).alias("best_sub_category"),
         pick("sub_category", is_sub, F.col("p")).alias("worst_sub_category"),
         pick("region", is_region, -F.col("p")).alias("best_region"),
-        pick("region", is_region, F.col("p")).alias("worst_region"))
-    out = out.withColumn("margin_pct", ratio_pct(F.col("total_profit"), F.col("total_sales")))
-    return conform(out, "total_sales double, total_profit double, margin_pct double, "
-                        "orders bigint, customers bigint, first_date date, last_date date, "
-                        "peak_month date, best_sub_category string, worst_sub_category string, "
-                        "best_region string, worst_region string")
+        pick("region", is_region, F.col("p")).alias("worst_region")).first()
+    sales, profit = totals["total_sales"], totals["total_profit"]
+    margin = 100.0 * profit / sales if sales not in (None, 0) and profit is not None else None
+    row = [(sales, profit, margin, totals["orders"], totals["customers"], totals["first_date"],
+            totals["last_date"], picks["peak_month"], picks["best_sub_category"],
+            picks["worst_sub_category"], picks["best_region"], picks["worst_region"])]
+    return spark.createDataFrame(row, SALES_SUMMARY_COLUMNS)
+
+
+SALES_SUMMARY_COLUMNS = (
+    "total_sales double, total_profit double, margin_pct double, orders bigint, "
+    "customers bigint, first_date date, last_date date, peak_month date, "
+    "best_sub_category string, worst_sub_category string, best_region string, "
+    "worst_region string")
 
 
 SERIES_BY_POINT_SQL = """
@@ -639,7 +648,7 @@ def seeded_row_sample(spark: SparkSession, folder: str, n: int = 3000,
     The choice depends on the seed and the data only: rows are ordered by
     ``(hash(seed, row_id), row_id)`` and the first ``n`` kept, planned as a distributed top-k.
     """
-    lines = clean.dedupe(load(spark, folder))
+    lines = clean.drop_copies(load(spark, folder), ["row_id"])
     h = seeded_hash(seed, F.col("row_id"))
     picked = lines.withColumn("_h", h).orderBy("_h", "row_id", "sales", "profit").limit(n)
     return conform(picked, SEEDED_ROW_SAMPLE_COLUMNS)
@@ -657,3 +666,47 @@ def filtered_csv_export(spark: SparkSession, folder: str,
     path = output_dir or scratch_path(spark, "west_lines_csv")
     write_csv(cols, path)
     return read_csv(spark, path, schema=FILTERED_CSV_EXPORT_COLUMNS)
+
+
+def _skew_sql(c: str) -> str:
+    return (f"SELECT 'skew' AS kind, '{c}' AS column_name, "
+            f"CASE WHEN count({c}) < 3 THEN NULL WHEN stddev_pop({c}) = 0 THEN 'symmetric' "
+            f"WHEN skewness({c}) > 0.5 THEN 'right-skewed' WHEN skewness({c}) < -0.5 "
+            f"THEN 'left-skewed' ELSE 'symmetric' END AS label, "
+            f"CASE WHEN count({c}) < 3 THEN NULL WHEN stddev_pop({c}) = 0 THEN 0 "
+            f"ELSE skewness({c}) END AS value FROM retail_orders")
+
+
+def _top_sql(c: str) -> str:
+    return (f"SELECT * FROM (SELECT 'top' AS kind, '{c}' AS column_name, {c} AS label, "
+            f"100.0 * count(*) / (SELECT count({c}) FROM retail_orders) AS value "
+            f"FROM retail_orders WHERE {c} IS NOT NULL GROUP BY {c} "
+            f"ORDER BY count(*) DESC, {c} LIMIT 1)")
+
+
+AUTO_INSIGHTS_SQL = " UNION ALL ".join([
+    "SELECT 'shape' AS kind, NULL AS column_name, 'rows' AS label, count(*)::DOUBLE AS value "
+    "FROM retail_orders",
+    "SELECT 'shape', NULL, 'columns', 18.0",
+    "SELECT 'missing', NULL, 'cells', sum((row_id IS NULL)::INT + (order_id IS NULL)::INT "
+    "+ (order_date IS NULL)::INT + (ship_date IS NULL)::INT + (ship_mode IS NULL)::INT "
+    "+ (customer_id IS NULL)::INT + (customer_name IS NULL)::INT + (segment IS NULL)::INT "
+    "+ (region IS NULL)::INT + (product_id IS NULL)::INT + (category IS NULL)::INT "
+    "+ (sub_category IS NULL)::INT + (product_name IS NULL)::INT + (sales IS NULL)::INT "
+    "+ (quantity IS NULL)::INT + (discount IS NULL)::INT + (profit IS NULL)::INT "
+    "+ (loaded_at IS NULL)::INT)::DOUBLE FROM retail_orders",
+    _skew_sql("row_id"), _skew_sql("sales"), _skew_sql("quantity"),
+    _top_sql("order_id"), _top_sql("ship_mode")])
+
+_NUMERIC = ["row_id", "sales", "quantity", "discount", "profit"]
+
+EXPLORER_SESSION_SQL = (
+    "WITH m AS (SELECT " + ", ".join(f"quantile_cont({c}, 0.5) AS {c}" for c in _NUMERIC)
+    + " FROM retail_orders), "
+    "f AS (SELECT r.region, " + ", ".join(f"coalesce(r.{c}, m.{c}) AS {c}" for c in _NUMERIC)
+    + " FROM retail_orders r, m), "
+    "k AS (SELECT * FROM f WHERE region IN ('East', 'West') AND discount BETWEEN 0 AND 0.3) "
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, (SELECT count(*) FROM k)::BIGINT AS kept_rows, "
+        f"(SELECT count(*) FROM retail_orders)::BIGINT AS total_rows, avg({c}) AS mean_value, "
+        f"quantile_cont({c}, 0.5) AS median_value FROM k" for c in _NUMERIC))
