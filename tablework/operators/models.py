@@ -89,7 +89,13 @@ def pipeline(features: Sequence[str], estimator, scale: bool = False,
 
 def fit_many(pipelines: Mapping[str, Pipeline], train: DataFrame, parallelism: int = 4
              ) -> dict[str, PipelineModel]:
-    """Fit several pipelines concurrently (each fit is its own set of Spark jobs)."""
+    """Fit several pipelines concurrently (each fit is its own set of Spark jobs).
+
+    Iterative learners checkpoint their intermediate state to the session's checkpoint
+    folder, so a lost executor costs at most the rounds since the last checkpoint.
+    """
+    from tablework.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(train.sparkSession)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         futures = {name: pool.submit(p.fit, train) for name, p in pipelines.items()}
         return {name: f.result() for name, f in futures.items()}

@@ -79,6 +79,8 @@ def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], probs: Sequenc
         if widest is None or widest <= max_task_values or rounds >= 8:
             break
         # The state is small (a few rows per group); a reliable checkpoint cuts its lineage.
+        from tablework.session import ensure_checkpoint_dir
+        ensure_checkpoint_dir(counts.sparkSession)
         state = _narrow(counts, state, keys, cut_points, small).checkpoint(eager=True)
         rounds += 1
     picked = _pick(counts, state, keys, small)

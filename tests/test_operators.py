@@ -276,3 +276,25 @@ def test_arima_recovers_trendless_walk_forecast():
     assert np.all(np.diff(hi - lo) >= -1e-9)
     assert math.isfinite(aic)
     assert abs(fc[-1] - levels[-1]) < 10
+
+
+def test_relational_helpers(spark):
+    from tablework.operators import relational as rel
+    df = spark.createDataFrame([(1, "a", 2.5, "x"), (2, None, -1234.567, "7"), (3, "b", None, "y")],
+                               "id long, k string, v double, t string")
+    assert rel.select_by_type(df, "numeric").columns == ["id", "v"]
+    assert rel.select_by_type(df, "other").columns == ["k", "t"]
+    assert rel.project(df, keep=["id", "k"], rename=["key", "kind"]).columns == ["key", "kind"]
+    assert rel.project(df, drop=["t"], rename={"v": "value"}).columns == ["id", "k", "value"]
+    cast = rel.cast_columns(df, {"t": "int", "k": "category", "missing": "int"})
+    assert [r["t"] for r in cast.orderBy("id").collect()] == [None, 7, None]
+    assert cast.schema["k"].metadata == {"nominal": True}
+    assert rel.filter_values(df, "k", ["a"]).count() == 1
+    assert rel.filter_values(df, "k", ["a"], negate=True).count() == 2
+    assert rel.filter_range(df, "v", lo=0).count() == 1
+    assert rel.filter_range(df, "v").count() == 2
+    assert rel.append(df, df).count() == 6
+    labels = rel.format_measures(df, {"v": "currency"}).orderBy("id").collect()
+    assert [r["v_label"] for r in labels] == ["$2.50", "-$1,234.57", None]
+    top = rel.top_k(df, [F.desc("id")], 2)
+    assert [r["id"] for r in rel.ranked(top, [F.desc("id")]).orderBy("rank").collect()] == [3, 2]
