@@ -801,3 +801,58 @@ def house_price_scoring_job(spark: SparkSession, folder: str, model_dir: str | N
     path = output_dir or scratch_path(spark, "scored_requests")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+_TRAIN_SQL = f"""
+h AS (SELECT *, {_TEST_SQL} AS is_test,
+             (('0x' || substr(md5('42:fold:' || house_id::VARCHAR), 1, 8))::BIGINT % 5)::INT AS fold
+      FROM houses),
+m AS (SELECT quantile_cont(sqft, 0.5) AS sqft, quantile_cont(bedrooms, 0.5) AS bedrooms,
+             quantile_cont(bathrooms, 0.5) AS bathrooms, quantile_cont(garage_cars, 0.5) AS garage_cars,
+             quantile_cont(age, 0.5) AS age FROM h WHERE NOT is_test),
+t AS (SELECT h.* REPLACE (coalesce(h.sqft, m.sqft) AS sqft, coalesce(h.bedrooms, m.bedrooms) AS bedrooms,
+                          coalesce(h.bathrooms, m.bathrooms) AS bathrooms,
+                          coalesce(h.garage_cars, m.garage_cars) AS garage_cars,
+                          coalesce(h.age, m.age) AS age)
+      FROM h, m WHERE NOT h.is_test)
+"""
+
+CROSS_VALIDATED_RMSE_SQL = f"""
+WITH {_TRAIN_SQL},
+d AS (SELECT fold, sqft AS x, price AS y FROM t WHERE price IS NOT NULL AND sqft IS NOT NULL),
+f AS (SELECT k.fold, regr_slope(d.y, d.x) AS b, regr_intercept(d.y, d.x) AS a
+      FROM (SELECT DISTINCT fold FROM d) k JOIN d ON d.fold <> k.fold GROUP BY k.fold),
+r AS (SELECT d.fold, sqrt(avg(pow(d.y - (f.a + f.b * d.x), 2))) AS rmse FROM d JOIN f USING (fold)
+      GROUP BY d.fold)
+SELECT fold::INT AS fold, rmse FROM r UNION ALL SELECT -1, avg(rmse) FROM r
+"""
+
+CORRELATION_FEATURE_SELECTION_SQL = f"""
+WITH {_TRAIN_SQL},
+nb AS (SELECT neighborhood, (row_number() OVER (ORDER BY neighborhood COLLATE C) - 1) AS idx
+       FROM (SELECT DISTINCT neighborhood FROM t WHERE neighborhood IS NOT NULL)),
+st AS (SELECT style, row_number() OVER (ORDER BY style COLLATE C) AS rn
+       FROM (SELECT DISTINCT style FROM t WHERE style IS NOT NULL)),
+e AS (SELECT t.*, ({_COND_SQL})::DOUBLE AS condition_code, nb.idx::DOUBLE AS neighborhood_index
+      FROM t LEFT JOIN nb ON t.neighborhood = nb.neighborhood),
+long AS (
+  SELECT price, 'sqft' AS feature, sqft AS v FROM e
+  UNION ALL SELECT price, 'bedrooms', bedrooms FROM e
+  UNION ALL SELECT price, 'bathrooms', bathrooms FROM e
+  UNION ALL SELECT price, 'garage_cars', garage_cars FROM e
+  UNION ALL SELECT price, 'age', age FROM e
+  UNION ALL SELECT price, 'lot_size', lot_size FROM e
+  UNION ALL SELECT price, 'floors', floors FROM e
+  UNION ALL SELECT price, 'pool', pool FROM e
+  UNION ALL SELECT price, 'fireplace', fireplace FROM e
+  UNION ALL SELECT price, 'renovated', renovated FROM e
+  UNION ALL SELECT price, 'condition_code', condition_code FROM e
+  UNION ALL SELECT price, 'neighborhood_index', neighborhood_index FROM e
+  UNION ALL SELECT e.price, 'style_' || replace(st.style, ' ', '_'),
+                   coalesce((e.style = st.style)::DOUBLE, 0.0)
+  FROM e, st WHERE st.rn > 1),
+c AS (SELECT feature, corr(v, price) AS r FROM long WHERE v IS NOT NULL AND price IS NOT NULL
+      GROUP BY feature HAVING var_pop(v) > 0 AND var_pop(price) > 0)
+SELECT feature, r, (row_number() OVER (ORDER BY abs(r) DESC, feature))::INT AS rank
+FROM c WHERE abs(r) > 0.02
+"""
