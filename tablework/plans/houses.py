@@ -856,3 +856,39 @@ c AS (SELECT feature, corr(v, price) AS r FROM long WHERE v IS NOT NULL AND pric
 SELECT feature, r, (row_number() OVER (ORDER BY abs(r) DESC, feature))::INT AS rank
 FROM c WHERE abs(r) > 0.02
 """
+
+FEATURE_ALIGNMENT_SQL = f"""
+WITH sel AS ({CORRELATION_FEATURE_SELECTION_SQL}),
+{_TRAIN_SQL},
+nb AS (SELECT neighborhood, (row_number() OVER (ORDER BY neighborhood COLLATE C) - 1) AS idx
+       FROM (SELECT DISTINCT neighborhood FROM t WHERE neighborhood IS NOT NULL)),
+st AS (SELECT style, row_number() OVER (ORDER BY style COLLATE C) AS rn
+       FROM (SELECT DISTINCT style FROM t WHERE style IS NOT NULL)),
+q AS (SELECT r.request_id, coalesce(r.sqft, m.sqft) AS sqft, coalesce(r.bedrooms, m.bedrooms) AS bedrooms,
+             coalesce(r.bathrooms, m.bathrooms) AS bathrooms,
+             coalesce(r.garage_cars, m.garage_cars) AS garage_cars, coalesce(r.age, m.age) AS age,
+             r.lot_size, r.floors, r.pool, r.fireplace, r.renovated,
+             coalesce(CASE r.condition WHEN 'Poor' THEN 0 WHEN 'Fair' THEN 1 WHEN 'Good' THEN 2
+                      WHEN 'Excellent' THEN 3 END, 2)::DOUBLE AS condition_code,
+             nb.idx::DOUBLE AS neighborhood_index, r.style
+      FROM house_requests r CROSS JOIN m LEFT JOIN nb ON r.neighborhood = nb.neighborhood),
+long AS (
+  SELECT request_id, 'sqft' AS feature, sqft AS v FROM q
+  UNION ALL SELECT request_id, 'bedrooms', bedrooms FROM q
+  UNION ALL SELECT request_id, 'bathrooms', bathrooms FROM q
+  UNION ALL SELECT request_id, 'garage_cars', garage_cars FROM q
+  UNION ALL SELECT request_id, 'age', age FROM q
+  UNION ALL SELECT request_id, 'lot_size', lot_size FROM q
+  UNION ALL SELECT request_id, 'floors', floors FROM q
+  UNION ALL SELECT request_id, 'pool', pool FROM q
+  UNION ALL SELECT request_id, 'fireplace', fireplace FROM q
+  UNION ALL SELECT request_id, 'renovated', renovated FROM q
+  UNION ALL SELECT request_id, 'condition_code', condition_code FROM q
+  UNION ALL SELECT request_id, 'neighborhood_index', neighborhood_index FROM q
+  UNION ALL SELECT q.request_id, 'style_' || replace(st.style, ' ', '_'),
+                   coalesce((q.style = st.style)::DOUBLE, 0.0)
+  FROM q, st WHERE st.rn > 1)
+SELECT q.request_id, sel.rank AS position, sel.feature, coalesce(long.v, 0.0) AS value
+FROM (SELECT DISTINCT request_id FROM q) q CROSS JOIN sel
+LEFT JOIN long ON long.request_id = q.request_id AND long.feature = sel.feature
+"""
