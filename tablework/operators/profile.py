@@ -66,19 +66,28 @@ def shape_label(skew: Column) -> Column:
 
 
 def moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``(by..., position, column_name, n, mean, std, min, max, skew)`` in one pass."""
-    aggs = []
-    for i, c in enumerate(columns):
-        x = _q(c).cast("double")
-        aggs += [F.count(x).alias(f"n__{i}"), F.avg(x).alias(f"mean__{i}"),
-                 F.stddev_samp(x).alias(f"std__{i}"), F.min(x).alias(f"min__{i}"),
-                 F.max(x).alias(f"max__{i}"), skew_expr(x).alias(f"skew__{i}")]
-    wide = df.groupBy(*[_q(b) for b in by]).agg(*aggs)
-    fields = ["n", "mean", "std", "min", "max", "skew"]
-    structs = [F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"),
-                        *[F.col(f"{f}__{i}").alias(f) for f in fields])
-               for i, c in enumerate(columns)]
-    return wide.select(*[_q(b) for b in by], F.inline(F.array(*structs)))
+    """``(by..., position, column_name, n, mean, std, min, max, skew)`` in one pass.
+
+    The columns are unpivoted to ``(by..., column_name, value)`` and aggregated per column
+    (and group), which keeps the aggregate small and code-generated whatever the width.
+    """
+    from tablework.operators.quantiles import long_values
+    cols = list(columns)
+    long = long_values(df, cols, by)
+    x = F.col("value")
+    g = long.groupBy(*[_q(b) for b in by], "column_name").agg(
+        F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
+        F.min(x).alias("min"), F.max(x).alias("max"), skew_expr(x).alias("skew"))
+    # One row per column: the position table is tiny and bounded by the width.
+    pos = df.sparkSession.createDataFrame([(i + 1, c) for i, c in enumerate(cols)],
+                                          "position int, column_name string")
+    if by:
+        out = g.join(F.broadcast(pos), "column_name")
+    else:
+        out = pos.join(g, "column_name", "left")
+    return out.select(*[_q(b) for b in by], "position", "column_name",
+                      F.coalesce(F.col("n"), F.lit(0)).alias("n"), "mean", "std", "min", "max",
+                      "skew")
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None,
@@ -143,36 +152,39 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
     return ranked
 
 
+def _pair_r(pairs_df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pearson r and pair count per key of a long ``(keys..., x, y)`` table of complete pairs.
+
+    Covariance over the product of population standard deviations; NULL for fewer than 2
+    pairs or a constant side (a plain ``corr`` raises on a constant column under ANSI mode).
+    """
+    return pairs_df.groupBy(*keys).agg(
+        F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y")).alias("r"),
+        F.count(F.lit(1)).alias("n_pairs"))
+
+
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r of every ordered pair on pairwise-complete rows: ``(col_a, col_b, r, n_pairs)``.
 
-    ``corr`` over rows where both are present; NULL when fewer than 2 pairs or a column is
-    constant on them. One aggregate pass computes every pair.
+    Each row is expanded into its complete column pairs and aggregated per pair, with
+    partial aggregation on the map side, so one pass computes every pair; the number of
+    pairs grows with the square of the width, so very wide tables should pass column
+    batches. r(a, a) is 1 whenever it is defined.
     """
     cols = list(columns)
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if j < i:
-                continue
-            x, y = _q(a).cast("double"), _q(b).cast("double")
-            both = x.isNotNull() & y.isNotNull()
-            xs, ys = F.when(both, x), F.when(both, y)
-            sxx, syy, sxy = F.regr_sxx(ys, xs), F.regr_syy(ys, xs), F.regr_sxy(ys, xs)
-            r = F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-            aggs += [r.alias(f"r_{i}_{j}"), F.count_if(both).alias(f"n_{i}_{j}")]
-            pairs.append((i, j))
-    wide = df.agg(*aggs)
-    structs = []
-    for i, j in pairs:
-        structs.append(F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"),
-                                F.col(f"r_{i}_{j}").alias("r"), F.col(f"n_{i}_{j}").alias("n_pairs")))
-        if i != j:
-            structs.append(F.struct(F.lit(cols[j]).alias("col_a"), F.lit(cols[i]).alias("col_b"),
-                                    F.col(f"r_{i}_{j}").alias("r"),
-                                    F.col(f"n_{i}_{j}").alias("n_pairs")))
-    out = wide.select(F.inline(F.array(*structs)))
-    # r(a, a) is exactly 1 whenever it is defined.
+    pairs = [(a, b) for i, a in enumerate(cols) for j, b in enumerate(cols) if j >= i]
+    structs = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                        _q(a).cast("double").alias("x"), _q(b).cast("double").alias("y"))
+               for a, b in pairs]
+    long = df.select(F.inline(F.array(*structs))).where(
+        F.col("x").isNotNull() & F.col("y").isNotNull())
+    upper = _pair_r(long, ["col_a", "col_b"])
+    domain = df.sparkSession.createDataFrame(pairs, "col_a string, col_b string")
+    upper = domain.join(upper, ["col_a", "col_b"], "left").select(
+        "col_a", "col_b", "r", F.coalesce(F.col("n_pairs"), F.lit(0)).alias("n_pairs"))
+    lower = upper.where(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r", "n_pairs")
+    out = upper.unionByName(lower)
     return out.withColumn("r", F.when((F.col("col_a") == F.col("col_b")) & F.col("r").isNotNull(),
                                       F.lit(1.0)).otherwise(F.col("r")))
 
@@ -180,19 +192,11 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def target_correlations(df: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:
     """Pearson r of each column with ``target`` on pairwise-complete rows, in one pass:
     ``(column_name, r, n_pairs)``; NULL when undefined."""
-    y0 = _q(target).cast("double")
-    aggs = []
-    for i, c in enumerate(columns):
-        x0 = _q(c).cast("double")
-        both = x0.isNotNull() & y0.isNotNull()
-        x, y = F.when(both, x0), F.when(both, y0)
-        sxx, syy, sxy = F.regr_sxx(y, x), F.regr_syy(y, x), F.regr_sxy(y, x)
-        aggs += [F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy)).alias(f"r_{i}"),
-                 F.count_if(both).alias(f"n_{i}")]
-    wide = df.agg(*aggs)
-    return wide.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"r_{i}").alias("r"),
-                 F.col(f"n_{i}").alias("n_pairs")) for i, c in enumerate(columns)])))
+    structs = [F.struct(F.lit(c).alias("column_name"), _q(c).cast("double").alias("x"),
+                        _q(target).cast("double").alias("y")) for c in columns]
+    long = df.select(F.inline(F.array(*structs))).where(
+        F.col("x").isNotNull() & F.col("y").isNotNull())
+    return _pair_r(long, ["column_name"])
 
 
 def kpis(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -373,3 +373,14 @@ MISSING_REPORT_SQL = " UNION ALL ".join(
     f"FROM titles) WHERE missing > 0"
     for c in ["show_id", "type", "title", "director", "cast_members", "country", "date_added",
               "release_year", "rating", "duration", "listed_in", "description"])
+
+_TEXT_COLUMNS = ["show_id", "type", "title", "director", "cast_members", "country", "date_added",
+                 "rating", "duration", "listed_in", "description"]
+
+DESCRIBE_CATEGORICAL_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, (SELECT count(DISTINCT {c}) FROM titles)::BIGINT AS distinct_values, "
+    f"(SELECT {c} FROM titles WHERE {c} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS top_value, "
+    f"100.0 * (SELECT count(*) FROM titles WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1)"
+    f" / (SELECT count({c}) FROM titles) AS top_pct, "
+    f"(SELECT count(*) FROM titles WHERE {c} IS NULL)::BIGINT AS missing"
+    for c in _TEXT_COLUMNS)

@@ -892,3 +892,12 @@ SELECT q.request_id, sel.rank AS position, sel.feature, coalesce(long.v, 0.0) AS
 FROM (SELECT DISTINCT request_id FROM q) q CROSS JOIN sel
 LEFT JOIN long ON long.request_id = q.request_id AND long.feature = sel.feature
 """
+
+_CORR_COLUMNS = BASE_NUMERIC + ["price"]
+
+PAIRWISE_CORRELATIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, "
+    f"CASE WHEN count(*) >= 2 AND var_pop({a}) > 0 AND var_pop({b}) > 0 THEN "
+    + ("1.0" if a == b else f"corr({a}, {b})") +
+    f" END AS r, count(*)::BIGINT AS n_pairs FROM houses WHERE {a} IS NOT NULL AND {b} IS NOT NULL"
+    for a in _CORR_COLUMNS for b in _CORR_COLUMNS)

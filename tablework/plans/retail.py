@@ -710,3 +710,12 @@ EXPLORER_SESSION_SQL = (
         f"SELECT '{c}' AS column_name, (SELECT count(*) FROM k)::BIGINT AS kept_rows, "
         f"(SELECT count(*) FROM retail_orders)::BIGINT AS total_rows, avg({c}) AS mean_value, "
         f"quantile_cont({c}, 0.5) AS median_value FROM k" for c in _NUMERIC))
+
+SEEDED_ROW_SAMPLE_SQL = """
+SELECT row_id, sales, profit FROM (SELECT DISTINCT * FROM retail_orders)
+ORDER BY ('0x' || substr(md5('42:' || row_id::VARCHAR), 1, 8))::BIGINT, row_id LIMIT 3000
+"""
+
+FILTERED_CSV_EXPORT_SQL = """
+SELECT row_id, order_id, customer_name, product_name, sales FROM retail_orders WHERE region = 'West'
+"""
