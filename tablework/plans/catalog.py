@@ -21,6 +21,8 @@ from tablework.session import scratch_path
 from tablework.sources.tables import read_table
 
 TABLE = "titles"
+# Largest column domain turned into a zero-filled two-way table.
+MAX_PIVOT_VALUES = 10_000
 
 
 def load(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,8 +177,11 @@ def crosstab_long(df: DataFrame, row: str, col: str) -> DataFrame:
     Counted with ``groupBy(row).pivot(col)`` over the observed non-NULL column values (a
     bounded domain), then unpivoted; rows whose ``col`` is NULL are left out.
     """
-    values = [r[0] for r in df.where(F.col(col).isNotNull()).select(col).distinct()
-              .orderBy(col).collect()]
+    observed = df.where(F.col(col).isNotNull()).select(col).distinct()
+    values = [r[0] for r in observed.orderBy(col).limit(MAX_PIVOT_VALUES + 1).collect()]
+    if len(values) > MAX_PIVOT_VALUES:
+        raise ValueError(f"{col} has more than {MAX_PIVOT_VALUES} values; a zero-filled "
+                         "two-way table needs a bounded column domain")
     counts = df.groupBy(row).pivot(col, values).count()
     if not values:
         return df.select(row, F.lit(None).cast("string").alias(col),

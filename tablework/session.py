@@ -47,11 +47,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the configured checkpoint folder; create a private one only when none is set.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is. A fresh
-    folder under the system temporary directory is made only for local runs without one.
+    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is; without
+    it a cluster session is refused. A fresh folder under the system temporary directory is
+    made only for local sessions that have none.
     """
     current = checkpoint_dir(spark)
     if not current:
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors; "
+                             "jobs keep intermediate tables, models and outputs there")
         current = tempfile.mkdtemp(prefix="tablework-ckpt-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(current)
