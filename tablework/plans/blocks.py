@@ -214,9 +214,10 @@ FROM d
 
 # --------------------------------------------------------------------------- the block model
 
-def block_model_home(spark: SparkSession) -> str:
+def block_model_home(spark: SparkSession, folder: str) -> str:
+    """Where the block model trained on the tables in ``folder`` is kept by default."""
     from tablework.plans.houses import model_home
-    return model_home(spark, "block_value")
+    return os.path.join(model_home(spark, "block_value"), os.path.basename(folder.rstrip("/")))
 
 
 def block_value_training_job(spark: SparkSession, folder: str,
@@ -226,7 +227,7 @@ def block_value_training_job(spark: SparkSession, folder: str,
     Saves the scorecard, the cleaning report, the best model, its feature list with the
     sample std of training residuals, and the test residual table under ``model_dir``.
     """
-    out_dir = model_dir or block_model_home(spark)
+    out_dir = model_dir or block_model_home(spark, folder)
     raw = load(spark, folder)
     report = cleaning_summary(raw)
     data, caps = clean_blocks(raw)
@@ -264,9 +265,8 @@ def block_value_training_job(spark: SparkSession, folder: str,
     return spark.read.parquet(os.path.join(out_dir, "scorecard"))
 
 
-def load_block_model(spark: SparkSession, model_dir: str | None = None
-                     ) -> tuple[PipelineModel, dict]:
-    d = model_dir or block_model_home(spark)
+def load_block_model(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, dict]:
+    d = model_dir
     try:
         model = PipelineModel.load(os.path.join(d, "model"))
         meta = json.loads(spark.read.json(os.path.join(d, "meta")).first()["meta"])
@@ -279,7 +279,7 @@ def load_block_model(spark: SparkSession, model_dir: str | None = None
 def block_value_scoring_job(spark: SparkSession, folder: str, model_dir: str | None = None
                             ) -> DataFrame:
     """Score cleaned blocks with the saved model: band, context and price-to-income."""
-    model, meta = load_block_model(spark, model_dir)
+    model, meta = load_block_model(spark, model_dir or block_model_home(spark, folder))
     data, _ = clean_blocks(load(spark, folder))
     scored = model.transform(data).withColumnRenamed("prediction", "predicted_value")
     sd = meta["residual_std"] or 0.0

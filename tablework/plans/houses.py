@@ -656,6 +656,11 @@ def prediction_band(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- training and scoring
 
+def default_model_dir(spark: SparkSession, folder: str) -> str:
+    """Where the house model trained on the tables in ``folder`` is kept by default."""
+    return os.path.join(model_home(spark, "house_price"), os.path.basename(folder.rstrip("/")))
+
+
 def model_home(spark: SparkSession, name: str) -> str:
     """Default location of a saved model below the session's checkpoint folder."""
     from tablework.session import ensure_checkpoint_dir
@@ -670,7 +675,7 @@ def house_price_training_job(spark: SparkSession, folder: str,
     preparation), ``manifest`` (JSON: best model, ordered features, rounded metrics,
     neighborhood levels, ordinal map), ``prep.json`` and ``importance`` (best tree model).
     """
-    out_dir = model_dir or model_home(spark, "house_price")
+    out_dir = model_dir or default_model_dir(spark, folder)
     feats, prep, train, test = selected_features(spark, folder, with_derived=True)
     train = train.cache()
     fcols = [feature_name_in_stage(f) for f in feats]
@@ -752,9 +757,9 @@ def read_manifest(spark: SparkSession, model_dir: str) -> tuple[dict, HousePrep]
     return json.loads(row["manifest"]), HousePrep.from_json(row["prep"])
 
 
-def load_house_model(spark: SparkSession, model_dir: str | None = None) -> PipelineModel:
+def load_house_model(spark: SparkSession, model_dir: str) -> PipelineModel:
     """Load the saved house price model; fail clearly when it has not been trained."""
-    path = os.path.join(model_dir or model_home(spark, "house_price"), "model")
+    path = os.path.join(model_dir, "model")
     try:
         return PipelineModel.load(path)
     except Exception as exc:
@@ -765,7 +770,7 @@ def load_house_model(spark: SparkSession, model_dir: str | None = None) -> Pipel
 def model_manifest(spark: SparkSession, folder: str, model_dir: str | None = None
                    ) -> DataFrame:
     """The manifest saved with the best house model, as one typed row."""
-    d = model_dir or model_home(spark, "house_price")
+    d = model_dir or default_model_dir(spark, folder)
     manifest, _ = read_manifest(spark, d)
     m = manifest["metrics"]
     row = [(manifest["best_model"], manifest["features"],
@@ -794,7 +799,7 @@ def score_requests(model: PipelineModel, reqs: DataFrame) -> DataFrame:
 def house_price_scoring_job(spark: SparkSession, folder: str, model_dir: str | None = None,
                             output_dir: str | None = None) -> DataFrame:
     """Score every request with the saved model and write the scored requests."""
-    model = load_house_model(spark, model_dir)
+    model = load_house_model(spark, model_dir or default_model_dir(spark, folder))
     out = conform(score_requests(model, requests(spark, folder)),
                   "request_id bigint, predicted_price double, low double, high double, "
                   "status string")
