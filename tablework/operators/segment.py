@@ -2,9 +2,9 @@
 
 K-means is MLlib's distributed ``KMeans`` (k-means|| seeding), run from several seeds
 concurrently and kept at the lowest within-cluster sum of squares. The silhouette uses
-plain (not squared) Euclidean distance: a bounded set of anchor rows is shipped to every
-task, each task measures its rows against the anchors with NumPy and emits only per
-(anchor, cluster) sums, so the output of the pairwise step is anchors x clusters per task.
+plain (not squared) Euclidean distance: anchor points are shipped to every task in
+bounded chunks, each task measures its points against the chunk with NumPy and emits only
+per (anchor, cluster) sums, so the output of the pairwise step is anchors x clusters per task.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablework.functions.columns import seeded_hash
+from tablework.session import ensure_checkpoint_dir
 
-# Largest anchor set shipped to tasks for the silhouette.
+# Anchor points shipped to tasks at once by the silhouette (chunks hold about half).
 MAX_ANCHORS = 20_000
 
 
@@ -61,65 +62,55 @@ def inertia(df: DataFrame, features: Sequence[str], cluster: str = "cluster") ->
 
 
 def _anchor_sums(anchors: np.ndarray, anchor_cluster: np.ndarray, d: int):
+    """Per task: weighted distance sums and weights from each anchor to the task's points,
+    per cluster of the points (rows ``(anchor, cluster, dsum, cnt)``)."""
     def run(batches):
         for pdf in batches:
             if pdf.empty:
                 continue
             pts_all = pdf.iloc[:, :d].to_numpy(dtype=float)
             cl_all = pdf["cluster"].to_numpy()
-            # Rows are measured in chunks so the distance block stays near 16 MB.
+            w_all = pdf["_w"].to_numpy(dtype=float)
+            # Points are measured in slices so the distance block stays near 16 MB.
             step = max(1, 2_000_000 // max(1, len(anchors)))
             sums: dict[int, np.ndarray] = {}
-            counts: dict[int, int] = {}
+            counts: dict[int, float] = {}
             for lo in range(0, len(pts_all), step):
-                pts, cl = pts_all[lo:lo + step], cl_all[lo:lo + step]
+                pts, cl, w = pts_all[lo:lo + step], cl_all[lo:lo + step], w_all[lo:lo + step]
                 dist = np.sqrt(((pts[:, None, :] - anchors[None, :, :]) ** 2).sum(axis=2))
                 for c in np.unique(cl):
                     mask = cl == c
-                    sums[int(c)] = sums.get(int(c), 0.0) + dist[mask].sum(axis=0)
-                    counts[int(c)] = counts.get(int(c), 0) + int(mask.sum())
+                    sums[int(c)] = sums.get(int(c), 0.0) + w[mask] @ dist[mask]
+                    counts[int(c)] = counts.get(int(c), 0.0) + float(w[mask].sum())
             yield pd.concat([pd.DataFrame({"anchor": np.arange(len(anchors)), "cluster": c,
                                            "dsum": sums[c], "cnt": counts[c]})
                              for c in sums], ignore_index=True)
     return run
 
 
-def silhouette(df: DataFrame, features: Sequence[str], key: str, cluster: str = "cluster",
-               anchors: int | None = None, seed: int = 42) -> tuple[float | None, int]:
-    """Mean silhouette over anchor rows (all rows when ``anchors`` is None or larger).
-
-    Anchors are the rows with the smallest seeded hash of ``key``; a row alone in its cluster
-    scores 0. Returns (silhouette, anchors used).
-    """
-    data = df.select(*[F.col(f).cast("double").alias(f"_f{i}") for i, f in enumerate(features)],
-                     F.col(cluster).cast("int").alias("cluster"), F.col(key).alias("_key"))
-    n = data.count()
-    m = n if anchors is None else min(anchors, n)
-    if m > MAX_ANCHORS:
-        raise ValueError(f"{m} anchors exceed the shipped limit of {MAX_ANCHORS}; "
-                         "pass a smaller anchors count")
-    picked = (data.withColumn("_h", seeded_hash(seed, F.col("_key"))).orderBy("_h", "_key")
-              .limit(m).collect())
-    if not picked:
-        return None, 0
-    d = len(features)
-    pts = np.array([[r[f"_f{i}"] for i in range(d)] for r in picked], dtype=float)
-    acl = np.array([r["cluster"] for r in picked])
-    sums = data.drop("_key").mapInPandas(_anchor_sums(pts, acl, d),
-                                         "anchor long, cluster int, dsum double, cnt long")
+def _chunk_score(points: DataFrame, chunk: pd.DataFrame, d: int) -> float:
+    """Sum over the anchors of one chunk of (anchor weight x silhouette of the anchor)."""
+    pts = chunk[[f"_f{i}" for i in range(d)]].to_numpy(dtype=float)
+    acl = chunk["cluster"].to_numpy()
+    aw = chunk["_aw"].to_numpy(dtype=float)
+    sums = points.mapInPandas(_anchor_sums(pts, acl, d),
+                              "anchor long, cluster int, dsum double, cnt double")
+    # anchors x clusters rows: bounded by the chunk size and the number of clusters.
     agg = sums.groupBy("anchor", "cluster").agg(F.sum("dsum").alias("dsum"),
                                                 F.sum("cnt").alias("cnt")).toPandas()
     labels = sorted(set(agg.cluster.tolist()) | set(acl.tolist()))
     pos = {c: i for i, c in enumerate(labels)}
-    dsum = np.zeros((len(picked), len(labels)))
-    cnt = np.zeros((len(picked), len(labels)))
+    dsum = np.zeros((len(pts), len(labels)))
+    cnt = np.zeros((len(pts), len(labels)))
     ai = agg.anchor.to_numpy(dtype=int)
-    ci = np.array([pos[c] for c in agg.cluster])
+    ci = np.array([pos[c] for c in agg.cluster], dtype=int)
     dsum[ai, ci] = agg.dsum.to_numpy()
     cnt[ai, ci] = agg.cnt.to_numpy()
-    own = np.array([pos[c] for c in acl])
-    rows = np.arange(len(picked))
+    own = np.array([pos[c] for c in acl], dtype=int)
+    rows = np.arange(len(pts))
     n_own = cnt[rows, own]
+    # The anchor itself is among its cluster's points at distance 0, so the mean distance
+    # to the other members divides by n_own - 1; copies of the anchor count as members.
     a_in = np.where(n_own > 1, dsum[rows, own] / np.maximum(n_own - 1, 1), 0.0)
     with np.errstate(divide="ignore", invalid="ignore"):
         means = np.where(cnt > 0, dsum / cnt, np.inf)
@@ -128,8 +119,52 @@ def silhouette(df: DataFrame, features: Sequence[str], key: str, cluster: str =
     denom = np.maximum(a_in, b)
     ok = (n_own > 1) & np.isfinite(b) & (denom > 0)
     s = np.where(ok, (b - a_in) / np.where(ok, denom, 1.0), 0.0)
-    total = float(s.sum())
-    return total / len(picked), len(picked)
+    return float((aw * s).sum())
+
+
+def silhouette(df: DataFrame, features: Sequence[str], key: str, cluster: str = "cluster",
+               anchors: int | None = None, seed: int = 42,
+               chunk_size: int = MAX_ANCHORS) -> tuple[float | None, int]:
+    """Mean silhouette over anchor rows (all rows when ``anchors`` is None or larger).
+
+    Anchors are the rows with the smallest seeded hash of ``key``; a row alone in its cluster
+    scores 0. Returns (silhouette, anchors used).
+
+    Rows equal in every feature and the cluster are merged into one weighted point on both
+    sides, so copies cost nothing extra. The distinct anchor points are split by a hash of
+    their values into chunks of about ``chunk_size / 2`` points; each chunk is shipped to
+    every task and measured against all points, so memory per task is bounded by the chunk
+    while the result stays exact for any number of anchors.
+    """
+    fcols = [F.col(f"_f{i}") for i in range(len(features))]
+    data = df.select(*[F.col(f).cast("double").alias(f"_f{i}") for i, f in enumerate(features)],
+                     F.col(cluster).cast("int").alias("cluster"), F.col(key).alias("_key"))
+    n = data.count()
+    m = n if anchors is None else min(anchors, n)
+    if m == 0:
+        return None, 0
+    points = data.groupBy(*fcols, "cluster").agg(F.count(F.lit(1)).cast("double").alias("_w"))
+    if m < n:
+        picked = (data.withColumn("_h", seeded_hash(seed, F.col("_key")))
+                  .orderBy("_h", "_key").limit(m))
+        anchor_pts = picked.groupBy(*fcols, "cluster").agg(
+            F.count(F.lit(1)).cast("double").alias("_aw"))
+    else:
+        anchor_pts = points.withColumnRenamed("_w", "_aw")
+    n_points = anchor_pts.count()
+    n_chunks = max(1, -(-2 * n_points // max(1, chunk_size)))
+    if n_chunks > 1:
+        # Every chunk reads the points again: keep them in the checkpoint folder.
+        ensure_checkpoint_dir(df.sparkSession)
+        points = points.checkpoint()
+        anchor_pts = anchor_pts.checkpoint()
+    part = F.pmod(F.xxhash64(*fcols, "cluster"), F.lit(n_chunks))
+    total = 0.0
+    for j in range(n_chunks):
+        chunk = anchor_pts.where(part == j).toPandas()
+        if len(chunk):
+            total += _chunk_score(points, chunk, len(features))
+    return total / m, m
 
 
 def segment_name(income, score, hi_inc: float = 60, lo_inc: float = 45, hi_sc: float = 60,

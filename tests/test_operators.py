@@ -198,6 +198,35 @@ def test_silhouette_of_two_clear_clusters(spark):
     assert n == 4 and s == pytest.approx(0.7460317460)
 
 
+def _brute_silhouette(pts, labels):
+    pts = np.asarray(pts, dtype=float)
+    labels = np.asarray(labels)
+    total = 0.0
+    for i in range(len(pts)):
+        dist = np.sqrt(((pts - pts[i]) ** 2).sum(axis=1))
+        own = labels == labels[i]
+        if own.sum() == 1:
+            continue
+        a = dist[own].sum() / (own.sum() - 1)
+        b = min(dist[labels == c].mean() for c in set(labels.tolist()) if c != labels[i])
+        total += (b - a) / max(a, b) if max(a, b) > 0 else 0.0
+    return total / len(pts)
+
+
+def test_silhouette_in_chunks_equals_brute_force(spark):
+    rng = np.random.default_rng(7)
+    rows = [(i, float(x), float(y), int(c)) for i, (x, y, c) in
+            enumerate(zip(rng.normal(size=60), rng.normal(size=60), rng.integers(0, 3, 60)))]
+    rows += [rows[0], rows[0], rows[5]]          # copies of whole rows
+    rows += [(100, 9.0, 9.0, 7)]                  # a row alone in its cluster
+    df = spark.createDataFrame(rows, "id long, x double, y double, cluster int")
+    want = _brute_silhouette([(r[1], r[2]) for r in rows], [r[3] for r in rows])
+    s1, n1 = segment.silhouette(df, ["x", "y"], "id")
+    s2, n2 = segment.silhouette(df, ["x", "y"], "id", chunk_size=8)
+    assert n1 == n2 == len(rows)
+    assert s1 == pytest.approx(want, abs=1e-12) and s2 == pytest.approx(want, abs=1e-12)
+
+
 def test_inertia_matches_numpy(spark):
     pts = [(0.0, 0.0, 0), (2.0, 0.0, 0), (10.0, 1.0, 1), (10.0, 3.0, 1)]
     df = spark.createDataFrame(pts, "x double, y double, cluster int")
