@@ -18,7 +18,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablework.functions.dates import next_weekdays
@@ -261,29 +261,158 @@ ADF_SCHEMA = ("ticker string, series string, adf_stat double, p_value double, us
               "n_obs int, stationary boolean, status string")
 
 
-def _adf_group(pdf: pd.DataFrame, key: str, ts: str, col: str) -> pd.DataFrame:
-    pdf = pdf.sort_values(ts)
-    tick = pdf[key].iloc[0]
-    x = pdf[col].to_numpy(dtype=float)
-    x = x[~np.isnan(x)]
-    rows = []
-    for name, series in (("levels", x), ("differences", np.diff(x))):
-        try:
-            stat, pv, lag, nobs = adf_test(series)
-            rows.append({"ticker": tick, "series": name, "adf_stat": stat, "p_value": pv,
-                         "used_lag": lag, "n_obs": nobs, "stationary": pv < 0.05,
-                         "status": "ok"})
-        except (ValueError, np.linalg.LinAlgError):
-            rows.append({"ticker": tick, "series": name, "adf_stat": None, "p_value": None,
-                         "used_lag": None, "n_obs": len(series), "stationary": None,
-                         "status": "too_short"})
-    return pd.DataFrame(rows)
+def adf_maxlag(n: int) -> int:
+    """Largest lag tried by the AIC search for a series of ``n`` values."""
+    return min(n // 2 - 2, int(math.ceil(12.0 * (n / 100.0) ** 0.25)))
 
 
-def adf_tests(df: DataFrame, key: str, ts: str, col: str) -> DataFrame:
-    """ADF test of levels and first differences per series: one row per (series, kind)."""
+class AdfAccumulator:
+    """ADF test of one series fed in order, in batches, with memory bounded by the lag order.
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _adf_group(pdf, key, ts, col)
+    The series length ``n`` is known up front, which fixes the largest lag ``L``. Each
+    regression row ``t`` is the vector ``(1, x_t, dx_{t-1}, ..., dx_{t-L}, dx_t)``. Rows with
+    ``t >= L`` (the common sample of the lag search) are summed into one Gram matrix; the at
+    most ``L`` earlier rows are kept, since the final regression at the chosen lag ``p`` also
+    uses rows ``p <= t < L``. Only the last ``L + 1`` values are carried between batches.
+    Every regression is then solved from the normal equations.
+    """
 
-    return df.select(key, ts, col).groupBy(key).applyInPandas(run, ADF_SCHEMA)
+    def __init__(self, n: int):
+        self.n = n
+        self.lag = adf_maxlag(n)
+        self.usable = n >= 10 and self.lag >= 0
+        width = max(self.lag, 0) + 3
+        self.gram = np.zeros((width, width))
+        self.head: list[np.ndarray] = []
+        self.carry = np.empty(0)
+        self.seen = 0
+
+    def feed(self, values: np.ndarray) -> None:
+        if not self.usable or len(values) == 0:
+            self.seen += len(values)
+            return
+        L = self.lag
+        full = np.concatenate([self.carry, np.asarray(values, dtype=float)])
+        g0 = self.seen - len(self.carry)
+        end = self.seen + len(values)
+        t = np.arange(max(self.seen - 1, 0), end - 1)
+        if len(t):
+            dx = np.diff(full)
+            loc = t - g0
+            lags = loc[:, None] - np.arange(1, L + 1)[None, :]
+            lagged = np.where(lags >= 0, dx[np.maximum(lags, 0)], np.nan)
+            z = np.column_stack([np.ones(len(t)), full[loc], lagged, dx[loc]])
+            tail = t >= L
+            if tail.any():
+                zt = z[tail]
+                self.gram += zt.T @ zt
+            self.head.extend(z[~tail])
+        self.seen = end
+        self.carry = full[-(L + 1):]
+
+    @staticmethod
+    def _solve(gram: np.ndarray, k: int, nobs: int):
+        cols = list(range(k))
+        xtx = gram[np.ix_(cols, cols)]
+        xty = gram[cols, -1]
+        beta = np.linalg.solve(xtx, xty)
+        ssr = float(gram[-1, -1] - beta @ xty)
+        if not ssr > 0 or nobs <= k:
+            raise ValueError("degenerate regression")
+        llf = -nobs / 2 * (math.log(2 * math.pi) + math.log(ssr / nobs) + 1)
+        return beta, ssr, xtx, llf
+
+    def result(self) -> tuple[float, float, int, int]:
+        """(statistic, p-value, chosen lag, observations) as ``adf_test`` gives them."""
+        if not self.usable or self.seen != self.n:
+            raise ValueError("series too short")
+        L = self.lag
+        last = self.gram.shape[0] - 1
+        best_lag, best_aic = 0, math.inf
+        for lag in range(L + 1):
+            sub = self.gram[np.ix_(list(range(lag + 2)) + [last], list(range(lag + 2)) + [last])]
+            _, _, _, llf = self._solve(sub, lag + 2, self.n - 1 - L)
+            aic = -2 * llf + 2 * (lag + 2)
+            if aic < best_aic - 1e-12:
+                best_aic, best_lag = aic, lag
+        keep = list(range(best_lag + 2)) + [last]
+        sub = self.gram[np.ix_(keep, keep)].copy()
+        for z in self.head[best_lag:]:
+            zk = z[keep]
+            sub += np.outer(zk, zk)
+        nobs = self.n - 1 - best_lag
+        k = best_lag + 2
+        beta, ssr, xtx, _ = self._solve(sub, k, nobs)
+        se = math.sqrt(ssr / (nobs - k) * np.linalg.inv(xtx)[1, 1])
+        stat = float(beta[1] / se)
+        return stat, adf_pvalue(stat), best_lag, nobs
+
+
+def _adf_row(tick, name: str, acc: AdfAccumulator) -> dict:
+    try:
+        stat, pv, lag, nobs = acc.result()
+        return {"ticker": tick, "series": name, "adf_stat": stat, "p_value": pv,
+                "used_lag": lag, "n_obs": nobs, "stationary": pv < 0.05, "status": "ok"}
+    except (ValueError, np.linalg.LinAlgError):
+        return {"ticker": tick, "series": name, "adf_stat": None, "p_value": None,
+                "used_lag": None, "n_obs": acc.n, "stationary": None, "status": "too_short"}
+
+
+def _adf_stream(key: str, col: str):
+    """Per partition: rows clustered by key and sorted by time, with the series' count of
+    values in ``_n``; a series may span many batches, and only its two accumulators are held.
+    Missing values (NaN after Arrow conversion) are skipped."""
+    def run(batches):
+        current, levels, diffs, last_x = None, None, None, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = pdf[key].to_numpy()
+            xs = pdf[col].to_numpy(dtype=float)
+            ns = pdf["_n"].to_numpy()
+            starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+            bounds = list(starts) + [len(keys)]
+            out = []
+            for lo, hi in zip(bounds[:-1], bounds[1:]):
+                if keys[lo] != current:
+                    if current is not None:
+                        out += [_adf_row(current, "levels", levels),
+                                _adf_row(current, "differences", diffs)]
+                    current = keys[lo]
+                    n = int(ns[lo])
+                    levels, diffs, last_x = AdfAccumulator(n), AdfAccumulator(max(n - 1, 0)), None
+                seg = xs[lo:hi]
+                seg = seg[~np.isnan(seg)]
+                if len(seg) == 0:
+                    continue
+                levels.feed(seg)
+                prev = seg if last_x is None else np.r_[last_x, seg]
+                diffs.feed(np.diff(prev))
+                last_x = seg[-1:]
+            if out:
+                yield pd.DataFrame(out, columns=ADF_COLUMNS)
+        if current is not None:
+            yield pd.DataFrame([_adf_row(current, "levels", levels),
+                                _adf_row(current, "differences", diffs)], columns=ADF_COLUMNS)
+    return run
+
+
+ADF_COLUMNS = ["ticker", "series", "adf_stat", "p_value", "used_lag", "n_obs", "stationary",
+               "status"]
+
+
+def adf_tests(df: DataFrame, key: str, ts: str, col: str) -> DataFrame:
+    """ADF test of levels and first differences per series: one row per (series, kind).
+
+    NULL and NaN values are left out of a series; a series without any value reports
+    ``too_short`` for both kinds. One window over the series gives each row its series'
+    value count and leaves rows clustered by key and sorted by time (the window buffer
+    spills like a sort); the rows are then streamed through an accumulator per series, so
+    no series is ever held whole in memory.
+    """
+    value = F.col(col).cast("double")
+    value = F.when(value.isNotNull() & ~F.isnan(value), value)
+    whole = (Window.partitionBy(key).orderBy(ts)
+             .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    rows = df.select(key, ts, value.alias(col)).withColumn("_n", F.count(col).over(whole))
+    return rows.sortWithinPartitions(key, ts).mapInPandas(_adf_stream(key, col), ADF_SCHEMA)

@@ -13,7 +13,8 @@ from tablework.functions.columns import first_number, month_abbr, seeded_hash
 from tablework.functions.dates import next_weekdays, parse_free_date, parse_mdy
 from tablework.operators import clean, distribution, features as fe, profile, quantiles
 from tablework.operators import segment, timeseries as ts
-from tablework.operators.forecast import adf_pvalue, adf_test, arima_112_like
+from tablework.operators.forecast import (AdfAccumulator, adf_pvalue, adf_test,
+                                          adf_tests, arima_112_like)
 
 
 def _values(spark, xs, name="x"):
@@ -293,6 +294,55 @@ def test_adf_separates_random_walk_from_noise():
     assert adf_test(walk)[1] > 0.05
 
 
+def test_adf_accumulator_equals_array_test_for_any_batching():
+    rng = np.random.default_rng(5)
+    for n in (10, 57, 400):
+        x = np.cumsum(rng.normal(size=n)) + 50
+        want = adf_test(x)
+        for cuts in ([], [1], [3, 4, 30], list(range(1, n))):
+            acc = AdfAccumulator(n)
+            for part in np.split(x, [c for c in cuts if c < n]):
+                acc.feed(part)
+            got = acc.result()
+            assert got[2:] == want[2:]
+            assert got[0] == pytest.approx(want[0], rel=1e-7, abs=1e-9)
+
+
+def test_adf_tests_per_series_match_array_test(spark):
+    rng = np.random.default_rng(9)
+    start = dt.date(2020, 1, 1)
+    rows, series = [], {}
+    for tick, n in (("WALK", 300), ("NOISE", 120), ("SHORT", 6), ("HOLES", 80)):
+        x = (np.cumsum(rng.normal(size=n)) + 100) if tick != "NOISE" else rng.normal(size=n)
+        vals = [float(v) for v in x]
+        if tick == "HOLES":
+            vals[3] = None
+            vals[10] = float("nan")
+        rows += [(tick, start + dt.timedelta(days=i), v) for i, v in enumerate(vals)]
+        series[tick] = np.array([v for v in vals if v is not None and v == v])
+    rows += [("EMPTY", start, None), ("EMPTY", start + dt.timedelta(days=1), None)]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "ticker string, d date, close double")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = {(r["ticker"], r["series"]): r for r in adf_tests(df, "ticker", "d", "close").collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(got) == 10
+    for tick, x in series.items():
+        for kind, values in (("levels", x), ("differences", np.diff(x))):
+            r = got[(tick, kind)]
+            if len(values) < 10:
+                assert r["status"] == "too_short" and r["n_obs"] == len(values)
+                continue
+            stat, pv, lag, nobs = adf_test(values)
+            assert r["status"] == "ok" and (r["used_lag"], r["n_obs"]) == (lag, nobs)
+            assert r["adf_stat"] == pytest.approx(stat, rel=1e-7)
+            assert r["p_value"] == pytest.approx(pv, rel=1e-6, abs=1e-12)
+    assert got[("EMPTY", "levels")]["status"] == "too_short"
+    assert got[("EMPTY", "differences")]["n_obs"] == 0
+
+
 def test_arima_recovers_trendless_walk_forecast():
     rng = np.random.default_rng(5)
     e = rng.normal(size=600)
