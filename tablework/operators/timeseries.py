@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablework.functions.columns import month_abbr
+from tablework.session import materialize
 
 
 def series_window(keys: Sequence[str], ts: str) -> WindowSpec:
@@ -183,9 +184,10 @@ def equal_width_bins(df: DataFrame, by: Sequence[str], col: str, bins: int) -> D
     stats = stats.withColumns({
         "lo": F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")),
         "hi": F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0"))})
-    stats = stats.withColumn("width", (F.col("hi") - F.col("lo")) / bins)
-    # ``stats`` has one row per group; joining it back is a broadcast-sized lookup when groups
-    # are few and a shuffle join on the group keys otherwise.
+    # ``stats`` has one row per group and is read twice (binning and the bin grid), so it is
+    # computed once; joining it back is a broadcast-sized lookup when groups are few and a
+    # shuffle join on the group keys otherwise.
+    stats = materialize(stats.withColumn("width", (F.col("hi") - F.col("lo")) / bins))
     tagged = vals.join(stats.select(*by, "lo", "width"), list(by))
     tagged = tagged.withColumn("bin", F.least(F.greatest(
         F.floor((F.col(col) - F.col("lo")) / F.col("width")), F.lit(0)), F.lit(bins - 1))

@@ -17,7 +17,7 @@ from tablework.functions.columns import conform
 from tablework.functions.dates import next_weekdays
 from tablework.operators import clean
 from tablework.operators import timeseries as ts
-from tablework.session import scratch_path
+from tablework.session import materialize, scratch_path
 from tablework.sources.tables import read_table
 
 TABLE = "daily_prices"
@@ -193,10 +193,18 @@ FROM f GROUP BY ticker, year(trade_date)
 
 def monthly_resample(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly mean close (every month of the span, empty ones NULL) and year-end close."""
-    f = filled(spark, folder)
-    months = ts.monthly_mean(f, KEYS, T, "close").select(
-        "ticker", F.lit("M").alias("freq"), "period_end", "value")
-    years = ts.year_end_values(f, KEYS, T, "close").select(
+    # One pass over the daily rows: per month the mean and the close of its last session.
+    per_month = materialize(filled(spark, folder).groupBy(
+        "ticker", F.trunc(T, "month").alias("month")).agg(
+        F.avg("close").alias("value"), F.max_by("close", T).alias("last_close")))
+    cal = per_month.groupBy("ticker").agg(F.min("month").alias("m0"), F.max("month").alias("m1"))
+    cal = cal.select("ticker", F.explode(F.sequence("m0", "m1", F.expr("INTERVAL 1 MONTH")))
+                     .alias("month"))
+    months = cal.join(per_month, ["ticker", "month"], "left").select(
+        "ticker", F.lit("M").alias("freq"), F.last_day("month").alias("period_end"), "value")
+    # The year-end close is the last close of the year's latest month with sessions.
+    years = per_month.groupBy("ticker", F.year("month").alias("year")).agg(
+        F.max_by("last_close", "month").alias("value")).select(
         "ticker", F.lit("Y").alias("freq"), F.make_date(F.col("year"), F.lit(12), F.lit(31))
         .alias("period_end"), "value")
     return conform(months.unionByName(years),
@@ -302,7 +310,8 @@ def seasonal_decomposition(spark: SparkSession, folder: str, min_points: int = 2
     Tickers with fewer than ``min_points`` months, a month without rows or a non-positive
     mean are left out.
     """
-    m = ts.monthly_mean(filled(spark, folder), KEYS, T, "close")
+    # The monthly table is about 1/21 of the daily rows and every later step reads it.
+    m = materialize(ts.monthly_mean(filled(spark, folder), KEYS, T, "close"))
     ok = m.groupBy("ticker").agg(
         ((F.count(F.lit(1)) >= min_points) & (F.count("value") == F.count(F.lit(1)))
          & (F.min("value") > 0)).alias("ok")).where("ok").select("ticker")
