@@ -174,15 +174,16 @@ def test_percentile_position_small_case(spark):
     assert 100.0 * r["below"] / r["pop_n"] == 25.0
 
 
-def test_global_rank_is_a_permutation(spark, monkeypatch):
+def test_sorted_positions_number_values_in_order(spark, monkeypatch):
     monkeypatch.setattr(distribution, "ROWS_PER_BUCKET", 50)
     rng = np.random.default_rng(3)
-    xs = rng.normal(size=400)
-    df = _values(spark, list(xs))
-    ranked = distribution.global_rank(df, "x").collect()
-    order = sorted(ranked, key=lambda r: r["position"])
-    assert [r["position"] for r in order] == list(range(1, 401))
-    assert [r["x"] for r in order] == sorted(xs.tolist())
+    xs = rng.normal(size=400).tolist() + [0.25] * 137 + [None] * 5
+    df = _values(spark, xs)
+    for chunk in (None, 10):
+        got = distribution.sorted_positions(df, "x", chunk_rows=chunk).collect()
+        order = sorted(got, key=lambda r: r["position"])
+        assert [r["position"] for r in order] == list(range(1, 538))
+        assert [r["x"] for r in order] == sorted(x for x in xs if x is not None)
 
 
 def test_inverse_normal_cdf(spark):
