@@ -14,6 +14,7 @@ from pyspark.sql.types import NumericType
 
 from tablework.functions.columns import null_cells, numeric_columns, string_columns
 from tablework.operators.quantiles import exact_quantiles
+from tablework.operators.relational import global_row_number
 
 
 def _q(name: str) -> Column:
@@ -143,13 +144,12 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
     """``(value, n, share_pct, rank)`` of a column, NULLs excluded, ranked by n then value."""
     counts = df.where(_q(column).isNotNull()).groupBy(_q(column).alias("value")).agg(
         F.count(F.lit(1)).alias("n"))
-    # One row per distinct value: the window below sorts the (small) count table only.
-    everything = Window.partitionBy()
-    ranked = counts.select(
-        "value", "n",
-        (F.lit(100.0) * F.col("n") / F.sum("n").over(everything)).alias("share_pct"),
-        F.row_number().over(Window.orderBy(F.desc("n"), F.asc("value"))).alias("rank"))
-    return ranked
+    # The count table has one row per distinct value, which is unbounded for a free-text
+    # or key column: the total is a scalar and the ranking a distributed row number.
+    total = counts.agg(F.sum("n")).first()[0]
+    out = counts.withColumn("share_pct", F.lit(100.0) * F.col("n") / F.lit(total))
+    ranked = global_row_number(out, [F.desc("n"), F.asc("value")], "rank")
+    return ranked.select("value", "n", "share_pct", "rank")
 
 
 def _pair_r(pairs_df: DataFrame, keys: Sequence[str]) -> DataFrame:

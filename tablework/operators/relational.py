@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tablework.session import materialize
+
 
 def _q(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -86,6 +88,30 @@ def ranked(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> Da
     return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
+def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
+                      partitions: int | None = None) -> DataFrame:
+    """Number the rows of a table of any size in the given order (1-based, no gaps).
+
+    The rows are range-partitioned on the full order (sampled bounds, so partitions are
+    balanced) and written once to the checkpoint folder, which fixes each row's partition;
+    per-partition row counts give offsets (one row per partition), and rows are numbered
+    inside their partition only. The order should be total (unique keys) for a stable
+    numbering.
+    """
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = materialize(df.repartitionByRange(n_parts, *order)
+                         .withColumn("_part", F.spark_partition_id()))
+    sizes = spread.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    # One row per partition: the prefix sum over partitions is a tiny single-partition window.
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_offset"))
+    inside = Window.partitionBy("_part").orderBy(*order)
+    out = spread.join(F.broadcast(offsets), "_part").withColumn(
+        rank_col, (F.col("_offset") + F.row_number().over(inside)).cast("int"))
+    return out.drop("_part", "_offset")
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``, planned as a per-partition top-k then a merge."""
     return df.orderBy(*order).limit(k)

@@ -186,6 +186,17 @@ def test_sorted_positions_number_values_in_order(spark, monkeypatch):
         assert [r["x"] for r in order] == sorted(x for x in xs if x is not None)
 
 
+def test_global_row_number_across_partitions(spark):
+    from tablework.operators.relational import global_row_number
+    rng = np.random.default_rng(4)
+    rows = [(int(n), f"v{i:04d}") for i, n in enumerate(rng.integers(1, 6, 500))]
+    df = spark.createDataFrame(rows, "n long, value string")
+    got = global_row_number(df, [F.desc("n"), F.asc("value")], "rank", partitions=7).collect()
+    want = sorted(rows, key=lambda r: (-r[0], r[1]))
+    assert [(r["n"], r["value"]) for r in sorted(got, key=lambda r: r["rank"])] == want
+    assert sorted(r["rank"] for r in got) == list(range(1, 501))
+
+
 def test_inverse_normal_cdf(spark):
     df = _values(spark, [0.025, 0.5, 0.975, 0.001], "p")
     got = [r[0] for r in df.select(distribution.inverse_normal_cdf(F.col("p"))).collect()]
