@@ -266,9 +266,15 @@ def auto_insights(df: DataFrame, n_numeric: int = 3, n_text: int = 2) -> DataFra
                                            F.col("skew").alias("value"))
         parts.append(sk)
     if texts:
-        tops = describe_categorical(df, texts).where(F.col("top_value").isNotNull()).select(
-            F.lit("top").alias("kind"), "column_name", F.col("top_value").alias("label"),
-            F.col("top_pct").alias("value"))
+        # Top value per column straight from the (column, value) count table; columns
+        # without any value give no finding, so no missing-value pass is needed here.
+        top = categorical_counts(df, texts).groupBy("column_name").agg(
+            F.sum("n").alias("non_null"),
+            F.min_by(F.struct("value", "n"), F.struct((-F.col("n")).alias("k"), F.col("value")))
+            .alias("top"))
+        tops = top.select(F.lit("top").alias("kind"), "column_name",
+                          F.col("top.value").alias("label"),
+                          (F.lit(100.0) * F.col("top.n") / F.col("non_null")).alias("value"))
         parts.append(tops)
     out = parts[0]
     for p in parts[1:]:
