@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType
 
 from tablework.functions.columns import null_cells, numeric_columns, string_columns
 from tablework.operators.quantiles import exact_quantiles
@@ -122,6 +122,32 @@ def categorical_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
+def typed_value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(column_name, whole, real, text, n)``: count of each non-NULL value of each column.
+
+    Integer columns are compared as BIGINT (``whole``), float and double columns as DOUBLE
+    (``real``; -0.0 equals 0.0 and NaN equals NaN, as in SQL grouping) and every other
+    column, decimals included, as its stored text (``text``); the two unused fields of a row are NULL. Grouping on typed
+    values avoids formatting every number as text, which dominates the cost of wide tables.
+    """
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    structs = []
+    for c in columns:
+        t = fields[c]
+        whole = isinstance(t, IntegralType)
+        real = isinstance(t, (FloatType, DoubleType))
+        structs.append(F.struct(
+            F.lit(c).alias("column_name"),
+            (_q(c).cast("long") if whole else F.lit(None).cast("long")).alias("whole"),
+            (_q(c).cast("double") if real else F.lit(None).cast("double")).alias("real"),
+            (F.lit(None).cast("string") if whole or real else _q(c).cast("string"))
+            .alias("text"),
+            _q(c).isNotNull().alias("_present")))
+    long = df.select(F.inline(F.array(*structs))).where(F.col("_present"))
+    return long.groupBy("column_name", "whole", "real", "text").agg(
+        F.count(F.lit(1)).alias("n"))
+
+
 def describe_categorical(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct count, top value (ties to smallest), its percent of non-NULL rows, missing."""
     cols = list(columns) if columns is not None else string_columns(df.schema)
@@ -212,16 +238,16 @@ def table_profile(df: DataFrame) -> DataFrame:
     """One row per column: kind, missing, non-NULL, distinct, numeric or categorical summary.
 
     Distinct counts and top values come from a single ``(column, value)`` count table over
-    all columns (values compared as text, which is exact for every Spark type), so the table
-    is not expanded once per distinct aggregate.
+    all columns (see :func:`typed_value_counts`), so the table is not expanded once per
+    distinct aggregate.
     """
     nums = numeric_columns(df.schema)
     miss = missing_counts(df)
-    counts = categorical_counts(df, df.columns)
+    counts = typed_value_counts(df, df.columns)
     per_col = counts.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("distinct_values"), F.sum("n").alias("nn"),
-        F.min_by(F.struct("value", "n"), F.struct((-F.col("n")).alias("k"), F.col("value")))
-        .alias("top"))
+        F.min_by(F.struct(F.col("text").alias("value"), "n"),
+                 F.struct((-F.col("n")).alias("k"), F.col("text"))).alias("top"))
     per_col = per_col.select(
         "column_name", "distinct_values",
         F.when(~F.col("column_name").isin(nums), F.col("top.value")).alias("top_value"),

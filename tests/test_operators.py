@@ -197,6 +197,20 @@ def test_global_row_number_across_partitions(spark):
     assert sorted(r["rank"] for r in got) == list(range(1, 501))
 
 
+def test_table_profile_counts_typed_values(spark):
+    import decimal
+    rows = [(1, 0.0, decimal.Decimal("1.10"), "a"), (1, -0.0, decimal.Decimal("1.1"), "b"),
+            (2, float("nan"), decimal.Decimal("1.10"), "b"), (None, float("nan"), None, None),
+            (3, 2.5, decimal.Decimal("2.00"), "a")]
+    df = spark.createDataFrame(rows, "i long, x double, m decimal(4,2), s string")
+    got = {r["column_name"]: r for r in profile.table_profile(df).collect()}
+    assert got["i"]["distinct_values"] == 3 and got["i"]["missing"] == 1
+    assert got["x"]["distinct_values"] == 3      # 0.0 and -0.0 are one value, NaN is one
+    assert got["m"]["distinct_values"] == 2      # decimals keep their scale: 1.10 and 2.00
+    assert got["s"]["distinct_values"] == 2 and got["s"]["top_value"] == "a"
+    assert got["s"]["top_pct"] == pytest.approx(50.0)
+
+
 def test_inverse_normal_cdf(spark):
     df = _values(spark, [0.025, 0.5, 0.975, 0.001], "p")
     got = [r[0] for r in df.select(distribution.inverse_normal_cdf(F.col("p"))).collect()]
