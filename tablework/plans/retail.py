@@ -17,7 +17,7 @@ from tablework.functions.columns import conform, ratio_pct, seeded_hash
 from tablework.functions.retail import canonical_category, money_sum
 from tablework.operators import clean, profile
 from tablework.operators.quantiles import approx_quantiles
-from tablework.session import scratch_path
+from tablework.session import materialize, scratch_path
 from tablework.sources.csv import read_csv, write_csv
 from tablework.sources.tables import read_table
 
@@ -569,9 +569,11 @@ def sales_report(lines: DataFrame, top_k: int = 10) -> DataFrame:
             _level("region", F.col("region")),
             _level("month", F.col("month")),
             _level("product", F.col("product_name")))))
-    agg = stacked.groupBy("level", "member").agg(
+    # One row per level member; both the product top-k and the other levels read it, so it
+    # is computed once instead of scanning the order lines twice.
+    agg = materialize(stacked.groupBy("level", "member").agg(
         money_sum(F.col("sales")).alias("sales"), money_sum(F.col("profit")).alias("profit"),
-        F.sum("quantity").alias("quantity"))
+        F.sum("quantity").alias("quantity")))
     products = agg.where(F.col("level") == "product")
     top = products.orderBy(F.desc("sales"), F.asc("member")).limit(top_k)
     rest = agg.where(F.col("level") != "product")
