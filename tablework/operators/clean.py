@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from tablework.functions.columns import null_cells, numeric_columns
 from tablework.operators.quantiles import exact_quantiles
@@ -123,6 +124,38 @@ def handle_missing(df: DataFrame, strategy: str) -> DataFrame:
     return fill_median(df, nums)
 
 
+def all_missing_strategies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every strategy of :func:`handle_missing` applied to ``df``, stacked with ``strategy``.
+
+    Equal to the union of ``handle_missing(df, s)`` for each strategy (restricted to
+    ``columns``), but read in one scan: each row is fanned out to the strategies, ``drop``
+    keeps it only when no column of ``df`` is NULL or NaN, and the fills are column
+    expressions. Only the medians need a pass of their own.
+    """
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    nums = [c for c in numeric_columns(df.schema) if c in set(columns)]
+    medians = median_values(df, nums)
+    missing = [_q(c).isNull() | F.isnan(_q(c)) if isinstance(t, (FloatType, DoubleType))
+               else _q(c).isNull() for c, t in fields.items()]
+    any_missing = F.lit(False)
+    for m in missing:
+        any_missing = any_missing | m
+    strategy = F.col("strategy")
+
+    def value(c):
+        if c not in nums:
+            return _q(c).alias(c)
+        return (F.when(strategy == "zero", F.coalesce(_q(c), F.lit(0).cast(fields[c])))
+                .when(strategy == "median", F.coalesce(_q(c).cast("double"),
+                                                       F.lit(medians[c]).cast("double")))
+                .otherwise(_q(c)).alias(c))
+
+    fanned = df.select(*[_q(c) for c in columns], any_missing.alias("_missing"),
+                       F.explode(F.array(*[F.lit(s) for s in STRATEGIES])).alias("strategy"))
+    kept = fanned.where(~((strategy == "drop") & F.col("_missing")))
+    return kept.select("strategy", *[value(c) for c in columns])
+
+
 def extra_rows(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """One row ``extra_rows``: rows beyond the first per whole row, or per key when given.
 

@@ -172,12 +172,8 @@ POLICY_COLUMNS = ("strategy string, house_id bigint, sqft double, bedrooms doubl
 def missing_value_policy(spark: SparkSession, folder: str) -> DataFrame:
     """The four missing-value strategies applied to the houses, stacked with a label."""
     df = load(spark, folder)
-    parts = [conform(clean.handle_missing(df, s).withColumn("strategy", F.lit(s)),
-                     POLICY_COLUMNS) for s in clean.STRATEGIES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    cols = [c.split()[0] for c in POLICY_COLUMNS.split(", ")][1:]
+    return conform(clean.all_missing_strategies(df, cols), POLICY_COLUMNS)
 
 
 MISSING_VALUE_POLICY_SQL = f"""

@@ -211,6 +211,23 @@ def test_table_profile_counts_typed_values(spark):
     assert got["s"]["top_pct"] == pytest.approx(50.0)
 
 
+def test_all_missing_strategies_equal_each_strategy(spark):
+    rows = [(1, 2.0, "a", 5), (2, None, "b", 6), (3, float("nan"), "c", None),
+            (None, 4.0, None, 7), (5, 1.0, "e", 8)]
+    df = spark.createDataFrame(rows, "k long, x double, t string, other long")
+    cols = ["k", "x", "t"]
+    got = sorted(clean.all_missing_strategies(df, cols).collect(), key=str)
+    want = []
+    for s in clean.STRATEGIES:
+        part = clean.handle_missing(df, s).select(F.lit(s).alias("strategy"), *cols)
+        want += [r for r in part.collect()]
+
+    def norm(r):
+        return tuple("nan" if isinstance(v, float) and math.isnan(v) else
+                     (float(v) if isinstance(v, int) else v) for v in r)
+    assert sorted(map(norm, got), key=str) == sorted(map(norm, want), key=str)
+
+
 def test_inverse_normal_cdf(spark):
     df = _values(spark, [0.025, 0.5, 0.975, 0.001], "p")
     got = [r[0] for r in df.select(distribution.inverse_normal_cdf(F.col("p"))).collect()]
