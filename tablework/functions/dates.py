@@ -45,10 +45,13 @@ def next_weekdays(last: Column, n: int) -> Column:
     to Friday and ``j = w + h``, step ``h`` lands ``7 * (j div 5) + j mod 5 - w`` days later.
     A weekend start therefore begins on the next Monday.
     """
-    w = F.least(F.weekday(last), F.lit(4))
-    real_w = F.weekday(last)
     steps = F.sequence(F.lit(1), F.lit(n))
     return F.transform(steps, lambda h: F.struct(
-        h.alias("step"),
-        F.date_add(last, (F.lit(7) * F.floor((w + h) / 5) + F.pmod(w + h, F.lit(5)) - real_w)
-                   .cast("int")).alias("forecast_date")))
+        h.alias("step"), weekday_after(last, h).alias("forecast_date")))
+
+
+def weekday_after(last: Column, h: Column) -> Column:
+    """The ``h``-th Monday-to-Friday date after ``last`` (``h`` >= 1), as in ``next_weekdays``."""
+    w = F.least(F.weekday(last), F.lit(4))
+    return F.date_add(last, (F.lit(7) * F.floor((w + h) / 5) + F.pmod(w + h, F.lit(5))
+                             - F.weekday(last)).cast("int"))

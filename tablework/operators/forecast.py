@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablework.functions.dates import next_weekdays
+from tablework.functions.dates import weekday_after
 
 Z90 = 1.6448536269514722  # standard normal quantile at 0.95 (two-sided 90% interval)
 
@@ -151,7 +151,7 @@ def _arima_group(pdf: pd.DataFrame, key: str, ts: str, col: str, horizon: int,
     tick = pdf[key].iloc[0]
     closes = pdf[col].to_numpy(dtype=float)
     closes = closes[~np.isnan(closes)]
-    base = {"ticker": tick, "n_obs": len(closes)}
+    base = {"ticker": tick, "n_obs": len(closes), "last": pdf[ts].max()}
     if len(closes) < max(30, 3 * (p + q + 2)):
         return pd.DataFrame([{**base, "step": None, "forecast": None, "lower": None,
                               "upper": None, "aic": None, "status": "too_short"}])
@@ -164,7 +164,7 @@ def _arima_group(pdf: pd.DataFrame, key: str, ts: str, col: str, horizon: int,
                               "upper": None, "aic": None, "status": "fit_failed"}])
     return pd.DataFrame({"ticker": tick, "step": np.arange(1, horizon + 1), "forecast": fc,
                          "lower": lo, "upper": hi, "aic": aic, "n_obs": len(closes),
-                         "status": "ok"})
+                         "last": base["last"], "status": "ok"})
 
 
 def arima_forecasts(df: DataFrame, key: str, ts: str, col: str, horizon: int = 60,
@@ -175,18 +175,17 @@ def arima_forecasts(df: DataFrame, key: str, ts: str, col: str, horizon: int = 6
     ``(ticker, step, forecast_date, forecast, lower, upper, aic, n_obs, status)``; a series
     that cannot be fitted gives one row with NULL step and its status.
     """
-    pdf_schema = ARIMA_SCHEMA
+    # Each group also reports its last date, so the forecast calendar needs no second pass.
+    pdf_schema = ARIMA_SCHEMA + ", last date"
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return _arima_group(pdf, key, ts, col, horizon, p, q)
 
     fits = (df.select(F.col(key).alias(key), ts, col)
             .groupBy(key).applyInPandas(run, pdf_schema))
-    last = df.groupBy(key).agg(F.max(ts).alias("last"))
-    days = last.select(F.col(key).alias("ticker"),
-                       F.inline(next_weekdays(F.col("last"), horizon)))
-    return fits.join(days, ["ticker", "step"], "left").select(
-        "ticker", "step", "forecast_date", "forecast", "lower", "upper", "aic", "n_obs", "status")
+    return fits.select("ticker", "step", weekday_after(F.col("last"), F.col("step"))
+                       .alias("forecast_date"), "forecast", "lower", "upper", "aic", "n_obs",
+                       "status")
 
 
 # --------------------------------------------------------------------------- ADF
