@@ -167,6 +167,21 @@ def extra_rows(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
         F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("extra_rows"))
 
 
+def extra_rows_by_row_and_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row ``(row_extra, key_extra)``: rows beyond the first per whole row and per key.
+
+    Same counts as :func:`extra_rows` without and with ``keys``, from one scan: whole rows
+    are counted first, and the per-key counts are sums over that (smaller) table. Both
+    groupings combine on the map side, so copies and hot keys shrink before each shuffle.
+    """
+    per_row = df.groupBy(*df.columns).count()
+    per_key = per_row.groupBy(*[_q(k) for k in keys]).agg(
+        F.sum("count").alias("_rows"), F.sum(F.col("count") - 1).alias("_copies"))
+    return per_key.agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("row_extra"),
+        F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0)).cast("long").alias("key_extra"))
+
+
 def cap_values(df: DataFrame, columns: Sequence[str], q: float = 0.995,
                fit_on: DataFrame | None = None) -> tuple[DataFrame, dict[str, float | None]]:
     """Clip the upper tail of ``columns`` at their exact interpolated ``q`` quantile.

@@ -25,10 +25,10 @@ def duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
     """Rows beyond the first per whole row ('row') and per key ('key') for each table."""
     parts = []
     for table, keys in TABLE_KEYS.items():
-        df = read_table(spark, folder, table)
-        for basis, by in (("row", None), ("key", keys)):
-            parts.append(clean.extra_rows(df, by).select(
-                F.lit(table).alias("table_name"), F.lit(basis).alias("basis"), "extra_rows"))
+        both = clean.extra_rows_by_row_and_key(read_table(spark, folder, table), keys)
+        parts.append(both.select(F.lit(table).alias("table_name"), F.inline(F.array(
+            F.struct(F.lit("row").alias("basis"), F.col("row_extra").alias("extra_rows")),
+            F.struct(F.lit("key").alias("basis"), F.col("key_extra").alias("extra_rows"))))))
     out = reduce(DataFrame.unionByName, parts)
     return conform(out, "table_name string, basis string, extra_rows bigint")
 

@@ -228,6 +228,16 @@ def test_all_missing_strategies_equal_each_strategy(spark):
     assert sorted(map(norm, got), key=str) == sorted(map(norm, want), key=str)
 
 
+def test_row_and_key_extras_in_one_pass(spark):
+    rows = [(1, "a", 1.0), (1, "a", 1.0), (1, "b", 2.0), (2, None, None), (2, None, None),
+            (None, "c", 3.0), (None, "d", 4.0), (3, "e", float("nan")), (3, "e", float("nan"))]
+    df = spark.createDataFrame(rows, "k long, t string, x double")
+    for keys in (["k"], ["k", "t"]):
+        got = clean.extra_rows_by_row_and_key(df, keys).first()
+        assert got["row_extra"] == clean.extra_rows(df).first()["extra_rows"] == 3
+        assert got["key_extra"] == clean.extra_rows(df, keys).first()["extra_rows"]
+
+
 def test_inverse_normal_cdf(spark):
     df = _values(spark, [0.025, 0.5, 0.975, 0.001], "p")
     got = [r[0] for r in df.select(distribution.inverse_normal_cdf(F.col("p"))).collect()]
