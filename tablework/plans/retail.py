@@ -532,9 +532,11 @@ def explorer_session(spark: SparkSession, folder: str,
     export = output_dir or scratch_path(spark, "explorer_export")
     write_csv(kept, export)
     nums = [c for c in ("row_id", "sales", "quantity", "discount", "profit")]
-    total = df.count()
+    # Both row counts in one pass: the policy neither adds nor removes rows here.
+    counts = filled.agg(F.count(F.lit(1)).alias("total"),
+                        F.count_if(F.coalesce(cond, F.lit(False))).alias("kept")).first()
+    total, kept_rows = counts["total"], counts["kept"]
     stats = profile.kpis(kept, nums)
-    kept_rows = kept.count()
     out = stats.select("column_name", F.lit(kept_rows).alias("kept_rows"),
                        F.lit(total).alias("total_rows"), F.col("mean").alias("mean_value"),
                        F.col("median").alias("median_value"))
