@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType
 
 from tablework.functions.columns import null_cells, numeric_columns, string_columns
-from tablework.operators.quantiles import exact_quantiles
+from tablework.operators.quantiles import exact_quantiles, quantiles_from_counts
 from tablework.operators.relational import global_row_number
+from tablework.session import materialize
 
 
 def _q(name: str) -> Column:
@@ -91,6 +92,31 @@ def moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Da
                       "skew")
 
 
+def moments_from_counts(counts: DataFrame) -> DataFrame:
+    """``(column_name, n, mean, skew)`` from a ``(column_name, value, cnt)`` table.
+
+    Two passes over the (small) count table: weighted means, then weighted central moments
+    around them. A column with a single distinct value has skew 0, as in
+    :func:`skew_expr`; fewer than 3 values give NULL.
+    """
+    first = counts.groupBy("column_name").agg(
+        F.sum("cnt").alias("n"), F.count(F.lit(1)).alias("d"),
+        (F.sum(F.col("cnt") * F.col("value")) / F.sum("cnt")).alias("mean"))
+    # One row per column: the means go to every task.
+    centred = counts.join(F.broadcast(first.select("column_name", "mean")), "column_name")
+    dev = F.col("value") - F.col("mean")
+    second = centred.groupBy("column_name").agg(
+        F.sum(F.col("cnt") * dev * dev).alias("m2"),
+        F.sum(F.col("cnt") * dev * dev * dev).alias("m3"))
+    out = first.join(second, "column_name")
+    n = F.col("n").cast("double")
+    g1 = F.sqrt(n) * F.col("m3") / F.pow(F.col("m2"), 1.5)
+    skew = (F.when(F.col("n") < 3, F.lit(None).cast("double"))
+            .when((F.col("d") == 1) | (F.col("m2") == 0), F.lit(0.0))
+            .otherwise(g1 * F.sqrt(n * (n - 1)) / (n - 2)))
+    return out.select("column_name", "n", "mean", skew.alias("skew"))
+
+
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None,
                      by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max per numeric column (and group)."""
@@ -122,9 +148,13 @@ def categorical_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
-def typed_value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def typed_value_counts(df: DataFrame, columns: Sequence[str],
+                       with_rows: bool = False) -> DataFrame:
     """``(column_name, whole, real, text, n)``: count of each non-NULL value of each column.
 
+    With ``with_rows`` one more entry with a NULL ``column_name`` holds the table's row
+    count, so shape and per-column counts come from the same scan.
+
     Integer columns are compared as BIGINT (``whole``), float and double columns as DOUBLE
     (``real``; -0.0 equals 0.0 and NaN equals NaN, as in SQL grouping) and every other
     column, decimals included, as its stored text (``text``); the two unused fields of a row are NULL. Grouping on typed
@@ -143,6 +173,12 @@ def typed_value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             (F.lit(None).cast("string") if whole or real else _q(c).cast("string"))
             .alias("text"),
             _q(c).isNotNull().alias("_present")))
+    if with_rows:
+        structs.append(F.struct(F.lit(None).cast("string").alias("column_name"),
+                                F.lit(None).cast("long").alias("whole"),
+                                F.lit(None).cast("double").alias("real"),
+                                F.lit(None).cast("string").alias("text"),
+                                F.lit(True).alias("_present")))
     long = df.select(F.inline(F.array(*structs))).where(F.col("_present"))
     return long.groupBy("column_name", "whole", "real", "text").agg(
         F.count(F.lit(1)).alias("n"))
@@ -237,35 +273,46 @@ def kpis(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def table_profile(df: DataFrame) -> DataFrame:
     """One row per column: kind, missing, non-NULL, distinct, numeric or categorical summary.
 
-    Distinct counts and top values come from a single ``(column, value)`` count table over
-    all columns (see :func:`typed_value_counts`), so the table is not expanded once per
-    distinct aggregate.
+    The table is scanned once, into a ``(column, typed value, count)`` table (see
+    :func:`typed_value_counts`) that also carries the row count; it is kept in the
+    checkpoint folder and everything else comes from it: missing and distinct counts, top
+    values, and for numeric columns (NaN left out) the mean, the skew and the exact median
+    (:func:`quantiles_from_counts`, which never ranks more than a bounded number of distinct
+    values in one task).
     """
     nums = numeric_columns(df.schema)
-    miss = missing_counts(df)
-    counts = typed_value_counts(df, df.columns)
-    per_col = counts.groupBy("column_name").agg(
+    counts = materialize(typed_value_counts(df, df.columns, with_rows=True))
+    rows = counts.where(F.col("column_name").isNull()).agg(F.sum("n")).first()[0] or 0
+    per_col = counts.where(F.col("column_name").isNotNull()).groupBy("column_name").agg(
         F.count(F.lit(1)).alias("distinct_values"), F.sum("n").alias("nn"),
         F.min_by(F.struct(F.col("text").alias("value"), "n"),
                  F.struct((-F.col("n")).alias("k"), F.col("text"))).alias("top"))
     per_col = per_col.select(
-        "column_name", "distinct_values",
+        "column_name", "distinct_values", "nn",
         F.when(~F.col("column_name").isin(nums), F.col("top.value")).alias("top_value"),
         F.when(~F.col("column_name").isin(nums),
                F.lit(100.0) * F.col("top.n") / F.col("nn")).alias("top_pct"))
-    parts = miss.join(per_col, "column_name", "left")
+    # One row per column of the input: its position in the schema.
+    pos = df.sparkSession.createDataFrame([(i + 1, c) for i, c in enumerate(df.columns)],
+                                          "position int, column_name string")
+    parts = pos.join(per_col, "column_name", "left")
     if nums:
-        mom = moments(df, nums).select("column_name", "mean", "skew")
-        med = exact_quantiles(df, nums, [0.5]).select("column_name",
-                                                      F.col("value").alias("median"))
+        value = F.coalesce(F.col("whole").cast("double"), F.col("real"))
+        num_counts = (counts.where(F.col("column_name").isin(nums))
+                      .select("column_name", value.alias("value"), F.col("n").alias("cnt"))
+                      .where(~F.isnan("value")))
+        mom = moments_from_counts(num_counts).select("column_name", "mean", "skew")
+        med = quantiles_from_counts(num_counts, ["column_name"], [0.5]).select(
+            "column_name", F.col("value").alias("median"))
         parts = parts.join(mom, "column_name", "left").join(med, "column_name", "left")
     else:
         parts = parts.select("*", *[F.lit(None).cast("double").alias(c)
                                     for c in ("mean", "skew", "median")])
     kind = F.when(F.col("column_name").isin(nums), "numeric").otherwise("other")
+    nn = F.coalesce(F.col("nn"), F.lit(0)).cast("long")
     return parts.select(
-        "position", "column_name", kind.alias("kind"), "missing",
-        (F.col("rows") - F.col("missing")).alias("non_null"),
+        "position", "column_name", kind.alias("kind"),
+        (F.lit(rows).cast("long") - nn).alias("missing"), nn.alias("non_null"),
         F.coalesce(F.col("distinct_values"), F.lit(0)).alias("distinct_values"),
         "mean", "median", "skew", "top_value", "top_pct")
 

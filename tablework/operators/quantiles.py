@@ -58,6 +58,14 @@ def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], probs: Sequenc
     """Exact quantiles from a ``(keys..., value, cnt)`` table of distinct values."""
     keys = list(keys)
     totals = counts.groupBy(*keys).agg(F.sum("cnt").alias("n"), F.count(F.lit(1)).alias("d"))
+    widest = totals.agg(F.max("d")).first()[0]
+    if widest is None or widest <= max_task_values // 2:
+        # Every group's distinct values fit one buffer: Spark's exact ``percentile`` with the
+        # counts as frequencies gives the same interpolated values in one aggregate.
+        arr = F.array(*[F.lit(float(q)) for q in probs])
+        agg = counts.groupBy(*keys).agg(F.percentile("value", arr, F.col("cnt")).alias("vals"))
+        return agg.select(*keys, F.posexplode("vals").alias("i", "value")).select(
+            *keys, F.element_at(arr, F.col("i") + 1).alias("q"), "value")
     qs = F.explode(F.array(*[F.lit(float(q)) for q in probs])).alias("q")
     targets = (totals.select(*keys, "n", "d", qs)
                .withColumn("pos", F.col("q") * (F.col("n") - 1))

@@ -238,6 +238,28 @@ def test_row_and_key_extras_in_one_pass(spark):
         assert got["key_extra"] == clean.extra_rows(df, keys).first()["extra_rows"]
 
 
+def test_table_profile_numbers_match_numpy(spark):
+    rng = np.random.default_rng(12)
+    xs = rng.gamma(2.0, 3.0, size=301)
+    rows = [(float(x), 0.1, (float(i) if i < 2 else None), int(i % 7)) for i, x in enumerate(xs)]
+    rows.append((float("nan"), 0.1, None, 3))
+    df = spark.createDataFrame(rows, "x double, c double, few double, k long")
+    got = {r["column_name"]: r for r in profile.table_profile(df).collect()}
+
+    def skew(v):
+        n, d = len(v), v - v.mean()
+        g1 = math.sqrt(n) * (d ** 3).sum() / ((d ** 2).sum() ** 1.5)
+        return g1 * math.sqrt(n * (n - 1)) / (n - 2)
+    ks = np.array([r[3] for r in rows], dtype=float)
+    assert got["x"]["mean"] == pytest.approx(xs.mean(), rel=1e-12)
+    assert got["x"]["median"] == pytest.approx(float(np.median(xs)), rel=1e-12)
+    assert got["x"]["skew"] == pytest.approx(skew(xs), rel=1e-9)
+    assert got["k"]["skew"] == pytest.approx(skew(ks), rel=1e-9)
+    assert got["k"]["median"] == float(np.median(ks))
+    assert got["c"]["skew"] == 0.0 and got["c"]["distinct_values"] == 1
+    assert got["few"]["skew"] is None and got["few"]["missing"] == len(rows) - 2
+
+
 def test_inverse_normal_cdf(spark):
     df = _values(spark, [0.025, 0.5, 0.975, 0.001], "p")
     got = [r[0] for r in df.select(distribution.inverse_normal_cdf(F.col("p"))).collect()]
