@@ -333,18 +333,27 @@ def auto_insights(df: DataFrame, n_numeric: int = 3, n_text: int = 2) -> DataFra
         finding("shape", "columns", F.lit(len(df.columns))),
         finding("missing", "cells", F.col("cells")))))
     parts = [shape]
+    if nums or texts:
+        # Skews and top values come from one count table over the chosen columns.
+        counts = materialize(typed_value_counts(df, nums + texts))
     if nums:
-        sk = skew_profile(df, nums).select(F.lit("skew").alias("kind"), "column_name",
-                                           F.col("shape").alias("label"),
-                                           F.col("skew").alias("value"))
+        value = F.coalesce(F.col("whole").cast("double"), F.col("real"))
+        num_counts = (counts.where(F.col("column_name").isin(nums))
+                      .select("column_name", value.alias("value"), F.col("n").alias("cnt"))
+                      .where(~F.isnan("value")))
+        mom = moments_from_counts(num_counts)
+        # One row per chosen column: keeps every column, also one without values.
+        pos = df.sparkSession.createDataFrame([(c,) for c in nums], "column_name string")
+        sk = pos.join(mom, "column_name", "left").select(
+            F.lit("skew").alias("kind"), "column_name",
+            shape_label(F.col("skew")).alias("label"), F.col("skew").alias("value"))
         parts.append(sk)
     if texts:
-        # Top value per column straight from the (column, value) count table; columns
-        # without any value give no finding, so no missing-value pass is needed here.
-        top = categorical_counts(df, texts).groupBy("column_name").agg(
+        # Top value per column; columns without any value give no finding.
+        top = counts.where(F.col("column_name").isin(texts)).groupBy("column_name").agg(
             F.sum("n").alias("non_null"),
-            F.min_by(F.struct("value", "n"), F.struct((-F.col("n")).alias("k"), F.col("value")))
-            .alias("top"))
+            F.min_by(F.struct(F.col("text").alias("value"), "n"),
+                     F.struct((-F.col("n")).alias("k"), F.col("text"))).alias("top"))
         tops = top.select(F.lit("top").alias("kind"), "column_name",
                           F.col("top.value").alias("label"),
                           (F.lit(100.0) * F.col("top.n") / F.col("non_null")).alias("value"))
