@@ -92,45 +92,80 @@ def moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Da
                       "skew")
 
 
-def moments_from_counts(counts: DataFrame) -> DataFrame:
-    """``(column_name, n, mean, skew)`` from a ``(column_name, value, cnt)`` table.
+def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """Join condition of ``left``'s keys with ``right``'s ``_k0, _k1...``, NULL equal NULL."""
+    cond = None
+    for i, k in enumerate(keys):
+        c = left[k].eqNullSafe(right[f"_k{i}"])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def moments_from_counts(counts: DataFrame, keys: Sequence[str] = ("column_name",)
+                        ) -> DataFrame:
+    """``(keys..., n, mean, std, min, max, skew)`` from a ``(keys..., value, cnt)`` table.
 
     Two passes over the (small) count table: weighted means, then weighted central moments
-    around them. A column with a single distinct value has skew 0, as in
-    :func:`skew_expr`; fewer than 3 values give NULL.
+    around them. ``std`` is the sample standard deviation (NULL for one value). A group with
+    a single distinct value has std and skew 0, as in :func:`skew_expr`; fewer than 3 values
+    give a NULL skew.
     """
-    first = counts.groupBy("column_name").agg(
+    keys = list(keys)
+    first = counts.groupBy(*keys).agg(
         F.sum("cnt").alias("n"), F.count(F.lit(1)).alias("d"),
-        (F.sum(F.col("cnt") * F.col("value")) / F.sum("cnt")).alias("mean"))
-    # One row per column: the means go to every task.
-    centred = counts.join(F.broadcast(first.select("column_name", "mean")), "column_name")
+        (F.sum(F.col("cnt") * F.col("value")) / F.sum("cnt")).alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    # One row per group: a lookup joined back on the group keys (a NULL group is a group).
+    means = first.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "mean")
+    centred = counts.join(means, _null_safe_on(counts, means, keys))
     dev = F.col("value") - F.col("mean")
-    second = centred.groupBy("column_name").agg(
+    second = centred.groupBy(*keys).agg(
         F.sum(F.col("cnt") * dev * dev).alias("m2"),
         F.sum(F.col("cnt") * dev * dev * dev).alias("m3"))
-    out = first.join(second, "column_name")
+    second = second.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "m2", "m3")
+    out = first.join(second, _null_safe_on(first, second, keys))
     n = F.col("n").cast("double")
+    flat = (F.col("d") == 1) | (F.col("m2") == 0)
+    std = (F.when(F.col("n") < 2, F.lit(None).cast("double")).when(flat, F.lit(0.0))
+           .otherwise(F.sqrt(F.col("m2") / (n - 1))))
     g1 = F.sqrt(n) * F.col("m3") / F.pow(F.col("m2"), 1.5)
-    skew = (F.when(F.col("n") < 3, F.lit(None).cast("double"))
-            .when((F.col("d") == 1) | (F.col("m2") == 0), F.lit(0.0))
+    skew = (F.when(F.col("n") < 3, F.lit(None).cast("double")).when(flat, F.lit(0.0))
             .otherwise(g1 * F.sqrt(n * (n - 1)) / (n - 2)))
-    return out.select("column_name", "n", "mean", skew.alias("skew"))
+    return out.select(*keys, "n", "mean", std.alias("std"), "min", "max", skew.alias("skew"))
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None,
                      by: Sequence[str] = ()) -> DataFrame:
-    """Count, mean, sample std, min, exact quartiles and max per numeric column (and group)."""
+    """Count, mean, sample std, min, exact quartiles and max per numeric column (and group).
+
+    The values are unpivoted and counted once per ``(group, column, value)``; that table is
+    kept in the checkpoint folder, and both the moments and the exact quartiles are computed
+    from it, so the input is scanned once.
+    """
+    from tablework.operators.quantiles import long_values
     cols = list(columns) if columns is not None else numeric_columns(df.schema, by)
-    mom = moments(df, cols, by)
-    qs = exact_quantiles(df, cols, [0.25, 0.5, 0.75], by)
-    wide_q = qs.groupBy(*by, "column_name").agg(
+    keys = list(by) + ["column_name"]
+    counts = materialize(long_values(df, cols, by).groupBy(*[_q(k) for k in keys], "value")
+                         .agg(F.count(F.lit(1)).alias("cnt")))
+    mom = moments_from_counts(counts, keys)
+    qs = quantiles_from_counts(counts, keys, [0.25, 0.5, 0.75])
+    wide_q = qs.groupBy(*keys).agg(
         F.max(F.when(F.col("q") == 0.25, F.col("value"))).alias("q1"),
         F.max(F.when(F.col("q") == 0.5, F.col("value"))).alias("median"),
         F.max(F.when(F.col("q") == 0.75, F.col("value"))).alias("q3"))
-    keys = list(by) + ["column_name"]
-    return mom.join(wide_q, [mom[k].eqNullSafe(wide_q[k]) for k in keys], "left").select(
-        *[mom[k] for k in keys], "position", "n", "mean", "std", "min", "q1", "median", "q3",
-        "max", "skew")
+    # One row per column: the position table is tiny and bounded by the width.
+    pos = df.sparkSession.createDataFrame([(i + 1, c) for i, c in enumerate(cols)],
+                                          "position int, column_name string")
+    stats = mom.join(wide_q, [mom[k].eqNullSafe(wide_q[k]) for k in keys], "left").select(
+        *[mom[k] for k in keys], "n", "mean", "std", "min", "q1", "median", "q3", "max",
+        "skew")
+    if by:
+        out = stats.join(F.broadcast(pos), "column_name")
+    else:
+        out = pos.join(stats, "column_name", "left")
+    return out.select(*[_q(b) for b in by], "position", "column_name",
+                      F.coalesce(F.col("n"), F.lit(0)).alias("n"), "mean", "std", "min", "q1",
+                      "median", "q3", "max", "skew")
 
 
 def skew_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -260,6 +260,25 @@ def test_table_profile_numbers_match_numpy(spark):
     assert got["few"]["skew"] is None and got["few"]["missing"] == len(rows) - 2
 
 
+def test_describe_numeric_groups_match_numpy(spark):
+    rng = np.random.default_rng(21)
+    rows = [(g, float(v)) for g, v in zip(rng.choice(["a", "b", None], 200), rng.normal(5, 2, 200))]
+    rows += [("one", 3.0), ("a", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r["g"]: r for r in profile.describe_numeric(df, ["x"], by=["g"]).collect()}
+    assert set(got) == {"a", "b", None, "one"}
+    for g in ("a", "b", None):
+        v = np.array([x for k, x in rows if k == g and x is not None])
+        r = got[g]
+        assert r["n"] == len(v)
+        assert r["mean"] == pytest.approx(v.mean(), rel=1e-12)
+        assert r["std"] == pytest.approx(v.std(ddof=1), rel=1e-10)
+        assert (r["min"], r["max"]) == (v.min(), v.max())
+        assert [r["q1"], r["median"], r["q3"]] == pytest.approx(
+            list(np.quantile(v, [0.25, 0.5, 0.75])), rel=1e-12)
+    assert got["one"]["std"] is None and got["one"]["skew"] is None and got["one"]["n"] == 1
+
+
 def test_inverse_normal_cdf(spark):
     df = _values(spark, [0.025, 0.5, 0.975, 0.001], "p")
     got = [r[0] for r in df.select(distribution.inverse_normal_cdf(F.col("p"))).collect()]
