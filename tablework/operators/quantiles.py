@@ -92,11 +92,19 @@ def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], probs: Sequenc
         state = _narrow(counts, state, keys, cut_points, small).checkpoint(eager=True)
         rounds += 1
     picked = _pick(counts, state, keys, small)
-    return (targets.join(picked.withColumnRenamed("rank", "r_lo").withColumnRenamed("v", "v_lo"),
-                         keys + ["r_lo"])
-            .join(picked.withColumnRenamed("rank", "r_hi").withColumnRenamed("v", "v_hi"),
-                  keys + ["r_hi"])
-            .select(*keys, "q",
+
+    def side(tag):
+        return picked.select(*[F.col(k).alias(f"_{tag}{i}") for i, k in enumerate(keys)],
+                             F.col("rank").alias(f"_{tag}_rank"), F.col("v").alias(f"v_{tag}"))
+
+    lo, hi = side("lo"), side("hi")
+    # Group keys match NULL to NULL, so a NULL group keeps its quantiles.
+    on_lo = _and([targets[k].eqNullSafe(lo[f"_lo{i}"]) for i, k in enumerate(keys)]
+                 + [targets["r_lo"] == lo["_lo_rank"]])
+    on_hi = _and([targets[k].eqNullSafe(hi[f"_hi{i}"]) for i, k in enumerate(keys)]
+                 + [targets["r_hi"] == hi["_hi_rank"]])
+    return (targets.join(lo, on_lo).join(hi, on_hi)
+            .select(*[targets[k] for k in keys], "q",
                     (F.col("v_lo") + (F.col("pos") - F.col("r_lo")) *
                      (F.col("v_hi") - F.col("v_lo"))).alias("value")))
 

@@ -279,6 +279,19 @@ def test_describe_numeric_groups_match_numpy(spark):
     assert got["one"]["std"] is None and got["one"]["skew"] is None and got["one"]["n"] == 1
 
 
+def test_counted_quantiles_keep_a_null_group_when_narrowing(spark):
+    rng = np.random.default_rng(8)
+    rows = [(g, float(v)) for g, v in zip(rng.choice(["a", None], 400), rng.normal(size=400))]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {(r["g"], r["q"]): r["value"] for r in
+           quantiles.exact_quantiles(df, ["x"], [0.1, 0.5, 0.9], by=["g"], max_task_values=8,
+                                     cut_points=4).collect()}
+    for g in ("a", None):
+        v = np.array([x for k, x in rows if k == g])
+        for q in (0.1, 0.5, 0.9):
+            assert got[(g, q)] == pytest.approx(float(np.quantile(v, q)), rel=1e-12)
+
+
 def test_inverse_normal_cdf(spark):
     df = _values(spark, [0.025, 0.5, 0.975, 0.001], "p")
     got = [r[0] for r in df.select(distribution.inverse_normal_cdf(F.col("p"))).collect()]
