@@ -297,12 +297,9 @@ def target_correlations(df: DataFrame, target: str, columns: Sequence[str]) -> D
 
 
 def kpis(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(position, column_name, mean, median)`` for the given columns."""
-    mom = moments(df, columns)
-    med = exact_quantiles(df, columns, [0.5]).select("column_name",
-                                                     F.col("value").alias("median"))
-    return mom.join(med, "column_name", "left").select("position", "column_name", "mean",
-                                                       "median")
+    """``(position, column_name, mean, median)`` for the given columns, from one scan."""
+    out = describe_numeric(df, columns)
+    return out.select("position", "column_name", "mean", "median")
 
 
 def table_profile(df: DataFrame) -> DataFrame:
