@@ -27,7 +27,7 @@ PRE_TOKENS = regex.compile(
 UNSETTLED = regex.compile(r"[\u0558-\u058F\u088F-\u1FFF\u2080-\u209F\uA7CE-\uABFF"
                           r"\U00010000-\U0001EFFF\U0002A000-\U0010FFFF]")
 FREQUENT = 10_000
-CACHED = 400_000
+CACHED = 300_000
 
 
 class TokenLengths(dict):
@@ -83,10 +83,12 @@ def frequent_pre_tokens(docs: DataFrame, count: int = FREQUENT) -> list[str]:
     """
     words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(r" ?\p{L}+"), F.lit(0)))
                         .alias("word"), (F.spark_partition_id() % 64).alias("part"))
-    merged = (words.groupBy("part").agg(F.expr("approx_top_k_accumulate(word, 50000) AS sketch"))
-              .agg(F.expr("approx_top_k_combine(sketch, 50000) AS sketch")))
-    top = merged.select(F.expr(f"approx_top_k_estimate(sketch, {int(count)}) AS top")).first()
-    return [row["item"] for row in top["top"] or [] if row["item"] is not None]
+    parts = words.groupBy("part").agg(F.expr("approx_top_k_accumulate(word, 50000) AS sketch"))
+    # Grouped by a value that is the same for all, as sketches of no rows cannot be combined.
+    merged = parts.groupBy(F.col("part") < 0).agg(
+        F.expr("approx_top_k_combine(sketch, 50000) AS sketch"))
+    top = merged.select(F.expr(f"approx_top_k_estimate(sketch, {int(count)}) AS top")).collect()
+    return [row["item"] for found in top for row in found["top"]]
 
 
 def token_counts(docs: DataFrame, vocabulary_path: str, limit: int = 512) -> DataFrame:
