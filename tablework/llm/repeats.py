@@ -120,7 +120,7 @@ def repeated_anchors(docs: DataFrame, length: int) -> np.ndarray:
     merged = (docs.select("text").mapInArrow(partial, "segment long, cells binary")
               .groupBy("segment").applyInArrow(merge, "segment long, bits binary"))
     table = np.zeros((2 * SKETCH_CELLS // SEGMENT, SEGMENT // 8), np.uint8)
-    for row in merged.toLocalIterator():
+    for row in merged.collect():
         table[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
     return table.reshape(2, -1)
 
