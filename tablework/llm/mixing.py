@@ -82,9 +82,9 @@ def repetition_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
 def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS,
         seed: int = 17) -> DataFrame:
     """The mixed corpus: each document as many times as :func:`repetition_plan` says."""
-    plan = repetition_plan(docs, weights, max_repeats, seed).where("copies > 0")
-    columns = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
-    return plan.select(*columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    rows = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("_row"))
+    plan = repetition_plan(rows, weights, max_repeats, seed).where("copies > 0")
+    return plan.select("_row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_row.*")
 
 
 def mixture_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,10 +33,12 @@ def band_shape(threshold: float, recall: float, most_hashes: int = MOST_HASHES)
     """
     shape = None
     for rows in range(1, most_hashes + 1):
-        bands = max(1, math.ceil(math.log(1 - recall) / math.log1p(-threshold ** rows))
-                    if threshold < 1 else 1)
-        if bands * rows <= most_hashes:
-            shape = bands, rows
+        agree = threshold ** rows
+        if agree < 1e-12:
+            break
+        bands = 1 if agree == 1 else math.log(1 - recall) / math.log1p(-agree)
+        if math.ceil(min(bands, most_hashes + 1)) * rows <= most_hashes:
+            shape = math.ceil(bands), rows
     if shape is None:
         raise ValueError("more hashes are needed for this threshold and recall")
     return shape

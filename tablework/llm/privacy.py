@@ -221,7 +221,7 @@ def redact(docs: DataFrame, most: int = LEARNED_TEXTS) -> DataFrame:
 
     Overlapping spans become one, named by the first. Other columns stay as they are.
     """
-    found = find_personal_data(docs, most)
+    found = find_personal_data(docs.select("text", F.struct(*docs.columns).alias("_row")), most)
     labels = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
     none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
 
@@ -245,8 +245,8 @@ def redact(docs: DataFrame, most: int = LEARNED_TEXTS) -> DataFrame:
 
     text = F.when(F.size("spans") > 0, bound(F.aggregate("spans", none, merge), pieces)).otherwise(
         F.col("text"))
-    return found.withColumn("text", text).select(
-        *[c for c in docs.columns if c not in ("base", "spans")])
+    return found.select(*[text.alias(c) if c == "text" else F.col("_row")[c].alias(c)
+                          for c in docs.columns])
 
 
 def corpus_personal_data(spark: SparkSession, folder: str) -> DataFrame:

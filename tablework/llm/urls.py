@@ -125,7 +125,9 @@ def calibrated_threshold(scored: DataFrame) -> float:
     below_yes = np.concatenate([[0], np.cumsum(bins["yes"])]) / yes
     below_no = np.concatenate([[0], np.cumsum(bins["no"])]) / no
     gain = below_no - below_yes
-    edges = np.append(bins["bin"].to_numpy(float), bins["bin"].max() + 1) * BIN
+    # A cut lies in the middle of the gap between two bins that hold scores.
+    bin_ = bins["bin"].to_numpy(float)
+    edges = (np.append(bin_, bin_[-1] + 1) + np.append(bin_[0], bin_ + 1)) / 2 * BIN
     best = np.flatnonzero(gain >= gain.max() - 1e-12)
     return float(edges[best[len(best) // 2]])
 
