@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,7 @@ PRE_TOKENS = regex.compile(
 UNSETTLED = regex.compile(r"[\u0558-\u058F\u088F-\u1FFF\u2080-\u209F\uA7CE-\uABFF"
                           r"\U00010000-\U0001EFFF\U0002A000-\U0010FFFF]")
 FREQUENT = 10_000
-CACHED = 300_000
+CACHED = 200_000
 
 
 class TokenLengths(dict):
@@ -105,10 +105,10 @@ def token_counts(docs: DataFrame, vocabulary_path: str, limit: int = 512) -> Dat
     shared = docs.sparkSession.sparkContext.broadcast(
         (uuid.uuid4().hex, vocabulary, frequent_pre_tokens(texts)))
 
-    @F.pandas_udf("long")
-    def tokens(column: pd.Series) -> pd.Series:
+    @F.arrow_udf("long")
+    def tokens(column: pa.Array) -> pa.Array:
         lengths = _lengths(shared)
-        return column.map(lengths.count).astype("int64")
+        return pa.array([lengths.count(text.as_py()) for text in column], pa.int64())
 
     return texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
                         tokens("text").alias("n_tokens")).withColumn(
