@@ -23,4 +23,4 @@ def canonical_category(col: Column) -> Column:
 
 def money_sum(col: Column) -> Column:
     """Exact, order-independent sum of money amounts (fixed-point), returned as double."""
-    return F.sum(col.cast("decimal(18,6)")).cast("double")
+    return F.sum(col.cast("decimal(28,10)")).cast("double")

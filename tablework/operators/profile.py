@@ -160,7 +160,12 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None,
         *[mom[k] for k in keys], "n", "mean", "std", "min", "q1", "median", "q3", "max",
         "skew")
     if by:
-        out = stats.join(F.broadcast(pos), "column_name")
+        # A group whose values are all missing has its row too, with n = 0.
+        groups = df.select(*[_q(b) for b in by]).distinct().select("*", F.inline(F.array(*[
+            F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"))
+            for i, c in enumerate(cols)])))
+        out = groups.join(stats, [groups[k].eqNullSafe(stats[k]) for k in keys], "left").select(
+            groups["*"], *[stats[c] for c in stats.columns if c not in keys])
     else:
         out = pos.join(stats, "column_name", "left")
     return out.select(*[_q(b) for b in by], "position", "column_name",

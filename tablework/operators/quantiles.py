@@ -79,18 +79,20 @@ def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], probs: Sequenc
                          F.lit(None).cast("double").alias("lo"),
                          F.lit(None).cast("double").alias("hi"),
                          F.lit(0).cast("long").alias("below"))
-    rounds = 0
+    last = None
     while True:
         widest, n_state = state.agg(F.max("width"), F.count(F.lit(1))).first()
         # The per-rank state is broadcast only while its row count is provably small.
         small = n_state <= BROADCAST_STATE_ROWS
-        if widest is None or widest <= max_task_values or rounds >= 8:
+        if widest is None or widest <= max_task_values:
             break
+        if last is not None and widest >= last:
+            cut_points *= 2
+        last = widest
         # The state is small (a few rows per group); a reliable checkpoint cuts its lineage.
         from tablework.session import ensure_checkpoint_dir
         ensure_checkpoint_dir(counts.sparkSession)
         state = _narrow(counts, state, keys, cut_points, small).checkpoint(eager=True)
-        rounds += 1
     picked = _pick(counts, state, keys, small)
 
     def side(tag):

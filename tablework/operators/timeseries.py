@@ -169,6 +169,23 @@ def decompose_multiplicative(monthly: DataFrame, keys: Sequence[str], ts: str,
     return out.withColumn("residual", F.col(col) / (F.col("trend") * F.col("seasonal")))
 
 
+def _plain_bins(vals: DataFrame, col: str, bins: int) -> DataFrame:
+    """:func:`equal_width_bins` of a whole table: three numbers go into the plan as literals."""
+    low, high, n = vals.agg(F.min(col), F.max(col), F.count(F.lit(1))).first()
+    if n and low == high:
+        low, high = low - 0.5, high + 0.5
+    width = (high - low) / bins if n else 1.0
+    low = float(low or 0.0)
+    place = F.least(F.greatest(F.floor((F.col(col) - low) / width), F.lit(0)), F.lit(bins - 1))
+    counts = vals.groupBy(place.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    grid = vals.sparkSession.range(bins if n else 0).select(F.col("id").cast("int").alias("bin"))
+    return grid.join(counts, "bin", "left").select(
+        "bin", (low + F.col("bin") * width).alias("lower"),
+        (low + (F.col("bin") + 1) * width).alias("upper"),
+        F.coalesce(F.col("count"), F.lit(0)).alias("count"), F.lit(n).alias("n"),
+        F.lit(float(width)).alias("width"))
+
+
 def equal_width_bins(df: DataFrame, by: Sequence[str], col: str, bins: int) -> DataFrame:
     """Equal-width histogram per group over the group's own min..max, empty bins kept.
 
@@ -176,8 +193,7 @@ def equal_width_bins(df: DataFrame, by: Sequence[str], col: str, bins: int) -> D
     0.5 each way. Returns ``(by..., bin, lower, upper, count, n, width)``.
     """
     if not by:
-        out = equal_width_bins(df.withColumn("_all", F.lit(0)), ["_all"], col, bins)
-        return out.drop("_all")
+        return _plain_bins(df.where(F.col(col).isNotNull() & ~F.isnan(col)), col, bins)
     vals = df.where(F.col(col).isNotNull() & ~F.isnan(col))
     stats = vals.groupBy(*by).agg(F.min(col).alias("lo0"), F.max(col).alias("hi0"),
                                   F.count(F.lit(1)).alias("n"))

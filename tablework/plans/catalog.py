@@ -17,12 +17,10 @@ from tablework.functions.columns import conform, first_number, month_abbr, split
 from tablework.functions.dates import date_parts, parse_free_date, parse_mdy
 from tablework.operators import clean, profile
 from tablework.operators.quantiles import exact_quantiles
-from tablework.session import scratch_path
+from tablework.session import materialize, scratch_path
 from tablework.sources.tables import read_table
 
 TABLE = "titles"
-# Largest column domain turned into a zero-filled two-way table.
-MAX_PIVOT_VALUES = 10_000
 
 
 def load(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,23 +172,18 @@ FROM grid g LEFT JOIN c ON g.type IS NOT DISTINCT FROM c.type AND g.rating = c.r
 def crosstab_long(df: DataFrame, row: str, col: str) -> DataFrame:
     """Zero-filled two-way counts ``(row, col, n, row_total)`` over observed values.
 
-    Counted with ``groupBy(row).pivot(col)`` over the observed non-NULL column values (a
-    bounded domain), then unpivoted; rows whose ``col`` is NULL are left out.
+    The table is counted once; every observed row value meets every observed non-NULL column
+    value, which is the result's own size. Rows whose ``col`` is NULL are not counted.
     """
-    observed = df.where(F.col(col).isNotNull()).select(col).distinct()
-    values = [r[0] for r in observed.orderBy(col).limit(MAX_PIVOT_VALUES + 1).collect()]
-    if len(values) > MAX_PIVOT_VALUES:
-        raise ValueError(f"{col} has more than {MAX_PIVOT_VALUES} values; a zero-filled "
-                         "two-way table needs a bounded column domain")
-    counts = df.groupBy(row).pivot(col, values).count()
-    if not values:
-        return df.select(row, F.lit(None).cast("string").alias(col),
-                         F.lit(0).cast("long").alias("n")).limit(0)
-    long = counts.select(row, F.inline(F.array(*[
-        F.struct(F.lit(v).alias(col), F.coalesce(F.col(f"`{v}`"), F.lit(0)).alias("n"))
-        for v in values])))
-    w = Window.partitionBy(row)
-    return long.withColumn("row_total", F.sum("n").over(w))
+    counts = materialize(df.groupBy(row, col).agg(F.count(F.lit(1)).alias("n")))
+    grid = counts.select(row).distinct().crossJoin(
+        counts.where(F.col(col).isNotNull()).select(col).distinct())
+    known = counts.select(F.col(row).alias("_row"), F.col(col).alias("_col"), "n")
+    long = grid.join(known, F.col(row).eqNullSafe(F.col("_row")) & (F.col(col) == F.col("_col")),
+                     "left").select(row, col, F.coalesce("n", F.lit(0)).alias("n"))
+    totals = known.where("_col IS NOT NULL").groupBy("_row").agg(F.sum("n").alias("row_total"))
+    return long.join(totals, F.col(row).eqNullSafe(F.col("_row")), "left").select(
+        row, col, "n", F.coalesce("row_total", F.lit(0)).alias("row_total"))
 
 
 def crosstab_counts(spark: SparkSession, folder: str) -> DataFrame:

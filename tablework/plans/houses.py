@@ -99,12 +99,15 @@ def prepare_sql(prep: HousePrep, scoring: bool) -> str:
     def lit(v):
         return "NULL" if v is None else repr(float(v))
 
-    cond = " ".join(f"WHEN condition = '{k}' THEN {v}" for k, v in prep.condition_map.items())
+    def text(v):
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    cond = " ".join(f"WHEN condition = {text(k)} THEN {v}" for k, v in prep.condition_map.items())
     cond_else = "2" if scoring else "NULL"
-    nb = " ".join(f"WHEN neighborhood = '{v}' THEN {i}" for i, v in enumerate(prep.neighborhoods))
-    flags = ", ".join(f"CAST(coalesce(style = '{s}', false) AS DOUBLE) AS "
-                      f"{fe.flag_name('style', s)}" for s in prep.styles[1:])
-    styles = ", ".join(f"'{s}'" for s in prep.styles) or "NULL"
+    nb = " ".join(f"WHEN neighborhood = {text(v)} THEN {i}" for i, v in enumerate(prep.neighborhoods))
+    flags = ", ".join(f"CAST(coalesce(style = {text(s)}, false) AS DOUBLE) AS "
+                      f"`{fe.flag_name('style', s)}`" for s in prep.styles[1:])
+    styles = ", ".join(text(s) for s in prep.styles) or "NULL"
     keep = ", ".join(f"coalesce(CAST(t.{c} AS DOUBLE), {lit(v)}) AS {c}_f"
                      for c, v in prep.medians.items())
     return (
@@ -677,7 +680,8 @@ def house_price_training_job(spark: SparkSession, folder: str,
     fcols = [feature_name_in_stage(f) for f in feats]
     n = train.count()
     s = train.agg(F.stddev_pop(LABEL)).first()[0]
-    stage = prep_stage(prep, scoring=False)
+    # One rule for unknown conditions: what is measured here is what later scores requests.
+    stage = prep_stage(prep, scoring=True)
     cands = {
         "linear": models.pipeline(fcols, models.linear(LABEL), scale=True, prep=[stage]),
         "ridge": models.pipeline(fcols, models.linear(LABEL, models.ridge_param(10.0, s, n)),
@@ -688,9 +692,7 @@ def house_price_training_job(spark: SparkSession, folder: str,
         "forest": models.pipeline(fcols, models.forest(LABEL), prep=[stage]),
         "boosting": models.pipeline(fcols, models.boosting(LABEL), prep=[stage]),
     }
-    # Training rows with an unknown condition have no ordinal code and are not used.
-    raw_train = (with_split(load(spark, folder)).where(~F.col("is_test"))
-                 .where(F.col("condition").isin(list(prep.condition_map))).cache())
+    raw_train = with_split(load(spark, folder)).where(~F.col("is_test")).cache()
     raw_test = with_split(load(spark, folder)).where(F.col("is_test"))
     fitted = models.fit_many(cands, raw_train, parallelism=6)
     preds = None
@@ -724,10 +726,7 @@ def house_price_training_job(spark: SparkSession, folder: str,
                          "cv_rmse double, is_best boolean")
     rows = card.collect()
     best = next(r for r in rows if r["is_best"])
-    # The saved model prepares raw requests with the scoring rule for unknown conditions.
-    best_model = fitted[best["model"]]
-    scoring_model = PipelineModel(stages=[prep_stage(prep, scoring=True)] + best_model.stages[1:])
-    scoring_model.write().overwrite().save(os.path.join(out_dir, "model"))
+    fitted[best["model"]].write().overwrite().save(os.path.join(out_dir, "model"))
     manifest = {
         "best_model": best["model"], "features": feats,
         "metrics": {"rmse": round(best["rmse"], 2), "mae": round(best["mae"], 2),

@@ -105,7 +105,9 @@ SERIES_COLUMNS = ("ticker string, trade_date date, close double, ret_pct double,
 def price_series_analysis_job(spark: SparkSession, folder: str,
                               output_dir: str | None = None) -> DataFrame:
     """Repair gaps and add every daily indicator; write the enriched series by ticker."""
-    out = conform(indicators(filled(spark, folder)), SERIES_COLUMNS)
+    first = F.first("close").over(Window.partitionBy(*KEYS).orderBy(T))
+    out = conform(indicators(filled(spark, folder)).withColumn(
+        "cum_return", F.col("close") / first), SERIES_COLUMNS)
     path = output_dir or scratch_path(spark, "price_series")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -113,7 +115,8 @@ def price_series_analysis_job(spark: SparkSession, folder: str,
 
 PRICE_SERIES_ANALYSIS_JOB_SQL = f"""
 SELECT ticker, trade_date, close, ret_pct, up, ma7, ma30, ma90, ma200, vol30,
-       ma30 + 2 * sd30 AS upper, ma30 - 2 * sd30 AS lower, cum_return
+       ma30 + 2 * sd30 AS upper, ma30 - 2 * sd30 AS lower,
+       close / first_value(close) OVER (PARTITION BY ticker ORDER BY trade_date) AS cum_return
 FROM {_IND_SQL}
 """
 
@@ -567,9 +570,11 @@ def price_forecast_job(spark: SparkSession, folder: str,
     status)``; ``lower`` and ``upper`` bound the 90% interval of the ARIMA forecast.
     """
     mean = mean_forecast(spark, folder)
-    arima = arima_forecast(spark, folder)
+    arima = materialize(arima_forecast(spark, folder))
+    # A ticker that cannot be fitted has a status but no steps.
     out = mean.join(arima.select("ticker", "step", F.col("forecast").alias("arima_forecast"),
-                                 "lower", "upper", "status"), ["ticker", "step"], "left")
+                                 "lower", "upper"), ["ticker", "step"], "left").join(
+        arima.select("ticker", "status").distinct(), "ticker", "left")
     out = out.select("ticker", "step", "forecast_date", F.col("forecast").alias("mean_forecast"),
                      "arima_forecast", "lower", "upper", "status")
     path = output_dir or scratch_path(spark, "price_forecast")

@@ -112,7 +112,7 @@ def silhouette_score(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(s, m)], "silhouette double, anchors bigint")
 
 
-def approx_silhouette(spark: SparkSession, folder: str, anchors: int = 2000) -> DataFrame:
+def approx_silhouette(spark: SparkSession, folder: str, anchors: int | None = None) -> DataFrame:
     """Silhouette of the income-rule labelling from a seeded sample of anchor rows."""
     s, m = segment.silhouette(rule_clusters(load(spark, folder)), ZXY, "customer_id",
                               anchors=anchors)

@@ -12,13 +12,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 # Text tokens read as missing by :func:`read_csv_text_nulls` (pandas' common defaults).
 MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A", "-NaN"]
 
 _OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
-            "multiLine": "true"}
+            "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
+            "ignoreTrailingWhiteSpace": "false"}
+# Stands for a quoted empty field while reading, which tells it from a missing one.
+_EMPTY = "\x01"
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
@@ -33,16 +36,20 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read CSV with a header and quoting; an empty unquoted field is NULL.
+    """Read CSV with a header and quoting; an empty unquoted field is NULL, a quoted one is ''.
 
     Without ``schema`` the types are inferred (one extra pass).
     """
-    reader = spark.read.options(**_OPTIONS).option("nullValue", "")
+    reader = (spark.read.options(**_OPTIONS).option("nullValue", "")
+              .option("emptyValue", _EMPTY))
     if schema is not None:
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    table = reader.csv(path)
+    texts = [f.name for f in table.schema.fields if isinstance(f.dataType, StringType)]
+    return table.withColumns({c: F.when(F.col(f"`{c}`") == _EMPTY, "").otherwise(F.col(f"`{c}`"))
+                              for c in texts})
 
 
 def read_csv_text_nulls(spark: SparkSession, path: str, schema: StructType,

@@ -26,6 +26,15 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def same_settings(spark):
+    """Settings that a test changes hold for that test only."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    yield
+    spark.conf.set(key, before)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""

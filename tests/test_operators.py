@@ -158,7 +158,8 @@ def test_growth_is_null_on_first_row(spark):
 
 
 def test_count_below_across_buckets(spark, monkeypatch):
-    monkeypatch.setattr(distribution, "ROWS_PER_BUCKET", 3)
+    # Small ranges stay apart, so that several tasks take part.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     pop = spark.createDataFrame([(float(v),) for v in [1, 2, 2, 3, 7, 7, 7, 9, 10, 12]],
                                 "v double")
     probes = spark.createDataFrame([(i, float(p)) for i, p in enumerate([2, 7, 0, 13, 7.5])],
@@ -175,7 +176,7 @@ def test_percentile_position_small_case(spark):
 
 
 def test_sorted_positions_number_values_in_order(spark, monkeypatch):
-    monkeypatch.setattr(distribution, "ROWS_PER_BUCKET", 50)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rng = np.random.default_rng(3)
     xs = rng.normal(size=400).tolist() + [0.25] * 137 + [None] * 5
     df = _values(spark, xs)
