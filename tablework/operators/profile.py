@@ -164,8 +164,8 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None,
         groups = df.select(*[_q(b) for b in by]).distinct().select("*", F.inline(F.array(*[
             F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"))
             for i, c in enumerate(cols)])))
-        out = groups.join(stats, [groups[k].eqNullSafe(stats[k]) for k in keys], "left").select(
-            groups["*"], *[stats[c] for c in stats.columns if c not in keys])
+        known = stats.withColumnsRenamed({k: f"_known_{k}" for k in keys})
+        out = groups.join(known, [_q(k).eqNullSafe(_q(f"_known_{k}")) for k in keys], "left")
     else:
         out = pos.join(stats, "column_name", "left")
     return out.select(*[_q(b) for b in by], "position", "column_name",

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablework.functions.columns import conform
-from tablework.operators import clean
-from tablework.sources.tables import read_table
+from tablework.operators import clean, profile
+from tablework.operators.relational import top_k
+from tablework.session import materialize, scratch_path
+from tablework.sources.csv import read_csv_text_nulls
+from tablework.sources.tables import read_table, schema_of
 
 TABLE = "passengers"
 TEXT_COLUMNS = ["name", "sex", "ticket", "cabin", "embarked"]
@@ -68,3 +74,52 @@ def rule_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Check the manifest against five rules and report violations without failing."""
     out = clean.validate(load(spark, folder), RULES)
     return conform(out, "rule string, violations bigint, passed boolean, failed_rules int")
+
+
+# --------------------------------------------------------------------------- cleaning a raw file
+
+RENAMED = {"pclass": "ticket_class", "sibsp": "siblings_spouses", "parch": "parents_children",
+           "ticket": "ticket_number", "embarked": "embarkation_port"}
+CLEANED_COLUMNS = (
+    "passenger_id bigint, survived bigint, ticket_class bigint, name string, sex string, "
+    "age double, siblings_spouses bigint, parents_children bigint, ticket_number string, "
+    "fare double, cabin string, embarkation_port string")
+
+PASSENGER_CLEANING_SQL = """
+SELECT DISTINCT passenger_id, survived, pclass AS ticket_class, name, sex,
+       coalesce(age, (SELECT median(age) FROM passengers)) AS age, sibsp AS siblings_spouses,
+       parch AS parents_children, ticket AS ticket_number, fare,
+       coalesce(cabin, (SELECT cabin FROM passengers WHERE cabin IS NOT NULL
+                        GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)) AS cabin,
+       coalesce(embarked, (SELECT embarked FROM passengers WHERE embarked IS NOT NULL
+                           GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)) AS embarkation_port
+FROM passengers
+"""
+
+
+def clean_passenger_file(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
+    """Clean a raw passenger list in CSV and write it with reports on the way.
+
+    Missing numbers become their column's median and missing text its most frequent value, both
+    over all rows; then repeated rows go. Written under ``output_dir``: ``profile``,
+    ``missing``, ``numbers`` (before cleaning), ``violations``, ``preview`` and ``summary`` (after
+    it), ``repeats`` (rows removed) and ``passengers``, which is returned. Broken rules are
+    reported and remove nothing.
+    """
+    out_dir = output_dir or scratch_path(spark, "passengers")
+    raw = materialize(read_csv_text_nulls(spark, path, schema_of(TABLE)))
+    numbers = [c for c, kind in raw.dtypes if kind in ("bigint", "double")]
+    filled = clean.fill_with(raw, {**clean.median_values(raw, numbers),
+                                   **clean.mode_values(raw, TEXT_COLUMNS)}, widen=False)
+    kept = materialize(clean.dedupe(filled))
+    renamed = kept.withColumnsRenamed(RENAMED)
+    reports = {
+        "profile": profile.overview(raw), "missing": profile.missing_report(raw),
+        "numbers": profile.describe_numeric(raw, numbers),
+        "repeats": clean.extra_rows(filled), "violations": clean.validate(kept, RULES),
+        "summary": profile.describe_numeric(renamed),
+        "preview": top_k(renamed, [F.col("passenger_id")], 5),
+        "passengers": conform(renamed, CLEANED_COLUMNS)}
+    for name, table in reports.items():
+        table.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+    return spark.read.parquet(os.path.join(out_dir, "passengers"))

@@ -580,3 +580,37 @@ def price_forecast_job(spark: SparkSession, folder: str,
     path = output_dir or scratch_path(spark, "price_forecast")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# --------------------------------------------------------------------------- market
+
+MARKET_BETA_SQL = f"""
+WITH r AS (SELECT ticker, trade_date, ret_pct, avg(ret_pct) OVER (PARTITION BY trade_date) AS market
+           FROM {_IND_SQL} WHERE ret_pct IS NOT NULL)
+SELECT ticker, count(*)::BIGINT AS n, avg(ret_pct) AS mean_ret, avg(market) AS market_mean_ret,
+       CASE WHEN count(*) > 1 AND min(market) < max(market) AND min(ret_pct) < max(ret_pct)
+            THEN corr(ret_pct, market) END AS correlation,
+       CASE WHEN count(*) > 1 AND min(market) < max(market)
+            THEN covar_pop(ret_pct, market) / var_pop(market) END AS beta
+FROM r GROUP BY ticker
+"""
+
+
+def market_beta(spark: SparkSession, folder: str) -> DataFrame:
+    """How each ticker's daily returns move with the mean return of all tickers.
+
+    The market's mean per date is a small table, joined back to the returns. Correlation and
+    beta are NULL under two returns or for a market that stands still.
+    """
+    returns = daily_returns(spark, folder).where("ret_pct IS NOT NULL").select(
+        "ticker", T, "ret_pct")
+    market = returns.groupBy(T).agg(F.avg("ret_pct").alias("market"))
+    moves = (F.count(F.lit(1)) > 1) & (F.min("market") < F.max("market"))
+    out = returns.join(market, T).groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("ret_pct").alias("mean_ret"),
+        F.avg("market").alias("market_mean_ret"),
+        F.when(moves & (F.min("ret_pct") < F.max("ret_pct")), F.corr("ret_pct", "market"))
+        .alias("correlation"),
+        F.when(moves, F.covar_pop("ret_pct", "market") / F.var_pop("market")).alias("beta"))
+    return conform(out, "ticker string, n bigint, mean_ret double, market_mean_ret double, "
+                        "correlation double, beta double")

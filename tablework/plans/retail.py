@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablework.functions.columns import conform, ratio_pct, seeded_hash
@@ -723,3 +723,88 @@ ORDER BY ('0x' || substr(md5('42:' || row_id::VARCHAR), 1, 8))::BIGINT, row_id L
 FILTERED_CSV_EXPORT_SQL = """
 SELECT row_id, order_id, customer_name, product_name, sales FROM retail_orders WHERE region = 'West'
 """
+
+
+# --------------------------------------------------------------------------- cohorts, fact sheet
+
+CUSTOMER_COHORTS_SQL = """
+WITH l AS (SELECT customer_id, date_trunc('month', order_date)::DATE AS m, sales
+           FROM (SELECT DISTINCT * FROM retail_orders)),
+f AS (SELECT customer_id, min(m) AS c FROM l GROUP BY 1),
+s AS (SELECT c, count(*) AS size FROM f GROUP BY 1)
+SELECT c AS cohort_month, date_diff('month', c, m)::INT AS months_since,
+       count(DISTINCT l.customer_id)::BIGINT AS customers, any_value(size)::BIGINT AS cohort_size,
+       100.0 * count(DISTINCT l.customer_id) / any_value(size) AS retention_pct, sum(sales) AS sales
+FROM l JOIN f USING (customer_id) JOIN s USING (c) GROUP BY c, m
+"""
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each first-order month's customers order again later, and their sales.
+
+    Lines are summed per customer and month first, so an account that holds much of the table is
+    a few rows when its first month is looked up.
+    """
+    monthly = distinct_lines(spark, folder).groupBy(
+        "customer_id", F.trunc("order_date", "month").alias("month")).agg(
+        F.sum(F.col("sales").cast("decimal(28,10)")).alias("sales"))
+    marked = monthly.withColumn("cohort_month", F.min("month").over(
+        Window.partitionBy("customer_id")))
+    since = (F.months_between("month", "cohort_month")).cast("int")
+    counts = marked.groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("sales").cast("double").alias("sales"))
+    # Every customer of a cohort has lines in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(
+        Window.partitionBy("cohort_month"))
+    out = counts.withColumn("cohort_size", size).withColumn(
+        "retention_pct", 100.0 * F.col("customers") / F.col("cohort_size"))
+    return conform(out, "cohort_month date, months_since int, customers bigint, "
+                        "cohort_size bigint, retention_pct double, sales double")
+
+
+def sales_fact_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """The retail summary as ten labelled lines with money, percents and counts for reading.
+
+    One total row and one row of best and worst members reach the driver, which words them. A
+    line with an undefined value has no text.
+    """
+    lines = distinct_lines(spark, folder).withColumn("month", F.trunc("order_date", "month"))
+    total = lines.agg(money_sum(F.col("sales")), money_sum(F.col("profit")),
+                      F.count_distinct("order_id"), F.min("order_date"),
+                      F.max("order_date")).first()
+    groups = (lines.groupingSets([["month"], ["sub_category"], ["region"]],
+                                 "month", "sub_category", "region")
+              .agg(money_sum(F.col("sales")).alias("s"), money_sum(F.col("profit")).alias("p"),
+                   F.grouping_id().alias("gid")))
+
+    def pick(key: str, group: int, order: Column, by: str) -> Column:
+        known = (F.col("gid") == group) & F.col(key).isNotNull() & F.col(by).isNotNull()
+        return F.min_by(F.struct(F.col(key).alias("name"), "s", "p"),
+                        F.when(known, F.struct(order.alias("o"), F.col(key))))
+
+    peak, best, worst, first, last = groups.agg(
+        pick("month", 3, -F.col("s"), "s"), pick("sub_category", 5, -F.col("p"), "p"),
+        pick("sub_category", 5, F.col("p"), "p"), pick("region", 6, -F.col("p"), "p"),
+        pick("region", 6, F.col("p"), "p")).first()
+    sales, profit, orders, start, end = total
+
+    def money(x: float | None) -> str | None:
+        return None if x is None else f"${x:,.0f}"
+
+    def percent(part: float | None, whole: float | None, digits: int) -> str | None:
+        return f"{100 * part / whole:.{digits}f}%" if whole and part is not None else None
+
+    def region(r: Row | None) -> str | None:
+        margin = r and percent(r["p"], r["s"], 1)
+        return f"{r['name']} (Profit {money(r['p'])}, Margin {margin})" if margin else None
+
+    rows = [
+        ("Total Revenue", money(sales)), ("Total Profit", money(profit)),
+        ("Overall Margin", percent(profit, sales, 2)), ("Total Orders", f"{orders:,}"),
+        ("Date Range", start and f"{start} \u2192 {end}"),
+        ("Peak revenue month", peak and f"{peak['name']:%Y-%m} ({money(peak['s'])})"),
+        ("Best sub-category", best and f"{best['name']} ({money(best['p'])})"),
+        ("Worst sub-category", worst and f"{worst['name']} ({money(worst['p'])})"),
+        ("Best region", region(first)), ("Lagging region", region(last))]
+    return spark.createDataFrame([(i + 1, *r) for i, r in enumerate(rows)],
+                                 "position int, label string, text string")

@@ -246,3 +246,31 @@ def shopper_segmentation_job(spark: SparkSession, folder: str,
     members = conform(named(lab), "customer_id bigint, cluster int, segment string")
     members.write.mode("overwrite").parquet(os.path.join(out_dir, "members"))
     return spark.read.parquet(os.path.join(out_dir, "members"))
+
+
+# --------------------------------------------------------------------------- pair grids
+
+SEGMENT_PAIR_GRIDS_SQL = """
+WITH l AS (SELECT *, CASE WHEN annual_income_k < 45 THEN 0 WHEN annual_income_k < 75 THEN 1 ELSE 2
+                     END AS cluster
+           FROM shoppers WHERE annual_income_k IS NOT NULL AND spending_score IS NOT NULL),
+v AS (SELECT customer_id, cluster, unnest([1, 2, 3]) AS i,
+             unnest(['age', 'annual_income_k', 'spending_score']) AS m,
+             unnest([age, annual_income_k, spending_score]) AS v FROM l),
+e AS (SELECT i, min(v) - CASE WHEN min(v) = max(v) THEN 0.5 ELSE 0 END AS lo,
+             max(v) + CASE WHEN min(v) = max(v) THEN 0.5 ELSE 0 END AS hi FROM v GROUP BY i),
+b AS (SELECT v.*, least(floor((v - lo) * 20 / (hi - lo)), 19)::INT AS bin
+      FROM v JOIN e USING (i) WHERE v IS NOT NULL)
+SELECT x.cluster::INT AS cluster, x.m AS x_measure, y.m AS y_measure, x.bin AS bx, y.bin AS "by",
+       count(*)::BIGINT AS count
+FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.i < y.i GROUP BY ALL
+"""
+
+
+def segment_pair_grids(spark: SparkSession, folder: str) -> DataFrame:
+    """Joint counts of age, income and score per income-rule cluster, for a scatter matrix."""
+    from tablework.operators.distribution import pair_grids
+    out = pair_grids(rule_clusters(load(spark, folder)), ["cluster"],
+                     ["age", "annual_income_k", "spending_score"])
+    return conform(out, "cluster int, x_measure string, y_measure string, bx int, by int, "
+                        "count bigint")

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-# Text tokens read as missing by :func:`read_csv_text_nulls` (pandas' common defaults).
-MISSING_TOKENS = ["", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A", "-NaN"]
+# Cells read as missing by :func:`read_csv_text_nulls` when they are exactly one of these.
+MISSING_TOKENS = ["", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None", "<NA>", "#N/A"]
 
 _OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
             "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
@@ -63,6 +63,6 @@ def read_csv_text_nulls(spark: SparkSession, path: str, schema: StructType,
     cols = []
     for f in schema.fields:
         c = F.col(f"`{f.name}`")
-        c = F.when(~F.trim(c).isin(list(tokens)), c)
+        c = F.when(~c.isin(list(tokens)), c)
         cols.append(c.try_cast(f.dataType).alias(f.name))
     return raw.select(*cols)

@@ -6,7 +6,8 @@ import pytest
 
 from tablework.operators import profile, timeseries
 from tablework.operators.quantiles import quantiles_from_counts
-from tablework.plans import catalog, houses, prices
+from tablework.plans import catalog, houses, passengers, prices, retail
+from oracle import check
 from tablework.sources.csv import read_csv, write_csv
 
 
@@ -81,3 +82,37 @@ def test_quantiles_narrow_until_they_fit(spark, cut_points):
     counts = spark.range(3000).selectExpr("'a' AS k", "CAST(id AS double) AS value", "1L AS cnt")
     got = quantiles_from_counts(counts, ["k"], [0.5], max_task_values=5, cut_points=cut_points)
     assert [r["value"] for r in got.collect()] == [1499.5]
+
+
+def test_raw_passenger_file_is_cleaned(spark, sf_small, tmp_path):
+    write_csv(passengers.load(spark, sf_small), str(tmp_path / "raw"))
+    out = passengers.clean_passenger_file(spark, str(tmp_path / "raw"), str(tmp_path / "out"))
+    check(out, passengers.PASSENGER_CLEANING_SQL, sf_small)
+    assert spark.read.parquet(str(tmp_path / "out" / "preview")).count() == 5
+
+
+def test_missing_tokens_are_filled_and_rules_reported(spark, tmp_path):
+    # An invented file: one repeated row, missing cells in several spellings, one bad age.
+    lines = ["passenger_id,survived,pclass,name,sex,age,sibsp,parch,ticket,fare,cabin,embarked",
+             "1,0,3,A,male,20,0,0,T1,7.5,N/A,S", "1,0,3,A,male,20,0,0,T1,7.5,N/A,S",
+             "2,1,1,B,female,NaN,0,0,T2,8,C 1,<NA>", "3,1,2,n/a ,female,130,1,0,T3,9,,Q"]
+    (tmp_path / "raw.csv").write_text("\n".join(lines), encoding="utf-8")
+    out = passengers.clean_passenger_file(spark, str(tmp_path / "raw.csv"), str(tmp_path / "o"))
+    rows = [(r["passenger_id"], r["name"], r["age"], r["cabin"], r["embarkation_port"])
+            for r in out.orderBy("passenger_id").collect()]
+    assert rows == [(1, "A", 20.0, "C 1", "S"), (2, "B", 20.0, "C 1", "S"),
+                    (3, "n/a ", 130.0, "C 1", "Q")]
+    broken = spark.read.parquet(str(tmp_path / "o" / "violations")).where("violations > 0")
+    assert [r["rule"] for r in broken.collect()] == ["age_range"]
+    assert spark.read.parquet(str(tmp_path / "o" / "repeats")).first()[0] == 1
+
+
+def test_fact_sheet_words_the_summary(spark, sf_small):
+    text = {r["label"]: r["text"] for r in retail.sales_fact_sheet(spark, sf_small).collect()}
+    known = retail.sales_summary(spark, sf_small).first()
+    assert len(text) == 10
+    assert text["Total Revenue"] == f"${known['total_sales']:,.0f}"
+    assert text["Overall Margin"] == f"{known['margin_pct']:.2f}%"
+    assert text["Best sub-category"].startswith(known["best_sub_category"] + " ($")
+    assert text["Lagging region"].startswith(known["worst_region"] + " (Profit $")
+    assert text["Peak revenue month"].startswith(f"{known['peak_month']:%Y-%m} ($")
