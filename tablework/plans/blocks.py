@@ -36,10 +36,15 @@ def distinct_blocks(spark: SparkSession, folder: str) -> DataFrame:
     return clean.drop_copies(load(spark, folder), ["block_id"])
 
 
-def clean_blocks(df: DataFrame) -> tuple[DataFrame, dict]:
+def clean_blocks(df: DataFrame, caps: dict | None = None) -> tuple[DataFrame, dict]:
     """De-duplicate, cap the four heavy-tailed measures and add ``value`` in dollars."""
     rows = clean.drop_copies(df, ["block_id"])
-    capped, caps = clean.cap_values(rows, CAPPED, 0.995)
+    if caps is None:
+        capped, caps = clean.cap_values(rows, CAPPED, 0.995)
+    else:
+        capped = rows.withColumns({
+            c: F.when(F.col(c) > cap, F.lit(cap)).otherwise(F.col(c))
+            for c, cap in caps.items() if cap is not None})
     return capped.withColumn(LABEL, F.col("med_house_val") * 100000.0), caps
 
 
@@ -280,7 +285,7 @@ def block_value_scoring_job(spark: SparkSession, folder: str, model_dir: str | N
                             ) -> DataFrame:
     """Score cleaned blocks with the saved model: band, context and price-to-income."""
     model, meta = load_block_model(spark, model_dir or block_model_home(spark, folder))
-    data, _ = clean_blocks(load(spark, folder))
+    data, _ = clean_blocks(load(spark, folder), meta["caps"])
     scored = model.transform(data).withColumnRenamed("prediction", "predicted_value")
     sd = meta["residual_std"] or 0.0
     ctx = context(scored.select("block_id", "predicted_value", "med_inc"), "predicted_value",

@@ -198,10 +198,16 @@ WHERE year_added >= 2010 GROUP BY ALL
 """
 
 
+def dated_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct titles with the year and month in which they were added."""
+    day = parse_mdy(F.coalesce("date_added", F.lit("01/01/2000")))
+    return distinct_titles(spark, folder).select(
+        "type", F.year(day).alias("year_added"), F.month(day).alias("month_added"))
+
+
 def counts_by_year(spark: SparkSession, folder: str, since: int = 2010) -> DataFrame:
     """Titles added per year and type from ``since``; NULL years left out."""
-    cat = cleaned(spark, folder)
-    out = (cat.where(F.col("year_added") >= since).groupBy("year_added", "type")
+    out = (dated_titles(spark, folder).where(F.col("year_added") >= since).groupBy("year_added", "type")
            .agg(F.count(F.lit(1)).alias("n")))
     return conform(out, "year_added bigint, type string, n bigint")
 
@@ -220,7 +226,7 @@ FROM y, m LEFT JOIN n ON n.year_added = y.year_added AND n.month_added = m.month
 
 def calendar_counts(spark: SparkSession, folder: str, since: int = 2014) -> DataFrame:
     """Month-by-year counts of added titles from ``since``, zero filled, month names."""
-    cat = cleaned(spark, folder).where(F.col("year_added") >= since)
+    cat = dated_titles(spark, folder).where(F.col("year_added") >= since)
     months = list(range(1, 13))
     wide = cat.groupBy("year_added").pivot("month_added", months).count()
     long = wide.select("year_added", F.inline(F.array(*[

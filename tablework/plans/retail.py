@@ -413,15 +413,15 @@ def customer_order_stats(spark: SparkSession, folder: str) -> DataFrame:
 
     One account holds about a tenth of all lines. The distinct-order count is planned as a
     two-level aggregate (first on ``(customer, order)``, which spreads the hot account over
-    many tasks, then per customer with map-side partial counts), and the grand total is a
-    one-row aggregate applied as a literal, so no task ever holds the hot account's lines.
+    many tasks, then per customer with map-side partial counts), and the grand total is
+    the sum over customers, applied as a literal, so no task ever holds the hot account's lines.
     """
     lines = distinct_lines(spark, folder)
-    total = lines.agg(money_sum(F.col("sales")).alias("t")).first()["t"]
-    c = lines.groupBy("customer_id").agg(
+    c = materialize(lines.groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"),
         money_sum(F.col("sales")).alias("sales"), money_sum(F.col("profit")).alias("profit"),
-        F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order"))
+        F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order")))
+    total = c.agg(money_sum(F.col("sales"))).first()[0]
     out = c.withColumn("share_pct", ratio_pct(F.col("sales"), F.lit(total)))
     return conform(out, "customer_id string, orders bigint, lines bigint, sales double, "
                         "profit double, first_order date, last_order date, share_pct double")
@@ -525,7 +525,8 @@ def explorer_session(spark: SparkSession, folder: str,
     header. Returns per numeric column the kept and total rows, mean and exact median.
     """
     df = load(spark, folder)
-    filled = clean.handle_missing(df, "median")
+    # Only these two have missing numbers; whole numbers stay whole in the export.
+    filled = clean.fill_with(df, clean.median_values(df, ["sales", "profit"]))
     cond = profile.facet_predicate(values={"region": ["East", "West"]},
                                    ranges={"discount": (0.0, 0.3)})
     kept = filled.where(cond)
