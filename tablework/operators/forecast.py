@@ -15,6 +15,7 @@ MacKinnon's (1994) response-surface p-values.
 from __future__ import annotations
 
 import math
+from operator import mul
 
 import numpy as np
 import pandas as pd
@@ -28,15 +29,40 @@ Z90 = 1.6448536269514722  # standard normal quantile at 0.95 (two-sided 90% inte
 
 # --------------------------------------------------------------------------- ARIMA
 
-def _residuals(y: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
-    """Conditional residuals of an ARMA(p, q) without constant; pre-sample values are 0."""
-    p, q = len(phi), len(theta)
-    e = np.zeros_like(y)
-    for t in range(len(y)):
-        ar = sum(phi[i] * y[t - 1 - i] for i in range(p) if t - 1 - i >= 0)
-        ma = sum(theta[j] * e[t - 1 - j] for j in range(q) if t - 1 - j >= 0)
-        e[t] = y[t] - ar - ma
-    return e
+def _lagged(x: np.ndarray, k: int) -> np.ndarray:
+    """``x`` shifted ``k`` steps later; values before the sample are 0."""
+    return np.r_[np.zeros(min(k, len(x))), x[:len(x) - k]] if k else x
+
+
+def _shock_weights(theta: np.ndarray, n: int) -> np.ndarray:
+    """Weights that turn a moving-average series of length ``n`` back into its shocks.
+
+    They fade for an invertible model and end where they no longer change a float.
+    """
+    back = [-float(c) for c in theta]
+    recent, weights = [1.0] + [0.0] * (len(back) - 1), [1.0]
+    while len(weights) < n and any(abs(w) > 1e-20 for w in recent):
+        weights.append(sum(map(mul, back, recent)))
+        recent = [weights[-1], *recent[:-1]]
+    return np.array(weights)
+
+
+def _residuals(y: np.ndarray, phi: np.ndarray, theta: np.ndarray,
+               slopes: bool = False):
+    """Conditional residuals of an ARMA(p, q) without constant; pre-sample values are 0.
+
+    With ``slopes`` also their derivatives by each parameter, which pass through the same
+    weights as the residuals themselves.
+    """
+    n = len(y)
+    weights = _shock_weights(theta, n)
+    unexplained = y - sum((c * _lagged(y, i + 1) for i, c in enumerate(phi)), np.zeros(n))
+    e = np.convolve(weights, unexplained)[:n]
+    if not slopes:
+        return e
+    sources = [_lagged(y, i + 1) for i in range(len(phi))] + \
+              [_lagged(e, j + 1) for j in range(len(theta))]
+    return e, np.column_stack([-np.convolve(weights, x)[:n] for x in sources])
 
 
 def _stable(coefs: np.ndarray, sign: float) -> bool:
@@ -74,31 +100,25 @@ def fit_arma_css(y: np.ndarray, p: int, q: int, iters: int = 50) -> tuple[np.nda
     if not (_stable(params[:p], 1.0) and _stable(params[p:], -1.0)):
         params = np.zeros(p + q)
 
-    def sse(b):
-        e = _residuals(y, b[:p], b[p:])
-        return float(e @ e), e
-
-    best, e = sse(params)
+    e, slopes = _residuals(y, params[:p], params[p:], slopes=True)
+    best = float(e @ e)
     for _ in range(iters):
-        # Numerical Jacobian of the residuals; the model has only p + q parameters.
-        h = 1e-6
-        J = np.empty((len(y), p + q))
-        for k in range(p + q):
-            b2 = params.copy()
-            b2[k] += h
-            J[:, k] = (_residuals(y, b2[:p], b2[p:]) - e) / h
-        step, *_ = np.linalg.lstsq(J, -e, rcond=None)
+        step, *_ = np.linalg.lstsq(slopes, -e, rcond=None)
         improved = False
         scale = 1.0
         for _ in range(20):
             cand = params + scale * step
             if _stable(cand[:p], 1.0) and _stable(cand[p:], -1.0):
-                val, ecand = sse(cand)
-                if val < best:
-                    params, best, e, improved = cand, val, ecand, True
+                shocks = _residuals(y, cand[:p], cand[p:])
+                if float(shocks @ shocks) < best:
+                    params, improved = cand, True
                     break
             scale /= 2
-        if not improved or np.max(np.abs(scale * step)) < 1e-10:
+        if not improved:
+            break
+        e, slopes = _residuals(y, params[:p], params[p:], slopes=True)
+        best = float(e @ e)
+        if np.max(np.abs(scale * step)) < 1e-10:
             break
     return params, best / len(y)
 

@@ -14,7 +14,7 @@ from tablework.functions.dates import next_weekdays, parse_free_date, parse_mdy
 from tablework.operators import clean, distribution, features as fe, profile, quantiles
 from tablework.operators import segment, timeseries as ts
 from tablework.operators.forecast import (AdfAccumulator, adf_pvalue, adf_test,
-                                          adf_tests, arima_112_like)
+                                          adf_tests, arima_112_like, fit_arma_css)
 
 
 def _values(spark, xs, name="x"):
@@ -465,6 +465,17 @@ def test_arima_recovers_trendless_walk_forecast():
     assert abs(fc[-1] - levels[-1]) < 10
 
 
+def test_arma_fit_finds_the_coefficients_behind_a_series():
+    rng = np.random.default_rng(3)
+    e = rng.normal(size=5002)
+    y = np.zeros(5002)
+    for t in range(2, 5002):
+        y[t] = 0.5 * y[t - 1] - 0.4 * y[t - 2] + e[t] + 0.6 * e[t - 1] + 0.3 * e[t - 2]
+    params, variance = fit_arma_css(y[2:], 2, 2)
+    assert params == pytest.approx([0.5, -0.4, 0.6, 0.3], abs=0.08)
+    assert variance == pytest.approx(1.0, abs=0.08)
+
+
 def test_relational_helpers(spark):
     from tablework.operators import relational as rel
     df = spark.createDataFrame([(1, "a", 2.5, "x"), (2, None, -1234.567, "7"), (3, "b", None, "y")],
