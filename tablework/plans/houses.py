@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablework.functions.columns import conform, numeric_columns
 from tablework.operators import clean, distribution, features as fe, models, profile
-from tablework.session import scratch_path
+from tablework.session import materialize, scratch_path
 from tablework.sources.tables import read_table
 
 LABEL = "price"
@@ -803,6 +803,127 @@ def house_price_scoring_job(spark: SparkSession, folder: str, model_dir: str | N
     return spark.read.parquet(path)
 
 
+def prediction_error_grids(spark: SparkSession, folder: str, model_dir: str | None = None,
+                           bins: int = 20) -> DataFrame:
+    """Where the saved model's predictions go wrong on the test rows, as counts on two grids.
+
+    ``actual_predicted`` puts both prices on one scale, so exact predictions lie on the
+    diagonal; ``predicted_residual`` shows the error (price minus prediction) by prediction.
+    Only bins with rows are returned, with their lower edges.
+    """
+    model = load_house_model(spark, model_dir or default_model_dir(spark, folder))
+    test = with_split(load(spark, folder)).where("is_test")
+    pred = materialize(model.transform(test).select(
+        F.col(LABEL).alias("actual"), "prediction", (F.col(LABEL) - F.col("prediction"))
+        .alias("residual")))
+    ends = pred.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in pred.columns
+                      for f in (F.min, F.max)]).first()
+    if ends["min_prediction"] is None:
+        return spark.createDataFrame([], ERROR_GRID_COLUMNS)
+    price = distribution.bin_range(min(ends["min_actual"], ends["min_prediction"]),
+                                   max(ends["max_actual"], ends["max_prediction"]))
+    predicted = distribution.bin_range(ends["min_prediction"], ends["max_prediction"])
+    residual = distribution.bin_range(ends["min_residual"], ends["max_residual"])
+
+    def cell(pair, x, x_range, y, y_range):
+        place = {"bx": (x, x_range), "by": (y, y_range)}
+        return F.struct(F.lit(pair).alias("pair"), *[
+            distribution.bin_of(F.col(c), *r, bins).alias(b) for b, (c, r) in place.items()], *[
+            F.lit(v).alias(n) for n, v in (("x_low", x_range[0]), ("y_low", y_range[0]),
+                                           ("x_width", (x_range[1] - x_range[0]) / bins),
+                                           ("y_width", (y_range[1] - y_range[0]) / bins))])
+
+    cells = pred.select(F.inline(F.array(
+        cell("actual_predicted", "actual", price, "prediction", price),
+        cell("predicted_residual", "prediction", predicted, "residual", residual))))
+    out = cells.groupBy(*cells.columns).agg(F.count(F.lit(1)).alias("count")).withColumns({
+        "x_lower": F.col("x_low") + F.col("bx") * F.col("x_width"),
+        "y_lower": F.col("y_low") + F.col("by") * F.col("y_width")})
+    return conform(out, ERROR_GRID_COLUMNS)
+
+
+ERROR_GRID_COLUMNS = ("pair string, bx int, by int, x_lower double, y_lower double, "
+                      "count bigint")
+
+
+# --------------------------------------------------------------------------- drift
+
+TEXT_ATTRIBUTES = ["neighborhood", "condition", "style"]
+
+REQUEST_DRIFT_JOB_SQL = " UNION ALL ".join([f"""
+SELECT date_trunc('month', r.received_at)::DATE AS month, '{c}' AS attribute,
+       count(*)::BIGINT AS requests, 100.0 * count(*) FILTER (r.{c} IS NULL) / count(*) AS missing_pct,
+       any_value(h.missing) AS baseline_missing_pct,
+       100.0 * count(*) FILTER (r.{c} < h.low OR r.{c} > h.high) / nullif(count(r.{c}), 0)
+       AS outside_pct,
+       (avg(r.{c}) - any_value(h.mean)) / nullif(any_value(h.std), 0) AS mean_shift
+FROM house_requests r, (
+  SELECT min({c}) AS low, max({c}) AS high, avg({c}) AS mean, stddev_pop({c}) AS std,
+         100.0 * count(*) FILTER ({c} IS NULL) / count(*) AS missing FROM houses) h GROUP BY 1
+""" for c in BASE_NUMERIC] + [f"""
+SELECT date_trunc('month', received_at)::DATE, '{c}', count(*)::BIGINT,
+       100.0 * count(*) FILTER ({c} IS NULL) / count(*),
+       (SELECT 100.0 * count(*) FILTER ({c} IS NULL) / count(*) FROM houses),
+       100.0 * count(*) FILTER ({c} IS NOT NULL AND {c} NOT IN
+                                (SELECT {c} FROM houses WHERE {c} IS NOT NULL))
+       / nullif(count({c}), 0), NULL
+FROM house_requests GROUP BY 1
+""" for c in TEXT_ATTRIBUTES])
+
+
+def request_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each month's requests still look like the houses the price model learned from.
+
+    One row per month and attribute: percent missing (and among the houses), percent of values
+    that no house covers (outside the range, or a text that no house has), and for numbers the
+    shift of the mean in standard deviations of the houses. A percent or mean over no values is
+    NULL, and so is a shift against a constant attribute.
+    """
+    houses, reqs = load(spark, folder), requests(spark, folder).withColumn(
+        "month", F.trunc("received_at", "month"))
+    nulls = {c: F.count_if(F.col(c).isNull()) for c in BASE_NUMERIC + TEXT_ATTRIBUTES}
+    base = houses.agg(F.count(F.lit(1)).alias("n"), *[n.alias(f"{c}_nulls") for c, n in nulls.items()],
+                      *[f(c).alias(f"{c}_{f.__name__}") for c in BASE_NUMERIC
+                        for f in (F.min, F.max, F.avg, F.stddev_pop)]).first()
+
+    def missing_before(c):
+        return F.lit(100.0 * base[f"{c}_nulls"] / base["n"] if base["n"] else None).cast("double")
+
+    def numbers(c):
+        low, high, mean, std = (F.lit(base[f"{c}_{f}"]).cast("double")
+                                for f in ("min", "max", "avg", "stddev_pop"))
+        return F.struct(
+            F.lit(c).alias("attribute"), F.count(F.lit(1)).alias("requests"),
+            nulls[c].alias("nulls"), missing_before(c).alias("baseline_missing_pct"),
+            F.count_if((F.col(c) < low) | (F.col(c) > high)).alias("outside"),
+            ((F.avg(c) - mean) / F.when(std != 0, std)).alias("mean_shift"))
+
+    measured = reqs.groupBy("month").agg(F.array(*map(numbers, BASE_NUMERIC)).alias("rows")) \
+        .select("month", F.inline("rows"))
+
+    def values(df, *keys):
+        return df.select(*keys, F.inline(F.array(*[
+            F.struct(F.lit(c).alias("attribute"), missing_before(c).alias("baseline_missing_pct"),
+                     F.col(c).alias("value")) for c in TEXT_ATTRIBUTES])))
+
+    # Requests are counted by value first, so a frequent value is one row in the join.
+    known = values(houses).select("attribute", "value").distinct().withColumn("known", F.lit(True))
+    counts = values(reqs, "month").groupBy("month", "attribute", "baseline_missing_pct", "value") \
+        .agg(F.count(F.lit(1)).alias("n"))
+    absent, n = F.col("value").isNull(), F.col("n")
+    worded = counts.join(known, ["attribute", "value"], "left").groupBy(
+        "month", "attribute", "baseline_missing_pct").agg(
+        F.sum(n).alias("requests"), F.sum(F.when(absent, n).otherwise(0)).alias("nulls"),
+        F.sum(F.when(~absent & F.col("known").isNull(), n).otherwise(0)).alias("outside"),
+        F.lit(None).cast("double").alias("mean_shift"))
+    filled = F.col("requests") - F.col("nulls")
+    out = measured.unionByName(worded).withColumns({
+        "missing_pct": 100.0 * F.col("nulls") / F.col("requests"),
+        "outside_pct": 100.0 * F.col("outside") / F.when(filled > 0, filled)})
+    return conform(out, "month date, attribute string, requests bigint, missing_pct double, "
+                        "baseline_missing_pct double, outside_pct double, mean_shift double")
+
+
 _TRAIN_SQL = f"""
 h AS (SELECT *, {_TEST_SQL} AS is_test,
              (('0x' || substr(md5('42:fold:' || house_id::VARCHAR), 1, 8))::BIGINT % 5)::INT AS fold

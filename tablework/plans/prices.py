@@ -582,6 +582,55 @@ def price_forecast_job(spark: SparkSession, folder: str,
     return spark.read.parquet(path)
 
 
+def forecast_backtest(spark: SparkSession, folder: str, held_out: int = 60,
+                      mean_of: int = 30, lookback: int = 500) -> DataFrame:
+    """How well both forecasts would have met each ticker's last ``held_out`` sessions.
+
+    The forecasts see only the earlier sessions, whose gaps are filled from themselves. One row
+    per ticker and method ('mean', 'arima') with the number of sessions scored, RMSE, mean
+    absolute error, mean percent error and a status; ``is_best`` marks the lower RMSE.
+    Sessions without a close are not scored, and a close of 0 has no percent error. A ticker
+    without earlier closes gets the status 'too_short', no scores and no best method.
+    """
+    from tablework.operators.forecast import arima_forecasts
+    latest_first = Window.partitionBy("ticker").orderBy(F.desc(T))
+    back, size = F.col("back"), F.count(F.lit(1)).over(Window.partitionBy("ticker"))
+    marked = sessions(spark, folder).select("ticker", T, "close", F.col("close").alias("actual")) \
+        .withColumns({"back": F.row_number().over(latest_first), "size": size}) \
+        .withColumn("held", back <= held_out)
+    # At most held_out + lookback sessions of a ticker are kept for the steps below.
+    recent = materialize(ts.fill_gaps(marked, ["ticker", "held"], T, ["close"])
+                         .where(back <= held_out + max(mean_of, lookback)))
+    held, train = recent.where("held"), recent.where("NOT held")
+    level = train.where(back <= held_out + mean_of).groupBy("ticker").agg(
+        F.avg("close").alias("mean"))
+    fits = materialize(arima_forecasts(train.where(back <= held_out + lookback), "ticker", T,
+                                       "close", horizon=held_out))
+    steps = fits.where("step IS NOT NULL").select("ticker", "step", F.col("forecast").alias("arima"))
+    state = fits.select("ticker", F.col("status").alias("fit")).distinct()
+
+    paired = held.select("ticker", "actual", (F.least("size", F.lit(held_out)) - back + 1)
+                         .cast("int").alias("step")) \
+        .join(level, "ticker", "left").join(steps, ["ticker", "step"], "left") \
+        .select("ticker", "actual", F.inline(F.array(*[
+            F.struct(F.lit(m).alias("method"), F.col(m).alias("forecast"))
+            for m in ("mean", "arima")])))
+    error = F.col("actual") - F.col("forecast")
+    scores = paired.groupBy("ticker", "method").agg(
+        F.count(error).alias("n"), F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(F.abs(error)).alias("mae"),
+        (100 * F.avg(F.abs(error) / F.when(F.col("actual") != 0, F.col("actual"))))
+        .alias("mape_pct"),
+        F.count("forecast").alias("forecasts"))
+    per_ticker = Window.partitionBy("ticker").orderBy(F.asc_nulls_last("rmse"), F.desc("method"))
+    out = scores.join(state, "ticker", "left").withColumns({
+        "status": F.when(F.col("forecasts") > 0, "ok").when(F.col("method") == "mean", "too_short")
+        .otherwise(F.coalesce("fit", F.lit("too_short"))),
+        "is_best": F.col("rmse").isNotNull() & (F.row_number().over(per_ticker) == 1)})
+    return conform(out, "ticker string, method string, n bigint, rmse double, mae double, "
+                        "mape_pct double, is_best boolean, status string")
+
+
 # --------------------------------------------------------------------------- market
 
 MARKET_BETA_SQL = f"""

@@ -13,8 +13,9 @@ import pytest
 from oracle import duck, same_rows
 from tablework.plans import (blocks, catalog, houses, passengers, prices, quality, retail,
                              shoppers)
+from tablework.streaming import sales
 
-MODULES = [retail, catalog, prices, passengers, quality, houses, blocks, shoppers]
+MODULES = [retail, catalog, prices, passengers, quality, houses, blocks, shoppers, sales]
 
 
 def _cases():
@@ -39,7 +40,8 @@ def test_matches_sql(spark, sf_small, mod, fn, sql):
 
 DIRTY = ["exact_dedupe", "order_lines_ingest", "profit_by_dimension", "catalog_cleaning_job",
          "fill_price_gaps", "seasonal_decomposition", "fill_mode_text", "duplicate_count",
-         "missing_value_policy", "upper_tail_capping", "percentile_position"]
+         "missing_value_policy", "upper_tail_capping", "percentile_position",
+         "monthly_sales_stream", "request_drift_job"]
 
 
 @pytest.mark.parametrize("mod,fn,sql", [c for c in _cases() if c.values[1] in DIRTY])
