@@ -2,9 +2,9 @@
 
 K-means is MLlib's distributed ``KMeans`` (k-means|| seeding), run from several seeds
 concurrently and kept at the lowest within-cluster sum of squares. The silhouette uses
-plain (not squared) Euclidean distance: anchor points are shipped to every task in
-bounded chunks, each task measures its points against the chunk with NumPy and emits only
-per (anchor, cluster) sums, so the output of the pairwise step is anchors x clusters per task.
+plain (not squared) Euclidean distance: anchors and points are cut into bounded chunks, and
+each task measures one chunk of anchors against one of points with NumPy and returns only sums
+per anchor and cluster.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablework.functions.columns import seeded_hash
-from tablework.session import ensure_checkpoint_dir
+from tablework.session import materialize
 
-# Anchor points shipped to tasks at once by the silhouette (chunks hold about half).
-MAX_ANCHORS = 20_000
+# Anchors, and points, that one task of the silhouette measures against each other.
+CHUNK_POINTS = 10_000
 
 
 def kmeans_labels(df: DataFrame, features: Sequence[str], k: int, restarts: int = 20,
@@ -61,110 +61,84 @@ def inertia(df: DataFrame, features: Sequence[str], cluster: str = "cluster") ->
                    F.sum("n").alias("rows"))
 
 
-def _anchor_sums(anchors: np.ndarray, anchor_cluster: np.ndarray, d: int):
-    """Per task: weighted distance sums and weights from each anchor to the task's points,
-    per cluster of the points (rows ``(anchor, cluster, dsum, cnt)``)."""
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pts_all = pdf.iloc[:, :d].to_numpy(dtype=float)
-            cl_all = pdf["cluster"].to_numpy()
-            w_all = pdf["_w"].to_numpy(dtype=float)
-            # Points are measured in slices so the distance block stays near 16 MB.
-            step = max(1, 2_000_000 // max(1, len(anchors)))
-            sums: dict[int, np.ndarray] = {}
-            counts: dict[int, float] = {}
-            for lo in range(0, len(pts_all), step):
-                pts, cl, w = pts_all[lo:lo + step], cl_all[lo:lo + step], w_all[lo:lo + step]
-                dist = np.sqrt(((pts[:, None, :] - anchors[None, :, :]) ** 2).sum(axis=2))
-                for c in np.unique(cl):
-                    mask = cl == c
-                    sums[int(c)] = sums.get(int(c), 0.0) + w[mask] @ dist[mask]
-                    counts[int(c)] = counts.get(int(c), 0.0) + float(w[mask].sum())
-            yield pd.concat([pd.DataFrame({"anchor": np.arange(len(anchors)), "cluster": c,
-                                           "dsum": sums[c], "cnt": counts[c]})
-                             for c in sums], ignore_index=True)
+def _distance_sums(features: Sequence[str]):
+    """For the anchors and points of one task: each anchor's weighted sum of distances to the
+    points of each cluster, and the weight of those points."""
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        anchors, points = rows[rows["_anchor"]], rows[~rows["_anchor"]]
+        if anchors.empty or points.empty:
+            return pd.DataFrame(columns=[*anchors.columns, "_other", "_sum", "_n"])
+        clusters, member = np.unique(points["cluster"], return_inverse=True)
+        weight = np.zeros((len(points), len(clusters)))
+        weight[np.arange(len(points)), member] = points["_w"]
+        at, to = anchors[features].to_numpy(float), points[features].to_numpy(float)
+        # Anchors are measured in slices, so that the distances of a slice stay near 16 MB.
+        step = max(1, 2_000_000 // len(to))
+        sums = [np.sqrt(((at[i:i + step, None] - to[None]) ** 2).sum(axis=2)) @ weight
+                for i in range(0, len(at), step)]
+        return anchors.loc[anchors.index.repeat(len(clusters))].assign(
+            _other=np.tile(clusters, len(at)), _sum=np.concatenate(sums).ravel(),
+            _n=np.tile(weight.sum(axis=0), len(at)))
     return run
 
 
-def _chunk_score(points: DataFrame, chunk: pd.DataFrame, d: int) -> float:
-    """Sum over the anchors of one chunk of (anchor weight x silhouette of the anchor)."""
-    pts = chunk[[f"_f{i}" for i in range(d)]].to_numpy(dtype=float)
-    acl = chunk["cluster"].to_numpy()
-    aw = chunk["_aw"].to_numpy(dtype=float)
-    sums = points.mapInPandas(_anchor_sums(pts, acl, d),
-                              "anchor long, cluster int, dsum double, cnt double")
-    # anchors x clusters rows: bounded by the chunk size and the number of clusters.
-    agg = sums.groupBy("anchor", "cluster").agg(F.sum("dsum").alias("dsum"),
-                                                F.sum("cnt").alias("cnt")).toPandas()
-    labels = sorted(set(agg.cluster.tolist()) | set(acl.tolist()))
-    pos = {c: i for i, c in enumerate(labels)}
-    dsum = np.zeros((len(pts), len(labels)))
-    cnt = np.zeros((len(pts), len(labels)))
-    ai = agg.anchor.to_numpy(dtype=int)
-    ci = np.array([pos[c] for c in agg.cluster], dtype=int)
-    dsum[ai, ci] = agg.dsum.to_numpy()
-    cnt[ai, ci] = agg.cnt.to_numpy()
-    own = np.array([pos[c] for c in acl], dtype=int)
-    rows = np.arange(len(pts))
-    n_own = cnt[rows, own]
-    # The anchor itself is among its cluster's points at distance 0, so the mean distance
-    # to the other members divides by n_own - 1; copies of the anchor count as members.
-    a_in = np.where(n_own > 1, dsum[rows, own] / np.maximum(n_own - 1, 1), 0.0)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        means = np.where(cnt > 0, dsum / cnt, np.inf)
-    means[rows, own] = np.inf
-    b = means.min(axis=1)
-    denom = np.maximum(a_in, b)
-    ok = (n_own > 1) & np.isfinite(b) & (denom > 0)
-    s = np.where(ok, (b - a_in) / np.where(ok, denom, 1.0), 0.0)
-    return float((aw * s).sum())
-
-
 def silhouette(df: DataFrame, features: Sequence[str], key: str, cluster: str = "cluster",
                anchors: int | None = None, seed: int = 42,
-               chunk_size: int = MAX_ANCHORS) -> tuple[float | None, int]:
+               chunk_size: int = CHUNK_POINTS) -> tuple[float | None, int]:
     """Mean silhouette over anchor rows (all rows when ``anchors`` is None or larger).
 
     Anchors are the rows with the smallest seeded hash of ``key``; a row alone in its cluster
     scores 0. Returns (silhouette, anchors used).
 
-    Rows equal in every feature and the cluster are merged into one weighted point on both
-    sides, so copies cost nothing extra. The distinct anchor points are split by a hash of
-    their values into chunks of about ``chunk_size / 2`` points; each chunk is shipped to
-    every task and measured against all points, so memory per task is bounded by the chunk
-    while the result stays exact for any number of anchors.
+    Rows equal in every feature and the cluster are merged into one weighted point, so copies
+    cost nothing extra. Anchors and points are each cut into chunks of about ``chunk_size``, and
+    every pair of chunks is measured by one task, which keeps only sums per anchor and cluster.
     """
-    fcols = [F.col(f"_f{i}") for i in range(len(features))]
-    data = df.select(*[F.col(f).cast("double").alias(f"_f{i}") for i, f in enumerate(features)],
+    names = [f"_f{i}" for i in range(len(features))]
+    point = [*names, "cluster"]
+    data = df.select(*[F.col(f).cast("double").alias(n) for n, f in zip(names, features)],
                      F.col(cluster).cast("int").alias("cluster"), F.col(key).alias("_key"))
-    n = data.count()
-    m = n if anchors is None else min(anchors, n)
-    if m == 0:
-        return None, 0
-    points = data.groupBy(*fcols, "cluster").agg(F.count(F.lit(1)).cast("double").alias("_w"))
-    if m < n:
-        picked = (data.withColumn("_h", seeded_hash(seed, F.col("_key")))
-                  .orderBy("_h", "_key").limit(m))
-        anchor_pts = picked.groupBy(*fcols, "cluster").agg(
-            F.count(F.lit(1)).cast("double").alias("_aw"))
+    merged = data.groupBy(*point).agg(F.count(F.lit(1)).cast("double").alias("_w"))
+    if anchors is None:
+        rows = merged.withColumn("_anchor", F.explode(F.array(F.lit(False), F.lit(True))))
     else:
-        anchor_pts = points.withColumnRenamed("_w", "_aw")
-    n_points = anchor_pts.count()
-    n_chunks = max(1, -(-2 * n_points // max(1, chunk_size)))
-    if n_chunks > 1:
-        # Every chunk reads the points again: keep them in the checkpoint folder.
-        ensure_checkpoint_dir(df.sparkSession)
-        points = points.checkpoint()
-        anchor_pts = anchor_pts.checkpoint()
-    part = F.pmod(F.xxhash64(*fcols, "cluster"), F.lit(n_chunks))
-    total = 0.0
-    for j in range(n_chunks):
-        chunk = anchor_pts.where(part == j).toPandas()
-        if len(chunk):
-            total += _chunk_score(points, chunk, len(features))
-    return total / m, m
+        picked = (data.withColumn("_h", seeded_hash(seed, F.col("_key")))
+                  .orderBy("_h", "_key").limit(anchors).groupBy(*point)
+                  .agg(F.count(F.lit(1)).cast("double").alias("_w")))
+        rows = merged.withColumn("_anchor", F.lit(False)).unionByName(
+            picked.withColumn("_anchor", F.lit(True)))
+    rows = materialize(rows)
+    size = {r["_anchor"]: r for r in rows.groupBy("_anchor").agg(
+        F.count(F.lit(1)).alias("points"), F.sum("_w").alias("rows")).collect()}
+    if True not in size:
+        return None, 0
+    chunks = {side: -(-r["points"] // chunk_size) for side, r in size.items()}
+
+    # Each anchor goes to all chunks of points, and each point to all chunks of anchors.
+    def place(side):
+        own = F.pmod(F.xxhash64(*point), F.lit(chunks[side])).cast("int")
+        return own, F.explode(F.sequence(F.lit(0), F.lit(chunks[not side] - 1)))
+
+    (own_a, over_p), (own_p, over_a) = place(True), place(False)
+    paired = rows.where("_anchor").select("*", own_a.alias("_a"), over_p.alias("_p")).unionByName(
+        rows.where("NOT _anchor").select("*", own_p.alias("_p"), over_a.alias("_a")))
+    kept = ", ".join([f"{n} double" for n in names] + ["cluster int", "_w double", "_anchor boolean"])
+    sums = paired.groupBy("_a", "_p").applyInPandas(
+        lambda rows: _distance_sums(names)(rows.drop(columns=["_a", "_p"])),
+        kept + ", _other int, _sum double, _n double")
+    per_cluster = sums.groupBy(*point, "_w", "_other").agg(F.sum("_sum").alias("_sum"),
+                                                           F.sum("_n").alias("_n"))
+    # The anchor is among its own cluster's points at distance 0, hence n - 1 other members.
+    own = F.col("_other") == F.col("cluster")
+    within, nearest = F.col("_within"), F.col("_nearest")
+    scores = per_cluster.groupBy(*point, "_w").agg(
+        F.max(F.when(own & (F.col("_n") > 1), F.col("_sum") / (F.col("_n") - 1))).alias("_within"),
+        F.min(F.when(~own, F.col("_sum") / F.col("_n"))).alias("_nearest"))
+    widest = F.when(within.isNotNull() & nearest.isNotNull(), F.greatest(within, nearest))
+    total = scores.agg(F.sum(F.col("_w") * F.coalesce(
+        (nearest - within) / F.when(widest > 0, widest), F.lit(0.0)))).first()[0]
+    used = int(size[True]["rows"])
+    return total / used, used
 
 
 def segment_name(income, score, hi_inc: float = 60, lo_inc: float = 45, hi_sc: float = 60,

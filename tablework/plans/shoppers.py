@@ -112,7 +112,7 @@ def silhouette_score(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(s, m)], "silhouette double, anchors bigint")
 
 
-def approx_silhouette(spark: SparkSession, folder: str, anchors: int | None = None) -> DataFrame:
+def approx_silhouette(spark: SparkSession, folder: str, anchors: int = 2000) -> DataFrame:
     """Silhouette of the income-rule labelling from a seeded sample of anchor rows."""
     s, m = segment.silhouette(rule_clusters(load(spark, folder)), ZXY, "customer_id",
                               anchors=anchors)
@@ -208,12 +208,12 @@ def kmeans_segments(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
                         "centroid_score double")
 
 
-def k_sweep(data: DataFrame, ks=range(2, 11), anchors: int = 2000) -> tuple[list, dict]:
-    """Inertia and silhouette per k; returns (rows, labellings by k)."""
+def k_sweep(data: DataFrame, ks=range(2, 11)) -> tuple[list, dict]:
+    """Inertia and silhouette over all rows per k; returns (rows, labellings by k)."""
     rows, labels = [], {}
     for k in ks:
         lab, cost = segment.kmeans_labels(data, ZXY, k)
-        s, _ = segment.silhouette(lab, ZXY, "customer_id", anchors=anchors)
+        s, _ = segment.silhouette(lab, ZXY, "customer_id")
         rows.append((k, cost, s))
         labels[k] = lab
     best = max(rows, key=lambda r: (r[2] if r[2] is not None else -2, -r[0]))[0]
