@@ -135,3 +135,32 @@ def format_measures(df: DataFrame, formats: Mapping[str, str]) -> DataFrame:
         else:
             raise ValueError(f"unknown format {kind!r}")
     return df.withColumns(out)
+
+
+# Largest table, in bytes of its values, that is sent whole to every executor.
+BROADCAST_BYTES = 32 << 20
+# Shares into which a larger table's partners are split, so that no key fills one task.
+SHARES = 32
+
+
+def attach_groups(df: DataFrame, groups: DataFrame, keys: Sequence[str], spread: Sequence[str],
+                  how: str = "inner", limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Add the other columns of ``groups``, a stored table with one row per key, to ``df``.
+
+    Up to ``limit`` bytes ``groups`` is broadcast and the rows stay where they are. Beyond it,
+    each key's rows are split into shares by a hash of their ``spread`` columns. NULL keys match.
+    """
+    width = F.lit(16 * len(groups.columns))
+    for name, kind in groups.dtypes:
+        if kind == "string":
+            width = width + F.coalesce(F.octet_length(F.col(name)), F.lit(0))
+    size = groups.agg(F.sum(width)).first()[0] or 0
+    named = groups.withColumnsRenamed({k: f"_key{i}" for i, k in enumerate(keys)})
+    match = [df[k].eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
+    if size <= limit:
+        named = F.broadcast(named)
+    else:
+        df = df.withColumn("_share", F.pmod(F.xxhash64(*spread), F.lit(SHARES)).cast("int"))
+        named = named.withColumn("_of", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+        match.append(F.col("_share") == F.col("_of"))
+    return df.join(named, match, how).drop("_share", "_of", *[f"_key{i}" for i in range(len(keys))])

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablework.functions.columns import month_abbr
+from tablework.operators.relational import attach_groups
 from tablework.session import materialize
 
 
@@ -200,18 +201,17 @@ def equal_width_bins(df: DataFrame, by: Sequence[str], col: str, bins: int) -> D
     stats = stats.withColumns({
         "lo": F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")),
         "hi": F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0"))})
-    # ``stats`` has one row per group and is read twice (binning and the bin grid), so it is
-    # computed once; joining it back is a broadcast-sized lookup when groups are few and a
-    # shuffle join on the group keys otherwise.
+    # One row per group, read for the binning and for the grid of bins.
     stats = materialize(stats.withColumn("width", (F.col("hi") - F.col("lo")) / bins))
-    tagged = vals.join(stats.select(*by, "lo", "width"), list(by))
+    tagged = attach_groups(vals, stats.select(*by, "lo", "width"), by, [col])
     tagged = tagged.withColumn("bin", F.least(F.greatest(
         F.floor((F.col(col) - F.col("lo")) / F.col("width")), F.lit(0)), F.lit(bins - 1))
         .cast("int"))
     counts = tagged.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("count"))
     grid = stats.select(*by, "lo", "width", "n",
                         F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    out = grid.join(counts, list(by) + ["bin"], "left")
+    out = grid.join(counts, [grid[k].eqNullSafe(counts[k]) for k in [*by, "bin"]], "left").select(
+        grid["*"], "count")
     return out.select(*by, "bin", (F.col("lo") + F.col("bin") * F.col("width")).alias("lower"),
                       (F.col("lo") + (F.col("bin") + 1) * F.col("width")).alias("upper"),
                       F.coalesce(F.col("count"), F.lit(0)).alias("count"), "n", "width")

@@ -496,3 +496,16 @@ def test_relational_helpers(spark):
     assert [r["v_label"] for r in labels] == ["$2.50", "-$1,234.57", None]
     top = rel.top_k(df, [F.desc("id")], 2)
     assert [r["id"] for r in rel.ranked(top, [F.desc("id")]).orderBy("rank").collect()] == [3, 2]
+
+
+@pytest.mark.parametrize("limit", [0, 1 << 20])
+def test_group_figures_reach_every_row(spark, limit):
+    from tablework.operators.relational import attach_groups
+    rows = spark.createDataFrame([(i, "hot" if i % 3 else None, float(i)) for i in range(300)]
+                                 + [(300, "other", None)], "id long, k string, v double")
+    groups = spark.createDataFrame([("hot", 1), (None, 2)], "k string, n int")
+    got = attach_groups(rows, groups, ["k"], ["id", "v"], "left", limit)
+    assert got.columns == ["id", "k", "v", "n"]
+    assert {r["id"]: r["n"] for r in got.collect()} == {
+        **{i: 1 if i % 3 else 2 for i in range(300)}, 300: None}
+    assert attach_groups(rows, groups, ["k"], ["id"], limit=limit).count() == 300
