@@ -6,16 +6,22 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tablework.llm.common import mixed, read
+from tablework.llm.common import read
+from tablework.session import materialize
 
 # Site rules: (verdict, host, path prefix).
 RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"),
          ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
 ORDER = 5
-CELLS = 1 << 16
+# Bits of one character in a key; three characters fit into a long.
+FIELD_BITS = 21
+# URLs are scored in chunks of about this many characters.
+CHUNK_CHARACTERS = 1 << 17
 PRIOR = 4.0
 CHARACTERS = 256.0
 BIN = 0.01
@@ -41,74 +47,106 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
     return found
 
 
-def _cells(urls: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Table cells of each character after its last 0 to ORDER characters, and of the contexts.
+def _windows(urls: pa.Array | pa.ChunkedArray) -> pd.DataFrame:
+    """Each character of the URLs with the ORDER characters before it, and its URL's row.
 
-    Returns two arrays (order, character) and the row of each character. Contexts start anew
-    with each URL. Hashing into ``CELLS`` cells per order bounds the model's size.
+    A window is six fields in two numbers, head and tail. A field holds a character's code + 2,
+    or 1 before the URL's start.
     """
-    texts = urls.fillna("").tolist()
-    codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    texts = [text or "" for text in urls.to_pylist()]
+    codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"),
+                          np.uint32).astype(np.int64) + 2
     lengths = np.array([len(t) for t in texts], np.int64)
-    row = np.repeat(np.arange(len(texts)), lengths)
     place = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    characters = codes.astype(np.uint64) + np.uint64(1)
-    context = np.zeros(len(codes), np.uint64)
-    pairs, contexts = [], []
-    for order in range(ORDER + 1):
-        if order:
-            earlier = np.zeros(len(codes), np.uint64)
-            earlier[order:] = characters[:-order] if order < len(codes) else 0
-            earlier[place < order] = 0
-            context = mixed(context * np.uint64(1_000_003) + earlier + np.uint64(order))
-        base = order * CELLS
-        contexts.append(base + (context % np.uint64(CELLS)).astype(np.int64))
-        pair = mixed(context ^ mixed(characters))
-        pairs.append(base + (pair % np.uint64(CELLS)).astype(np.int64))
-    return np.array(pairs), np.array(contexts), row
-
-
-def fit_model(urls: DataFrame) -> np.ndarray:
-    """Character counts of accepted and rejected URLs (columns url and accepted).
-
-    All rows are counted, first within each batch, then in a grouped sum. The model has a fixed
-    size: (accepted, kind, cell) with kind 0 for a character after its context, 1 for contexts.
+    packed = np.zeros((2, len(codes)), np.int64)
+    for back in range(ORDER + 1):
+        field = np.ones(len(codes), np.int64)
+        field[back:] = codes[:len(codes) - back] if back < len(codes) else 1
+        field[place < back] = 1
+        packed[back // 3] |= field << (FIELD_BITS * (back % 3))
+    return pd.DataFrame({"head": packed[1], "tail": packed[0],
+                         "row": np.repeat(np.arange(len(texts)), lengths)})
+
+
+def _keys(windows: pd.DataFrame) -> pd.DataFrame:
+    """The windows cut to 0 to ORDER characters of context: by order, context then character.
+
+    A field of 0 is left out, so a key tells its order. The last field is 0 in the key of a
+    context, which stands for any character after it.
     """
-    size = (ORDER + 1) * CELLS
+    def lowest(fields: int) -> int:
+        return (1 << FIELD_BITS * min(max(fields, 0), 3)) - 1
+
+    return pd.concat([windows.assign(head=windows["head"] & lowest(order - 2),
+                                     tail=windows["tail"] & lowest(order + 1) & ~lowest(dropped))
+                      for order in range(ORDER + 1) for dropped in (1, 0)], ignore_index=True)
+
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def character_counts(urls: DataFrame) -> DataFrame:
+    """How often each character follows each context in URLs (columns url and accepted).
+
+    One row per key (head, tail) with its exact counts in accepted and rejected URLs, yes and
+    no. They are added up within each batch before the shuffle; the table grows with the URLs.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for accepted, part in batch.groupby("accepted"):
-                pairs, contexts, _ = _cells(part["url"])
-                both = np.concatenate([pairs.ravel(), contexts.ravel() + size])
-                cell, n = np.unique(both + 2 * size * int(accepted), return_counts=True)
-                yield pd.DataFrame({"cell": cell, "n": n})
+            windows = _windows(batch["url"])
+            accepted = batch["accepted"].to_numpy(zero_copy_only=False).astype(np.int64)
+            windows["yes"] = accepted[windows.pop("row")]
+            windows["no"] = 1 - windows["yes"]
+            distinct = windows.groupby(["head", "tail"], as_index=False, sort=False).sum()
+            yield pa.RecordBatch.from_pandas(
+                _keys(distinct).groupby(["head", "tail"], as_index=False, sort=False).sum(),
+                preserve_index=False)
 
-    counts = (urls.select("url", "accepted").mapInPandas(count, "cell long, n long")
-              .groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
-    model = np.zeros(4 * size, np.float32)
-    model[counts["cell"].to_numpy(np.int64)] = counts["n"].to_numpy(np.float32)
-    return model.reshape(2, 2, size)
+    return (urls.select("url", "accepted")
+            .mapInArrow(count, "head long, tail long, yes long, no long")
+            .groupBy("head", "tail").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no")))
 
 
-def log_ratio(urls: pd.Series, model: np.ndarray) -> np.ndarray:
+def log_ratio(urls: pa.Array | pa.ChunkedArray, counts: pd.DataFrame) -> np.ndarray:
     """Mean log-likelihood difference per character, accepted minus rejected.
 
-    Each order's estimate is smoothed towards the next lower one. An empty URL scores 0.
+    ``counts`` holds the counted keys among those of the URLs. Each order's estimate is smoothed
+    towards the next lower one. An empty URL scores 0.
     """
-    pairs, contexts, row = _cells(urls)
-    difference = np.zeros(pairs.shape[1])
-    for sign, (pair_counts, context_counts) in ((-1, model[0]), (1, model[1])):
-        chance = np.full(pairs.shape[1], 1.0 / CHARACTERS)
-        for order in range(ORDER + 1):
-            seen = context_counts[contexts[order]]
-            hits = np.minimum(pair_counts[pairs[order]], seen)
-            chance = (hits + PRIOR * chance) / (seen + PRIOR)
-        difference += sign * np.log(chance)
+    windows = _windows(urls)
+    distinct = windows[["head", "tail"]].drop_duplicates()
+    found = _keys(distinct).merge(counts, "left", ["head", "tail"])[["yes", "no"]].fillna(0)
+    chance = np.full((len(distinct), 2), 1.0 / CHARACTERS)
+    for seen, hits in found.to_numpy(float).reshape(ORDER + 1, 2, len(distinct), 2):
+        chance = (hits + PRIOR * chance) / (seen + PRIOR)
+    place = windows.groupby(["head", "tail"], sort=False).ngroup().to_numpy(np.int64)
+    difference = (np.log(chance[:, 0]) - np.log(chance[:, 1]))[place]
+    row = windows["row"].to_numpy()
     length = np.maximum(np.bincount(row, minlength=len(urls)), 1)
     return np.bincount(row, difference, minlength=len(urls)) / length
 
 
+def with_scores(pages: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add each URL's :func:`log_ratio` as ``score`` to the pages (page_id and url).
+
+    The pages are dealt into chunks of bounded text. Each chunk asks once for every key that it
+    needs, so that a key common to all URLs does not meet in one task.
+    """
+    characters = pages.agg(F.sum(F.length("url"))).first()[0] or 0
+    chunks = pages.select("page_id", "url", F.pmod(
+        F.xxhash64("page_id", "url"), F.lit(characters // CHUNK_CHARACTERS + 1)).alias("chunk"))
+
+    def needed(chunk: tuple[pa.Scalar, ...], part: pa.Table) -> pa.Table:
+        keys = _keys(_windows(part["url"])[["head", "tail"]].drop_duplicates()).drop_duplicates()
+        return pa.Table.from_pandas(keys.assign(chunk=chunk[0].as_py()), preserve_index=False)
+
+    def score(part: pa.Table, known: pa.Table) -> pa.Table:
+        ratio = log_ratio(part["url"], known.select(["head", "tail", "yes", "no"]).to_pandas())
+        return part.select(["page_id", "url"]).append_column("score", pa.array(ratio, pa.float64()))
+
+    known = (chunks.groupBy("chunk").applyInArrow(needed, "head long, tail long, chunk long")
+             .join(counts, ["head", "tail"]))
+    schema = StructType([*pages.select("page_id", "url").schema, StructField("score", DoubleType())])
+    return chunks.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(score, schema)
+
+
 def calibrated_threshold(scored: DataFrame) -> float:
     """The score that best separates labelled rows (columns accepted and score).
 
@@ -141,24 +179,20 @@ def judge_urls(pages: DataFrame,
     length-normalised log-likelihood difference. A null or empty URL scores 0. Each input row
     gives one row: page_id, host, path, rule (null without one), verdict, score.
     """
-    spark = pages.sparkSession
-    host, path = host_and_path(F.col("url"))
-    ruled = (pages.select("page_id", "url", host.alias("host"), path.alias("path"))
-             .withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)))
-    labelled = ruled.where("found IS NOT NULL").select(
-        "url", (F.col("found.verdict") == "allow").alias("accepted"))
-    held_out = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
-    model = spark.sparkContext.broadcast(fit_model(labelled.where(~held_out)))
+    def ruled(table: DataFrame) -> DataFrame:
+        host, path = host_and_path(F.col("url"))
+        found = table.withColumns({"host": host, "path": path}).withColumn(
+            "found", matching_rule(F.col("host"), F.col("path"), rules))
+        return found.withColumn("accepted", F.col("found.verdict") == "allow")
 
-    @F.pandas_udf("double")
-    def score(urls: pd.Series) -> pd.Series:
-        return pd.Series(log_ratio(urls, model.value))
-
-    threshold = calibrated_threshold(
-        labelled.where(held_out).select("accepted", score("url").alias("score")))
+    pages = pages.select("page_id", "url")
+    held_out = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
+    counts = character_counts(ruled(pages).where(F.col("found").isNotNull() & ~held_out))
+    scored = ruled(materialize(with_scores(pages, counts)))
+    threshold = calibrated_threshold(scored.where(F.col("found").isNotNull() & held_out))
     verdict = F.coalesce("found.verdict", F.when(F.col("score") >= threshold, "allow")
                          .otherwise("block"))
-    return ruled.withColumn("score", score("url")).select(
+    return scored.select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"), verdict.alias("verdict"),
         "score")
 

@@ -1,6 +1,7 @@
 """Token counts, mixing, chat formatting, quality, digests, URLs and the pipeline."""
 
 import os
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -158,6 +159,38 @@ def test_url_model_tells_unseen_urls_apart(spark):
     assert got == {5000: "block", 5001: "allow"}
 
 
+def test_url_scores_come_from_exact_counts(spark):
+    """Many invented addresses, with far more contexts than a table of fixed size could hold."""
+    draw = np.random.default_rng(1)
+    letters = draw.integers(97, 123, (12_000, 24)).astype(np.uint8)
+    rows = [(i, f"x://{'good' if i % 2 else 'bad'}/{bytes(word).decode()}")
+            for i, word in enumerate(letters)]
+    rows += [(20_000 + i, f"y://c/{url[-9:]}\u00e9") for i, url in rows[:40]] + [(30_000, "")]
+    rules = (("block", "bad", "/"), ("allow", "good", "/"))
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    learned = pages.where("page_id < 20000 AND pmod(xxhash64(url), 5) != 0").collect()
+    counts = Counter()
+    for _, url in learned:
+        side, padded = url.startswith("x://good/"), "\0" * urls.ORDER + url
+        for at in range(urls.ORDER, len(padded)):
+            for order in range(urls.ORDER + 1):
+                context = padded[at - order:at]
+                counts.update([(side, context), (side, context, padded[at])])
+
+    def chance(side, context, character):
+        lower = chance(side, context[1:], character) if context else 1 / urls.CHARACTERS
+        return ((counts[side, context, character] + urls.PRIOR * lower)
+                / (counts[side, context] + urls.PRIOR))
+
+    got = {r["page_id"]: r["score"] for r in urls.judge_urls(pages, rules).collect()}
+    assert len(got) == len(rows)
+    for i, url in rows[-41:]:
+        padded = "\0" * urls.ORDER + url
+        steps = [np.log(chance(True, padded[at:at + urls.ORDER], c)
+                        / chance(False, padded[at:at + urls.ORDER], c)) for at, c in enumerate(url)]
+        assert got[i] == pytest.approx(np.mean(steps) if steps else 0.0, abs=1e-9)
+
+
 def test_pipeline_stages_keep_the_documents_columns(spark, sf_tiny):
     raw = spark.read.parquet(f"{sf_tiny}/documents.parquet")
     left = raw
