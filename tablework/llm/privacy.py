@@ -134,30 +134,33 @@ def _overlap(a: Column, b: Column) -> Column:
 def learn_selection(docs: DataFrame, most: int = LEARNED_TEXTS) -> tuple[BoostedTrees, float]:
     """Trees that score proposals, and the least score at which they are nearly always right.
 
-    Learns from at most about ``most`` texts, chosen by hash: a proposal counts as personal data
-    if it nearly coincides with a base span. A quarter of the texts calibrates the threshold: the
-    lowest one with ``PRECISION`` above it. Without such a threshold nothing is selected.
+    The trees learn from at most about ``most`` texts, and three quarters of all, chosen by hash:
+    a proposal counts as personal data if it nearly coincides with a base span. All other texts
+    calibrate the threshold: the lowest one with ``PRECISION`` above it. Only the counts of their
+    score bins are collected. Without such a threshold nothing is selected.
     """
-    part = most / max(docs.count(), most)
+    part = min(0.75, most / max(docs.count(), 1))
     text = F.coalesce("text", F.lit(""))
-    chosen = docs.select(text.alias("text"), F.xxhash64(text).alias("draw")).where(
-        F.shiftrightunsigned("draw", 11) * 2.0 ** -53 < part)
+    learns = F.shiftrightunsigned(F.xxhash64("text"), 11) * 2.0 ** -53 < part
+    texts = docs.select(text.alias("text"))
 
     def same(span: Column, base: Column) -> Column:
         shared = F.least(span["end"], base["end"]) - F.greatest(span["start"], base["start"])
         return shared >= 0.8 * (F.greatest(span["end"], base["end"])
                                 - F.least(span["start"], base["start"]))
 
-    spans = chosen.select("draw", strict_spans(F.col("text")).alias("base"),
-                          F.explode(proposed_spans(F.col("text"))).alias("span"))
     names = list(_features(F.col("span")))
-    rows = materialize(spans.select(
-        (F.pmod("draw", F.lit(4)) == 0).alias("calibrates"),
-        F.exists("base", lambda b: same(F.col("span"), b)).cast("int").alias("personal"),
-        *[value.alias(name) for name, value in _features(F.col("span")).items()]))
-    trees = fit_boosted_trees(rows.where("NOT calibrates"), names, "personal", rounds=12,
-                              tree_depth=3)
-    bins = (rows.where("calibrates").groupBy(
+
+    def measured(part: DataFrame) -> DataFrame:
+        spans = part.select(strict_spans(F.col("text")).alias("base"),
+                            F.explode(proposed_spans(F.col("text"))).alias("span"))
+        return spans.select(
+            F.exists("base", lambda b: same(F.col("span"), b)).cast("int").alias("personal"),
+            *[value.alias(name) for name, value in _features(F.col("span")).items()])
+
+    trees = fit_boosted_trees(materialize(measured(texts.where(learns))), names, "personal",
+                              rounds=12, tree_depth=3)
+    bins = (measured(texts.where(~learns)).groupBy(
         F.floor(trees.expression([F.col(n) for n in names]) * 100).alias("bin"))
         .agg(F.sum("personal").alias("right"), F.count(F.lit(1)).alias("n")).collect())
     threshold, right, count = 2.0, 0, 0

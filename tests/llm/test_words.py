@@ -185,6 +185,14 @@ def test_redaction_keeps_the_rest_of_the_text(spark):
     assert privacy.redact(table(spark, [])).count() == 0
 
 
+def test_rare_personal_data_calibrates_from_all_texts(spark):
+    """One made-up address in 50 texts; the few texts beside those learned from hold none."""
+    texts = [f"ask user{i}@site.org" if i % 50 == 0 else f"order 1234567{i}" for i in range(6000)]
+    _, threshold = privacy.learn_selection(
+        spark.createDataFrame([(t,) for t in texts], "text string"), most=300)
+    assert threshold <= 1.0
+
+
 def test_corpus_results_carry_checksums(spark, sf_tiny):
     rows = repeats.corpus_without_repeats(spark, sf_tiny).collect()
     whole = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{sf_tiny}/documents.parquet")
