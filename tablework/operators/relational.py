@@ -89,9 +89,11 @@ def ranked(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> Da
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
-                      partitions: int | None = None) -> DataFrame:
+                      partitions: int | None = None, kind: str = "int") -> DataFrame:
     """Number the rows of a table of any size in the given order (1-based, no gaps).
 
+    The numbers are of type ``kind``; beyond two billion rows that has to be ``long``.
+
     The rows are range-partitioned on the full order (sampled bounds, so partitions are
     balanced) and written once to the checkpoint folder, which fixes each row's partition;
     per-partition row counts give offsets (one row per partition), and rows are numbered
@@ -108,7 +110,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str = "r
         .alias("_offset"))
     inside = Window.partitionBy("_part").orderBy(*order)
     out = spread.join(F.broadcast(offsets), "_part").withColumn(
-        rank_col, (F.col("_offset") + F.row_number().over(inside)).cast("int"))
+        rank_col, (F.col("_offset") + F.row_number().over(inside)).cast(kind))
     return out.drop("_part", "_offset")
 
 
