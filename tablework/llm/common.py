@@ -28,13 +28,18 @@ def read(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFram
     return table.select(*columns) if columns else table
 
 
-def broadcast_if_small(table: DataFrame, row_bytes: int,
+def broadcast_if_small(table: DataFrame, row_bytes: int | Column,
                        limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark a computed table for broadcasting when ``rows * row_bytes`` is within ``limit``.
+    """Mark a computed table for broadcasting when its rows take at most ``limit`` bytes.
 
-    A larger table is returned as it is and takes part in an ordinary shuffled join.
+    Rows that hold lists or texts need their size as a column. A larger table is returned as it is
+    and takes part in an ordinary shuffled join.
     """
-    return F.broadcast(table) if table.count() * row_bytes <= limit else table
+    if isinstance(row_bytes, int):
+        size = table.count() * row_bytes
+    else:
+        size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if size <= limit else table
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
