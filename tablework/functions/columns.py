@@ -47,10 +47,13 @@ def conform(df: DataFrame, spec: str) -> DataFrame:
 
 
 def numeric_columns(schema: StructType, exclude: Iterable[str] = ()) -> list[str]:
-    """Names of integer and floating columns in schema order (booleans and dates excluded)."""
+    """Names of integer and floating columns in schema order.
+
+    Booleans, dates and columns marked as categories (``nominal`` in their metadata) are left out.
+    """
     skip = set(exclude)
-    return [f.name for f in schema.fields
-            if isinstance(f.dataType, NumericType) and f.name not in skip]
+    return [f.name for f in schema.fields if isinstance(f.dataType, NumericType)
+            and f.name not in skip and not f.metadata.get("nominal")]
 
 
 def string_columns(schema: StructType, exclude: Iterable[str] = ()) -> list[str]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from tablework.functions.columns import null_cells, numeric_columns
+from tablework.operators.frequent import most_frequent
 from tablework.operators.quantiles import exact_quantiles
 
 STRATEGIES = ("drop", "zero", "median", "keep")
@@ -63,16 +64,9 @@ def median_values(df: DataFrame, columns: Sequence[str]) -> dict[str, float | No
 def mode_values(df: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
     """Most frequent non-NULL value of each column as text; ties go to the smallest value.
 
-    Counting is a grouped aggregate on ``(column, value)``, so a dominant value is combined
-    on the map side and no group is gathered in one task.
+    Only candidates are counted where a column has a frequent value; see :mod:`frequent`.
     """
-    pairs = [F.struct(F.lit(c).alias("column_name"), _q(c).cast("string").alias("value"))
-             for c in columns]
-    long = df.select(F.inline(F.array(*pairs))).where(F.col("value").isNotNull())
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    top = counts.groupBy("column_name").agg(
-        F.min_by("value", F.struct((-F.col("n")).alias("k"), F.col("value"))).alias("mode"))
-    found = {r["column_name"]: r["mode"] for r in top.collect()}
+    found = {r["column_name"]: r["value"] for r in most_frequent(df, columns).collect()}
     return {c: found.get(c) for c in columns}
 
 
@@ -156,26 +150,38 @@ def all_missing_strategies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return kept.select("strategy", *[value(c) for c in columns])
 
 
+def row_fingerprint(columns: Sequence[str]) -> Column:
+    """128 bits that stand for the values of a row: 16 bytes to shuffle in place of the row.
+
+    Which columns are NULL is part of it, so NULL differs from empty text and from a value in
+    another column.
+    """
+    values = [_q(c) for c in columns]
+    nulls = F.concat(*[v.isNull().cast("int").cast("string") for v in values])
+    return F.struct(F.xxhash64(nulls, *values).alias("a"),
+                    F.xxhash64(F.lit("second"), *reversed(values), nulls).alias("b"))
+
+
 def extra_rows(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """One row ``extra_rows``: rows beyond the first per whole row, or per key when given.
 
-    Whole rows compare NULL equal to NULL. Grouping is partial on the map side, so copies
-    and hot keys shrink before the shuffle.
+    Rows compare NULL equal to NULL. They are grouped by fingerprint, and partially on the map
+    side, so copies and hot keys shrink before the shuffle.
     """
-    grouped = df.groupBy(*[_q(k) for k in keys]) if keys else df.groupBy(*df.columns)
-    return grouped.count().agg(
+    grouped = df.groupBy(row_fingerprint(keys or df.columns).alias("_row")).count()
+    return grouped.agg(
         F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("long").alias("extra_rows"))
 
 
 def extra_rows_by_row_and_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row ``(row_extra, key_extra)``: rows beyond the first per whole row and per key.
 
-    Same counts as :func:`extra_rows` without and with ``keys``, from one scan: whole rows
-    are counted first, and the per-key counts are sums over that (smaller) table. Both
-    groupings combine on the map side, so copies and hot keys shrink before each shuffle.
+    Same counts as :func:`extra_rows` without and with ``keys``, from one scan: fingerprints of
+    whole rows are counted first, and the per-key counts are sums over that table.
     """
-    per_row = df.groupBy(*df.columns).count()
-    per_key = per_row.groupBy(*[_q(k) for k in keys]).agg(
+    per_row = df.select(row_fingerprint(df.columns).alias("_row"), row_fingerprint(keys)
+                        .alias("_key")).groupBy("_key", "_row").count()
+    per_key = per_row.groupBy("_key").agg(
         F.sum("count").alias("_rows"), F.sum(F.col("count") - 1).alias("_copies"))
     return per_key.agg(
         F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("row_extra"),

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType
 
 from tablework.functions.columns import null_cells, numeric_columns, string_columns
-from tablework.operators.quantiles import quantiles_from_counts
+from tablework.operators.frequent import most_frequent, text_values
+from tablework.operators.quantiles import long_values, quantiles_of, summarize
 from tablework.operators.relational import global_row_number
 from tablework.session import materialize
 
@@ -73,7 +74,6 @@ def moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Da
     The columns are unpivoted to ``(by..., column_name, value)`` and aggregated per column
     (and group), which keeps the aggregate small and code-generated whatever the width.
     """
-    from tablework.operators.quantiles import long_values
     cols = list(columns)
     long = long_values(df, cols, by)
     x = F.col("value")
@@ -101,76 +101,43 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Col
     return cond
 
 
-def moments_from_counts(counts: DataFrame, keys: Sequence[str] = ("column_name",)
-                        ) -> DataFrame:
-    """``(keys..., n, mean, std, min, max, skew)`` from a ``(keys..., value, cnt)`` table.
-
-    Two passes over the (small) count table: weighted means, then weighted central moments
-    around them. ``std`` is the sample standard deviation (NULL for one value). A group with
-    a single distinct value has std and skew 0, as in :func:`skew_expr`; fewer than 3 values
-    give a NULL skew.
-    """
-    keys = list(keys)
-    first = counts.groupBy(*keys).agg(
-        F.sum("cnt").alias("n"), F.count(F.lit(1)).alias("d"),
-        (F.sum(F.col("cnt") * F.col("value")) / F.sum("cnt")).alias("mean"),
-        F.min("value").alias("min"), F.max("value").alias("max"))
-    # One row per group: a lookup joined back on the group keys (a NULL group is a group).
-    means = first.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "mean")
-    centred = counts.join(means, _null_safe_on(counts, means, keys))
-    dev = F.col("value") - F.col("mean")
-    second = centred.groupBy(*keys).agg(
-        F.sum(F.col("cnt") * dev * dev).alias("m2"),
-        F.sum(F.col("cnt") * dev * dev * dev).alias("m3"))
-    second = second.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "m2", "m3")
-    out = first.join(second, _null_safe_on(first, second, keys))
-    n = F.col("n").cast("double")
-    flat = (F.col("d") == 1) | (F.col("m2") == 0)
-    std = (F.when(F.col("n") < 2, F.lit(None).cast("double")).when(flat, F.lit(0.0))
-           .otherwise(F.sqrt(F.col("m2") / (n - 1))))
-    g1 = F.sqrt(n) * F.col("m3") / F.pow(F.col("m2"), 1.5)
-    skew = (F.when(F.col("n") < 3, F.lit(None).cast("double")).when(flat, F.lit(0.0))
-            .otherwise(g1 * F.sqrt(n * (n - 1)) / (n - 2)))
-    return out.select(*keys, "n", "mean", std.alias("std"), "min", "max", skew.alias("skew"))
-
-
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None,
-                     by: Sequence[str] = ()) -> DataFrame:
+                     by: Sequence[str] = (), probs: Sequence[float] = (0.25, 0.5, 0.75)
+                     ) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max per numeric column (and group).
 
-    The values are unpivoted and counted once per ``(group, column, value)``; that table is
-    kept in the checkpoint folder, and both the moments and the exact quartiles are computed
-    from it, so the input is scanned once.
+    One pass computes the moments together with the sketches that bound the quartiles, a second
+    one the quartiles; no table of the values is kept. Other ``probs`` give columns q1, q2...
+    in place of q1, median and q3. Columns marked as categories are left out by default.
     """
-    from tablework.operators.quantiles import long_values
     cols = list(columns) if columns is not None else numeric_columns(df.schema, by)
-    keys = list(by) + ["column_name"]
-    counts = materialize(long_values(df, cols, by).groupBy(*[_q(k) for k in keys], "value")
-                         .agg(F.count(F.lit(1)).alias("cnt")))
-    mom = moments_from_counts(counts, keys)
-    qs = quantiles_from_counts(counts, keys, [0.25, 0.5, 0.75])
-    wide_q = qs.groupBy(*keys).agg(
-        F.max(F.when(F.col("q") == 0.25, F.col("value"))).alias("q1"),
-        F.max(F.when(F.col("q") == 0.5, F.col("value"))).alias("median"),
-        F.max(F.when(F.col("q") == 0.75, F.col("value"))).alias("q3"))
+    keys = [*by, "column_name"]
+    names = (["q1", "median", "q3"] if tuple(probs) == (0.25, 0.5, 0.75)
+             else [f"q{i + 1}" for i in range(len(probs))])
+    long, x = long_values(df, cols, by), F.col("value")
+    summary = summarize(long, keys, [
+        F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"),
+        F.max(x).alias("max"), skew_expr(x).alias("skew")])
+    qs = quantiles_of(long, summary, keys, probs).withColumnsRenamed(
+        {f"q{i}": f"_q{i}" for i in range(len(probs))} | {k: f"_k{i}" for i, k in enumerate(keys)})
+    stats = summary.join(qs, _null_safe_on(summary, qs, keys), "left").select(
+        *keys, "n", "mean", "std", "min",
+        *[F.col(f"_q{i}").alias(name) for i, name in enumerate(names)], "max", "skew")
     # One row per column: the position table is tiny and bounded by the width.
     pos = df.sparkSession.createDataFrame([(i + 1, c) for i, c in enumerate(cols)],
                                           "position int, column_name string")
-    stats = mom.join(wide_q, [mom[k].eqNullSafe(wide_q[k]) for k in keys], "left").select(
-        *[mom[k] for k in keys], "n", "mean", "std", "min", "q1", "median", "q3", "max",
-        "skew")
     if by:
         # A group whose values are all missing has its row too, with n = 0.
         groups = df.select(*[_q(b) for b in by]).distinct().select("*", F.inline(F.array(*[
             F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"))
             for i, c in enumerate(cols)])))
-        known = stats.withColumnsRenamed({k: f"_known_{k}" for k in keys})
-        out = groups.join(known, [_q(k).eqNullSafe(_q(f"_known_{k}")) for k in keys], "left")
+        known = stats.withColumnsRenamed({k: f"_k{i}" for i, k in enumerate(keys)})
+        out = groups.join(known, _null_safe_on(groups, known, keys), "left")
     else:
         out = pos.join(stats, "column_name", "left")
     return out.select(*[_q(b) for b in by], "position", "column_name",
-                      F.coalesce(F.col("n"), F.lit(0)).alias("n"), "mean", "std", "min", "q1",
-                      "median", "q3", "max", "skew")
+                      F.coalesce(F.col("n"), F.lit(0)).alias("n"), "mean", "std", "min", *names,
+                      "max", "skew")
 
 
 def skew_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -182,10 +149,8 @@ def skew_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 
 def categorical_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, value, n)`` for non-NULL values, as stored, of each column."""
-    pairs = [F.struct(F.lit(c).alias("column_name"), _q(c).cast("string").alias("value"))
-             for c in columns]
-    long = df.select(F.inline(F.array(*pairs))).where(F.col("value").isNotNull())
-    return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    return text_values(df, columns).groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("n"))
 
 
 def typed_value_counts(df: DataFrame, columns: Sequence[str],
@@ -310,46 +275,37 @@ def kpis(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def table_profile(df: DataFrame) -> DataFrame:
     """One row per column: kind, missing, non-NULL, distinct, numeric or categorical summary.
 
-    The table is scanned once, into a ``(column, typed value, count)`` table (see
-    :func:`typed_value_counts`) that also carries the row count; it is kept in the
-    checkpoint folder and everything else comes from it: missing and distinct counts, top
-    values, and for numeric columns (NaN left out) the mean, the skew and the exact median
-    (:func:`quantiles_from_counts`, which never ranks more than a bounded number of distinct
-    values in one task).
+    Distinct and top values come from typed counts (see :func:`typed_value_counts`), which are
+    summed up as they arrive and not stored; the numeric summary is that of
+    :func:`describe_numeric`, NaN left out.
     """
     nums = numeric_columns(df.schema)
-    counts = materialize(typed_value_counts(df, df.columns, with_rows=True))
-    rows = counts.where(F.col("column_name").isNull()).agg(F.sum("n")).first()[0] or 0
-    per_col = counts.where(F.col("column_name").isNotNull()).groupBy("column_name").agg(
+    counts = typed_value_counts(df, df.columns, with_rows=True)
+    per_col = materialize(counts.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("distinct_values"), F.sum("n").alias("nn"),
         F.min_by(F.struct(F.col("text").alias("value"), "n"),
-                 F.struct((-F.col("n")).alias("k"), F.col("text"))).alias("top"))
+                 F.struct((-F.col("n")).alias("k"), F.col("text"))).alias("top")))
+    rows = per_col.where(F.col("column_name").isNull()).select("nn").first()
+    numeric = F.col("column_name").isin(nums)
     per_col = per_col.select(
-        "column_name", "distinct_values", "nn",
-        F.when(~F.col("column_name").isin(nums), F.col("top.value")).alias("top_value"),
-        F.when(~F.col("column_name").isin(nums),
-               F.lit(100.0) * F.col("top.n") / F.col("nn")).alias("top_pct"))
+        "column_name", "distinct_values", "nn", F.when(~numeric, F.col("top.value"))
+        .alias("top_value"), F.when(~numeric, F.lit(100.0) * F.col("top.n") / F.col("nn"))
+        .alias("top_pct"))
     # One row per column of the input: its position in the schema.
     pos = df.sparkSession.createDataFrame([(i + 1, c) for i, c in enumerate(df.columns)],
                                           "position int, column_name string")
     parts = pos.join(per_col, "column_name", "left")
     if nums:
-        value = F.coalesce(F.col("whole").cast("double"), F.col("real"))
-        num_counts = (counts.where(F.col("column_name").isin(nums))
-                      .select("column_name", value.alias("value"), F.col("n").alias("cnt"))
-                      .where(~F.isnan("value")))
-        mom = moments_from_counts(num_counts).select("column_name", "mean", "skew")
-        med = quantiles_from_counts(num_counts, ["column_name"], [0.5]).select(
-            "column_name", F.col("value").alias("median"))
-        parts = parts.join(mom, "column_name", "left").join(med, "column_name", "left")
+        parts = parts.join(describe_numeric(df, nums, probs=[0.5]).select(
+            "column_name", "mean", F.col("q1").alias("median"), "skew"), "column_name", "left")
     else:
         parts = parts.select("*", *[F.lit(None).cast("double").alias(c)
-                                    for c in ("mean", "skew", "median")])
-    kind = F.when(F.col("column_name").isin(nums), "numeric").otherwise("other")
+                                    for c in ("mean", "median", "skew")])
     nn = F.coalesce(F.col("nn"), F.lit(0)).cast("long")
     return parts.select(
-        "position", "column_name", kind.alias("kind"),
-        (F.lit(rows).cast("long") - nn).alias("missing"), nn.alias("non_null"),
+        "position", "column_name", F.when(numeric, "numeric").otherwise("other").alias("kind"),
+        (F.lit(rows["nn"] if rows else 0).cast("long") - nn).alias("missing"),
+        nn.alias("non_null"),
         F.coalesce(F.col("distinct_values"), F.lit(0)).alias("distinct_values"),
         "mean", "median", "skew", "top_value", "top_pct")
 
@@ -360,44 +316,25 @@ def auto_insights(df: DataFrame, n_numeric: int = 3, n_text: int = 2) -> DataFra
     texts = string_columns(df.schema)[:n_text]
     head = df.agg(F.count(F.lit(1)).alias("rows"),
                   F.coalesce(F.sum(null_cells(df.schema)), F.lit(0)).alias("cells"))
+
     def finding(kind, label, value):
         return F.struct(F.lit(kind).alias("kind"),
                         F.lit(None).cast("string").alias("column_name"),
                         F.lit(label).alias("label"), value.cast("double").alias("value"))
 
-    shape = head.select(F.inline(F.array(
+    out = head.select(F.inline(F.array(
         finding("shape", "rows", F.col("rows")),
         finding("shape", "columns", F.lit(len(df.columns))),
         finding("missing", "cells", F.col("cells")))))
-    parts = [shape]
-    if nums or texts:
-        # Skews and top values come from one count table over the chosen columns.
-        counts = materialize(typed_value_counts(df, nums + texts))
     if nums:
-        value = F.coalesce(F.col("whole").cast("double"), F.col("real"))
-        num_counts = (counts.where(F.col("column_name").isin(nums))
-                      .select("column_name", value.alias("value"), F.col("n").alias("cnt"))
-                      .where(~F.isnan("value")))
-        mom = moments_from_counts(num_counts)
-        # One row per chosen column: keeps every column, also one without values.
-        pos = df.sparkSession.createDataFrame([(c,) for c in nums], "column_name string")
-        sk = pos.join(mom, "column_name", "left").select(
+        out = out.unionByName(moments(df, nums).select(
             F.lit("skew").alias("kind"), "column_name",
-            shape_label(F.col("skew")).alias("label"), F.col("skew").alias("value"))
-        parts.append(sk)
+            shape_label(F.col("skew")).alias("label"), F.col("skew").alias("value")))
     if texts:
-        # Top value per column; columns without any value give no finding.
-        top = counts.where(F.col("column_name").isin(texts)).groupBy("column_name").agg(
-            F.sum("n").alias("non_null"),
-            F.min_by(F.struct(F.col("text").alias("value"), "n"),
-                     F.struct((-F.col("n")).alias("k"), F.col("text"))).alias("top"))
-        tops = top.select(F.lit("top").alias("kind"), "column_name",
-                          F.col("top.value").alias("label"),
-                          (F.lit(100.0) * F.col("top.n") / F.col("non_null")).alias("value"))
-        parts.append(tops)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        # Columns without any value give no finding.
+        out = out.unionByName(most_frequent(df, texts).select(
+            F.lit("top").alias("kind"), "column_name", F.col("value").alias("label"),
+            (F.lit(100.0) * F.col("n") / F.col("non_null")).alias("value")))
     return out
 
 

@@ -1,23 +1,31 @@
 """Exact and approximate quantiles that scale past one task's memory.
 
-``percentile`` in Spark keeps every distinct value of a group in one aggregation buffer,
-which fails for a global median over billions of distinct values. :func:`exact_quantiles`
-instead works on the table of distinct values with their counts (a map-side combined
-aggregate, so a value repeated a billion times costs one row) and narrows each wanted rank
-to a value window holding at most ``max_task_values`` distinct values before it ranks them.
-Narrowing uses sketch cut points (``percentile_approx``) inside the current window, so every
-round is a single distributed pass, and only tiny per-rank tables reach the driver.
+``percentile`` in Spark keeps every distinct value of a group in one aggregation buffer, which
+fails for a median over billions of values. :func:`exact_quantiles` reads the table twice instead.
+The first pass builds one mergeable sketch per group, which bounds where each wanted rank lies. The
+second one counts what lies below and between the bounds, and ranks only the values between them.
+Where all groups are small, the second pass sorts them as they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest per-rank state (rows) that is shipped to every task instead of shuffled.
-BROADCAST_STATE_ROWS = 200_000
+from tablework.operators.relational import attach_groups
+from tablework.session import materialize
+
+SKETCH_SIZE = 4096
+# Equal shares of the values at which a sketch is asked.
+CUTS = 1024
+# A group of up to this many values is sorted as a whole.
+SMALL_GROUP = 50_000
+# Errors allowed on each side of a wanted rank; one beyond that leads to another pass.
+SAFETY = 3
+# Values between two bounds that one task may rank; more are narrowed down by another pass.
+MOST_RANKED = 2_000_000
 
 
 def long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -28,144 +36,130 @@ def long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -
     return out.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
+def rank_error(sketch_size: int) -> float:
+    """Published error of a rank in a sketch, as a share of the values, at 99% confidence."""
+    return 2.296 / sketch_size ** 0.9723
+
+
+def summarize(long: DataFrame, keys: Sequence[str], also: Sequence[Column] = (),
+              sketch_size: int = SKETCH_SIZE) -> DataFrame:
+    """One stored row per group of ``(keys..., value)``: n, sketch and ``also``, from one pass."""
+    return materialize(long.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double("value", sketch_size)
+        .alias("sketch"), *also))
+
+
+def _bounds(sketch: Column, rank: Column, n: Column, error: float) -> tuple[Column, Column]:
+    """Values that surely lie at or before a 0-based rank (fractions allowed), and at or after.
+
+    Sketches are asked at fixed shares only, so a rank lies between two of them.
+    """
+    shares = F.expr(f"array({', '.join(f'{i / CUTS}D' for i in range(CUTS + 1))})")
+    cuts = F.kll_sketch_get_quantile_double(sketch, shares)
+    low = F.floor(((F.floor(rank) + 0.5) / n - error) * CUTS).cast("int")
+    high = F.ceil(((F.ceil(rank) + 0.5) / n + error) * CUTS).cast("int")
+    return (F.get(cuts, F.greatest(low, F.lit(0))), F.get(cuts, F.least(high, F.lit(CUTS))))
+
+
+def _between(low: Column, high: Column, position: Column) -> Column:
+    return low + (position - F.floor(position)) * (high - low)
+
+
+def quantiles_of(long: DataFrame, summary: DataFrame, keys: Sequence[str],
+                 probs: Sequence[float], sketch_size: int = SKETCH_SIZE,
+                 most_ranked: int = MOST_RANKED, small: int | None = None,
+                 safety: float = SAFETY) -> DataFrame:
+    """Exact quantiles ``(keys..., q0, q1...)`` of ``(keys..., value)``, one column per probability.
+
+    ``summary`` comes from :func:`summarize` over the same rows. A task ranks at most about
+    ``most_ranked`` different values per probability.
+    """
+    error = rank_error(sketch_size) * safety
+    keys, count = list(keys), range(len(probs))
+    n = F.col("n")
+    position = [F.lit(float(q)) * (n - 1) for q in probs]
+    largest = summary.agg(F.max("n")).first()[0] or 0
+    if largest <= (SMALL_GROUP if small is None else small):
+        values = F.percentile("value", F.array(*[F.lit(float(q)) for q in probs]))
+        return long.groupBy(*keys).agg(values.alias("all")).select(
+            *keys, *[F.get("all", i).alias(f"q{i}") for i in count])
+
+    bounds = summary.select(*keys, *[
+        column.alias(f"{name}{i}") for i, p in enumerate(position)
+        for name, column in zip(("low", "high"), _bounds(F.col("sketch"), p, n, error))])
+    share = 2 * (error + 1 / CUTS)
+    between = share * largest
+    while between > most_ranked and share < 0.5:
+        bounds = _narrow(long, bounds, keys, probs, sketch_size, error)
+        between *= share
+
+    # Values outside all bounds count at the nearest bound below them.
+    value = F.col("value")
+    inside = F.lit(False)
+    for i in count:
+        inside = inside | value.between(F.col(f"low{i}"), F.col(f"high{i}"))
+    below = [F.when(value > F.col(f"high{i}"), F.col(f"high{i}")) for i in count]
+    below = F.greatest(*below) if len(below) > 1 else below[0]
+    placed = attach_groups(long, materialize(bounds), keys, ["value"]).select(
+        *keys, inside.alias("inside"), F.when(inside, value).otherwise(below).alias("value"))
+    counts = placed.groupBy(*keys, "value", "inside").agg(F.count(F.lit(1)).alias("cnt"))
+    group = Window.partitionBy(*keys)
+    ordered = group.orderBy(F.asc_nulls_first("value"), F.desc("inside")).rowsBetween(
+        Window.unboundedPreceding, 0)
+    ranked = counts.select(*keys, "inside", "value", "cnt", F.sum("cnt").over(ordered).alias("end"),
+                           F.sum("cnt").over(group).alias("n"))
+
+    def pick(rank: Column) -> Column:
+        return F.max(F.when(F.col("inside") & (rank < F.col("end"))
+                            & (rank >= F.col("end") - F.col("cnt")), F.col("value")))
+
+    picked = ranked.groupBy(*keys).agg(F.max("n").alias("n"), *[column for i, p in enumerate(
+        position) for column in (pick(F.floor(p)).alias(f"a{i}"), pick(F.ceil(p)).alias(f"b{i}"))])
+    out = materialize(picked.select(*keys, *[_between(F.col(f"a{i}"), F.col(f"b{i}"), p)
+                                             .alias(f"q{i}") for i, p in enumerate(position)]))
+    missed = F.lit(False)
+    for i in count:
+        missed = missed | F.col(f"q{i}").isNull()
+    if out.where(missed).isEmpty():
+        return out
+    return quantiles_of(long, summary, keys, probs, sketch_size, most_ranked, small, safety * 4)
+
+
+def _narrow(long: DataFrame, bounds: DataFrame, keys: list[str], probs: Sequence[float],
+            sketch_size: int, error: float) -> DataFrame:
+    """Closer bounds, from sketches of only the values between the present ones."""
+    value, aggregates = F.col("value"), []
+    for i in range(len(probs)):
+        low, high = F.col(f"low{i}"), F.col(f"high{i}")
+        held = F.when(value.between(low, high), value)
+        aggregates += [F.count_if(value < low).alias(f"before{i}"), F.count(held).alias(f"in{i}"),
+                       F.kll_sketch_agg_double(held, sketch_size).alias(f"sketch{i}")]
+    found = materialize(attach_groups(long, materialize(bounds), keys, ["value"]).groupBy(*keys)
+                        .agg(F.count(F.lit(1)).alias("n"), *aggregates))
+    closer = []
+    for i, q in enumerate(probs):
+        rank = F.lit(float(q)) * (F.col("n") - 1) - F.col(f"before{i}")
+        low, high = _bounds(F.col(f"sketch{i}"), rank, F.col(f"in{i}"), error)
+        closer += [low.alias(f"low{i}"), high.alias(f"high{i}")]
+    return found.select(*keys, *closer)
+
+
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                    by: Sequence[str] = (), max_task_values: int = 1_000_000,
-                    cut_points: int = 256) -> DataFrame:
+                    by: Sequence[str] = (), sketch_size: int = SKETCH_SIZE,
+                    most_ranked: int = MOST_RANKED, small: int | None = None) -> DataFrame:
     """Exact interpolated quantiles: ``(by..., column_name, q, value)``.
 
     ``value`` at probability ``q`` is the order statistic at position ``q * (n - 1)`` with
     linear interpolation between neighbours, matching pandas and NumPy's default. Groups with
     no values give no rows.
     """
-    keys = list(by) + ["column_name"]
+    keys = [*by, "column_name"]
     long = long_values(df, columns, by)
-    # When every group has few distinct values, Spark's exact ``percentile`` (whose buffer
-    # holds one entry per distinct value) is bounded and is the fastest plan.
-    widest = long.groupBy(*keys).agg(F.approx_count_distinct("value", 0.02).alias("d")) \
-        .agg(F.max("d")).first()[0]
-    if widest is None or widest <= max_task_values // 2:
-        arr = F.array(*[F.lit(float(q)) for q in probs])
-        agg = long.groupBy(*keys).agg(F.percentile("value", arr).alias("vals"))
-        return agg.select(*keys, F.posexplode("vals").alias("i", "value")).select(
-            *keys, F.element_at(arr, F.col("i") + 1).alias("q"), "value")
-    counts = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("cnt"))
-    return quantiles_from_counts(counts, keys, probs, max_task_values, cut_points)
-
-
-def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], probs: Sequence[float],
-                          max_task_values: int = 1_000_000,
-                          cut_points: int = 256) -> DataFrame:
-    """Exact quantiles from a ``(keys..., value, cnt)`` table of distinct values."""
-    keys = list(keys)
-    totals = counts.groupBy(*keys).agg(F.sum("cnt").alias("n"), F.count(F.lit(1)).alias("d"))
-    widest = totals.agg(F.max("d")).first()[0]
-    if widest is None or widest <= max_task_values // 2:
-        # Every group's distinct values fit one buffer: Spark's exact ``percentile`` with the
-        # counts as frequencies gives the same interpolated values in one aggregate.
-        arr = F.array(*[F.lit(float(q)) for q in probs])
-        agg = counts.groupBy(*keys).agg(F.percentile("value", arr, F.col("cnt")).alias("vals"))
-        return agg.select(*keys, F.posexplode("vals").alias("i", "value")).select(
-            *keys, F.element_at(arr, F.col("i") + 1).alias("q"), "value")
-    qs = F.explode(F.array(*[F.lit(float(q)) for q in probs])).alias("q")
-    targets = (totals.select(*keys, "n", "d", qs)
-               .withColumn("pos", F.col("q") * (F.col("n") - 1))
-               .withColumn("r_lo", F.floor("pos").cast("long"))
-               .withColumn("r_hi", F.ceil("pos").cast("long")))
-    ranks = (targets.select(*keys, "d", F.explode(F.array("r_lo", "r_hi")).alias("rank"))
-             .distinct())
-    # Window state per wanted rank: values in [lo, hi] (NULL = unbounded), ``below`` values
-    # lie under the window.
-    state = ranks.select(*keys, "rank", F.col("d").alias("width"),
-                         F.lit(None).cast("double").alias("lo"),
-                         F.lit(None).cast("double").alias("hi"),
-                         F.lit(0).cast("long").alias("below"))
-    last = None
-    while True:
-        widest, n_state = state.agg(F.max("width"), F.count(F.lit(1))).first()
-        # The per-rank state is broadcast only while its row count is provably small.
-        small = n_state <= BROADCAST_STATE_ROWS
-        if widest is None or widest <= max_task_values:
-            break
-        if last is not None and widest >= last:
-            cut_points *= 2
-        last = widest
-        # The state is small (a few rows per group); a reliable checkpoint cuts its lineage.
-        from tablework.session import ensure_checkpoint_dir
-        ensure_checkpoint_dir(counts.sparkSession)
-        state = _narrow(counts, state, keys, cut_points, small).checkpoint(eager=True)
-    picked = _pick(counts, state, keys, small)
-
-    def side(tag):
-        return picked.select(*[F.col(k).alias(f"_{tag}{i}") for i, k in enumerate(keys)],
-                             F.col("rank").alias(f"_{tag}_rank"), F.col("v").alias(f"v_{tag}"))
-
-    lo, hi = side("lo"), side("hi")
-    # Group keys match NULL to NULL, so a NULL group keeps its quantiles.
-    on_lo = _and([targets[k].eqNullSafe(lo[f"_lo{i}"]) for i, k in enumerate(keys)]
-                 + [targets["r_lo"] == lo["_lo_rank"]])
-    on_hi = _and([targets[k].eqNullSafe(hi[f"_hi{i}"]) for i, k in enumerate(keys)]
-                 + [targets["r_hi"] == hi["_hi_rank"]])
-    return (targets.join(lo, on_lo).join(hi, on_hi)
-            .select(*[targets[k] for k in keys], "q",
-                    (F.col("v_lo") + (F.col("pos") - F.col("r_lo")) *
-                     (F.col("v_hi") - F.col("v_lo"))).alias("value")))
-
-
-def _in_window(counts: DataFrame, state: DataFrame, keys: list[str], small: bool) -> DataFrame:
-    side = state.select(*[F.col(k).alias(f"_s_{i}") for i, k in enumerate(keys)],
-                        "rank", "lo", "hi", "below")
-    cond = [F.col(k).eqNullSafe(F.col(f"_s_{i}")) for i, k in enumerate(keys)]
-    cond.append(F.col("lo").isNull() | (F.col("value") >= F.col("lo")))
-    cond.append(F.col("hi").isNull() | (F.col("value") <= F.col("hi")))
-    joined = counts.join(F.broadcast(side) if small else side,
-                         _and(cond))
-    return joined.select(*keys, "value", "cnt", "rank", "lo", "hi", "below")
-
-
-def _and(conds):
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return out
-
-
-def _pick(counts: DataFrame, state: DataFrame, keys: list[str], small: bool) -> DataFrame:
-    """Rank the few values left in each window and return ``(keys..., rank, v)``."""
-    rows = _in_window(counts, state, keys, small)
-    w = (Window.partitionBy(*keys, "rank").orderBy("value")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cum = rows.withColumn("end", F.col("below") + F.sum("cnt").over(w))
-    hit = cum.where((F.col("end") - F.col("cnt") <= F.col("rank")) & (F.col("rank") < F.col("end")))
-    return hit.select(*keys, "rank", F.col("value").alias("v"))
-
-
-def _narrow(counts: DataFrame, state: DataFrame, keys: list[str], cut_points: int,
-            small: bool) -> DataFrame:
-    """One refinement pass: shrink every wide window to the sketch bucket holding its rank."""
-    rows = _in_window(counts, state, keys, small)
-    fracs = F.array(*[F.lit(i / cut_points) for i in range(1, cut_points)])
-    gk = keys + ["rank", "lo", "hi", "below"]
-    cuts = rows.groupBy(*gk).agg(F.percentile_approx("value", fracs, 100 * cut_points)
-                                 .alias("cuts"))
-    cuts = cuts.withColumn("cuts", F.array_distinct("cuts"))
-    cuts = cuts.select(*[F.col(k).alias(f"_c_{i}") for i, k in enumerate(gk)], "cuts")
-    cuts = F.broadcast(cuts) if small else cuts
-    tagged = rows.join(cuts, _and([F.col(k).eqNullSafe(F.col(f"_c_{i}"))
-                                   for i, k in enumerate(gk)]))
-    tagged = tagged.select(*gk, "value", "cnt", "cuts")
-    tagged = tagged.withColumn(
-        "bucket", F.size(F.filter("cuts", lambda c: c < F.col("value"))))
-    buckets = tagged.groupBy(*gk, "bucket").agg(
-        F.sum("cnt").alias("bc"), F.count(F.lit(1)).alias("bd"),
-        F.min("value").alias("bmin"), F.max("value").alias("bmax"))
-    w = (Window.partitionBy(*gk).orderBy("bucket")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    buckets = buckets.withColumn("end", F.col("below") + F.sum("bc").over(w))
-    chosen = buckets.where((F.col("end") - F.col("bc") <= F.col("rank"))
-                           & (F.col("rank") < F.col("end")))
-    return chosen.select(*keys, "rank", F.col("bd").alias("width"),
-                         F.col("bmin").alias("lo"), F.col("bmax").alias("hi"),
-                         (F.col("end") - F.col("bc")).alias("below"))
+    wide = quantiles_of(long, summarize(long, keys, sketch_size=sketch_size), keys, probs,
+                        sketch_size, most_ranked, small)
+    return wide.select(*keys, F.inline(F.array(*[
+        F.struct(F.lit(float(q)).alias("q"), F.col(f"q{i}").alias("value"))
+        for i, q in enumerate(probs)])))
 
 
 def exact_median_table(df: DataFrame, columns: Sequence[str],

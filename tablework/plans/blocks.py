@@ -14,7 +14,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablework.functions.columns import conform
+from tablework.functions.columns import conform, null_cells
 from tablework.operators import clean, distribution, features as fe, models, profile
 from tablework.operators.timeseries import equal_width_bins
 from tablework.sources.tables import read_table
@@ -72,11 +72,13 @@ FROM d, c
 
 def cleaning_summary(raw: DataFrame) -> dict:
     """Rows loaded, NULL cells, duplicates removed, capped columns and rows kept."""
-    head = raw.agg(F.count(F.lit(1)).alias("rows"), clean.missing_cells(raw).alias("cells")).first()
-    distinct = clean.dedupe(raw).count()
-    return {"rows_loaded": head["rows"], "missing_cells": head["cells"],
-            "duplicates_removed": head["rows"] - distinct, "capped_columns": list(CAPPED),
-            "rows_clean": distinct}
+    per_row = raw.groupBy(clean.row_fingerprint(raw.columns).alias("_row")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(null_cells(raw.schema)).alias("cells"))
+    found = per_row.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.coalesce(
+        F.sum("cells"), F.lit(0)).alias("cells"), F.count(F.lit(1)).alias("distinct")).first()
+    return {"rows_loaded": found["rows"], "missing_cells": found["cells"],
+            "duplicates_removed": found["rows"] - found["distinct"],
+            "capped_columns": list(CAPPED), "rows_clean": found["distinct"]}
 
 
 def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -264,7 +264,8 @@ def group_median(spark: SparkSession, folder: str) -> DataFrame:
     med = exact_quantiles(df, [LABEL], [0.5], ["neighborhood"]).select(
         "neighborhood", F.col("value").alias("median_price"))
     n = df.groupBy("neighborhood").agg(F.count(F.lit(1)).alias("n"))
-    out = med.join(n, "neighborhood")
+    # A NULL neighborhood is one like any other.
+    out = med.join(n, med["neighborhood"].eqNullSafe(n["neighborhood"])).drop(n["neighborhood"])
     # One row per neighborhood: ranking the small result in one task is cheap.
     out = out.withColumn("rank", F.row_number().over(
         Window.orderBy("median_price", "neighborhood")))

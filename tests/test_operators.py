@@ -38,8 +38,8 @@ def test_exact_quantiles_refinement_rounds_agree_with_numpy(spark):
                                "g int, x double")
     probs = [0.0, 0.1, 0.5, 0.9, 1.0]
     # A tiny per-task limit forces several narrowing rounds.
-    rows = quantiles.exact_quantiles(df, ["x"], probs, by=["g"], max_task_values=40,
-                                     cut_points=16).collect()
+    rows = quantiles.exact_quantiles(df, ["x"], probs, by=["g"], sketch_size=200, most_ranked=40,
+                                     small=10).collect()
     for r in rows:
         want = np.quantile(xs[groups == r["g"]], r["q"])
         assert r["value"] == pytest.approx(want, abs=1e-12)
@@ -280,13 +280,13 @@ def test_describe_numeric_groups_match_numpy(spark):
     assert got["one"]["std"] is None and got["one"]["skew"] is None and got["one"]["n"] == 1
 
 
-def test_counted_quantiles_keep_a_null_group_when_narrowing(spark):
+def test_quantiles_keep_a_null_group_when_narrowing(spark):
     rng = np.random.default_rng(8)
     rows = [(g, float(v)) for g, v in zip(rng.choice(["a", None], 400), rng.normal(size=400))]
     df = spark.createDataFrame(rows, "g string, x double")
     got = {(r["g"], r["q"]): r["value"] for r in
-           quantiles.exact_quantiles(df, ["x"], [0.1, 0.5, 0.9], by=["g"], max_task_values=8,
-                                     cut_points=4).collect()}
+           quantiles.exact_quantiles(df, ["x"], [0.1, 0.5, 0.9], by=["g"], sketch_size=200,
+                                     most_ranked=8, small=10).collect()}
     for g in ("a", None):
         v = np.array([x for k, x in rows if k == g])
         for q in (0.1, 0.5, 0.9):

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from tablework.operators import profile, timeseries
-from tablework.operators.quantiles import quantiles_from_counts
+from tablework.operators.quantiles import exact_quantiles
 from tablework.plans import catalog, houses, passengers, prices, retail
 from oracle import check
 from tablework.sources.csv import read_csv, write_csv
@@ -77,10 +77,10 @@ def test_preparation_takes_any_level_name(spark, sf_tiny):
     assert (row["neighborhood_index"], row["unseen"], row["condition_code"]) == (0, False, 2)
 
 
-@pytest.mark.parametrize("cut_points", [2, 16])
-def test_quantiles_narrow_until_they_fit(spark, cut_points):
-    counts = spark.range(3000).selectExpr("'a' AS k", "CAST(id AS double) AS value", "1L AS cnt")
-    got = quantiles_from_counts(counts, ["k"], [0.5], max_task_values=5, cut_points=cut_points)
+@pytest.mark.parametrize("sketch_size", [8, 200])
+def test_quantiles_narrow_until_they_fit(spark, sketch_size):
+    values = spark.range(3000).selectExpr("CAST(id AS double) AS x")
+    got = exact_quantiles(values, ["x"], [0.5], sketch_size=sketch_size, most_ranked=5, small=5)
     assert [r["value"] for r in got.collect()] == [1499.5]
 
 
