@@ -16,9 +16,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRegression,
                                    RandomForestRegressor)
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablework.functions.columns import seeded_hash
+from tablework.operators.relational import global_row_number
+from tablework.session import materialize
+
 FEATURES = "features"
 
 # Settings of the candidate regressors.
@@ -183,50 +187,61 @@ def importances(model, features: Sequence[str], k: int = 15) -> list[tuple[str,
     return [(features[i], float(imp[i]), r + 1) for r, i in enumerate(order)]
 
 
-def permutation_drops(test: DataFrame, key: str, features: Sequence[str],
-                      coefficients: Sequence[float], intercept: float, label: str,
+# Rows of a block in which shuffled values are looked up.
+SHUFFLE_BLOCK = 100_000
+
+
+def next_rows(rows: DataFrame, key: str, columns: Sequence[str], count: int, seed: int,
+              block: int = SHUFFLE_BLOCK) -> DataFrame:
+    """Add ``_next``: ``columns`` of the ``count`` rows after each one in a seeded random order.
+
+    The order is a circle and depends on ``seed`` and ``key`` only. Rows are numbered once and
+    sorted in blocks; the first rows of a block are also sent to the block before it.
+    """
+    numbered = global_row_number(rows, [seeded_hash(seed, F.col(key)), F.col(key)], "_place",
+                                 kind="long").withColumn("_place", F.col("_place") - 1)
+    size = rows.count()
+    blocks = max(size // max(block, count), 1)
+
+    def block_of(place: Column) -> Column:
+        return F.floor(place * blocks / max(size, 1))
+
+    own = F.struct(block_of(F.col("_place")).alias("block"), F.col("_place").alias("at"),
+                   F.lit(True).alias("own"))
+    wraps = F.col("_place") < count
+    ahead = F.when(wraps | (block_of(F.col("_place") - count) < own["block"]), F.struct(
+        F.when(wraps, blocks - 1).otherwise(own["block"] - 1).alias("block"),
+        F.when(wraps, F.col("_place") + size).otherwise(F.col("_place")).alias("at"),
+        F.lit(False).alias("own")))
+    sent = numbered.withColumn("_to", F.explode(F.array_compact(F.array(own, ahead))))
+    after = Window.partitionBy("_to.block").orderBy("_to.at").rowsBetween(1, count)
+    found = F.collect_list(F.struct(*columns)).over(after)
+    return sent.withColumn("_next", found).where("_to.own").drop("_to", "_place")
+
+
+def permutation_drops(model, test: DataFrame, key: str, features: Sequence[str], label: str,
                       repeats: int = 10, seed: int = 42) -> DataFrame:
-    """Drop in R2 when one feature is permuted, for a linear model, per (feature, repeat).
+    """Drop in R2 when one feature is shuffled, for any fitted model: ``(feature, rep, drop)``.
 
-    The permutation of repeat r rotates the feature by one position in the order of a
-    seeded hash of (seed, feature, r, key); rotation is done within hash-range buckets and
-    stitched across buckets, so no task orders the whole table.
+    The test rows are put in a seeded random order once. In repeat r each row takes the feature's
+    value from the row r places on, so rows are shuffled once, not once per feature and repeat;
+    the copies to predict are made and summed up where the rows are.
     """
-    from tablework.functions.columns import seeded_hash
-    pred = F.lit(float(intercept))
-    for f, w in zip(features, coefficients):
-        pred = pred + F.lit(float(w)) * F.col(f)
-    base = test.select(key, label, *features).withColumn("_pred", pred)
-    combos = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(i).alias("fi"),
-                                F.lit(r).alias("rep"))
-                       for i, f in enumerate(features) for r in range(1, repeats + 1)])
-    coef_map = F.create_map(*[x for f, w in zip(features, coefficients)
-                              for x in (F.lit(f), F.lit(float(w)))])
-    long = base.select(key, label, "_pred", *features, F.inline(combos))
-    long = long.withColumn("_x", F.element_at(
-        F.array(*[F.col(f).cast("double") for f in features]), F.col("fi") + 1))
-    long = long.withColumn("_h", seeded_hash(seed, F.col("feature"), F.col("rep"), F.col(key)))
-    n = test.count()
-    buckets = max(1, -(-n // 1_000_000))
-    long = long.withColumn("_b", (F.col("_h") * buckets / F.lit(4294967296.0)).cast("int"))
-    w = Window.partitionBy("feature", "rep", "_b").orderBy("_h", key)
-    long = long.withColumn("_next", F.lead("_x").over(w))
-    firsts = long.groupBy("feature", "rep", "_b").agg(
-        F.min_by("_x", F.struct("_h", key)).alias("_first"))
-    # One row per (feature, repeat, bucket): wrap each bucket to the next one's first value.
-    wb = Window.partitionBy("feature", "rep").orderBy("_b")
-    firsts = firsts.withColumn("_carry", F.coalesce(
-        F.lead("_first").over(wb), F.first("_first").over(wb.rowsBetween(
-            Window.unboundedPreceding, Window.unboundedFollowing))))
-    long = long.join(F.broadcast(firsts.select("feature", "rep", "_b", "_carry"))
-                     if buckets * len(features) * repeats < 200_000 else
-                     firsts.select("feature", "rep", "_b", "_carry"), ["feature", "rep", "_b"])
-    xp = F.coalesce(F.col("_next"), F.col("_carry"))
-    long = long.withColumn("_pp", F.col("_pred") + F.element_at(coef_map, F.col("feature"))
-                           * (xp - F.col("_x")))
-    r2 = long.groupBy("feature", "rep").agg(
-        (1 - F.sum((F.col(label) - F.col("_pred")) ** 2) /
-         (F.var_pop(label) * F.count(F.lit(1)))).alias("r2_base"),
-        (1 - F.sum((F.col(label) - F.col("_pp")) ** 2) /
-         (F.var_pop(label) * F.count(F.lit(1)))).alias("r2_perm"))
-    return r2.withColumn("drop", F.col("r2_base") - F.col("r2_perm"))
+    error = (F.col(label) - F.col("prediction")) ** 2
+    rows = materialize(model.transform(test.select(key, label, *features)).select(
+        key, label, *features, error.alias("_error")))
+    ready = materialize(next_rows(rows, key, features, repeats, seed))
+    n, variance = rows.agg(F.count(F.lit(1)), F.var_pop(label)).first()
+    trials = F.array(*[F.struct(F.lit(f).alias("_feature"), F.lit(r).alias("_rep"))
+                       for f in features for r in range(1, repeats + 1)])
+    # With few rows the circle is shorter than the number of repeats.
+    taken = F.get("_next", (F.col("_rep") - 1) % max(min(n - 1, repeats), 1))
+    tried = ready.select(label, "_error", *features, "_next", F.inline(trials)).select(
+        "_feature", "_rep", "_error", label, *[F.when(F.col("_feature") == f, taken[f])
+                                               .otherwise(F.col(f)).alias(f) for f in features])
+    # Row by row, a feature without effect adds exactly nothing. Sums of fractions depend on their
+    # order beyond the digits kept.
+    worse = model.transform(tried).groupBy(F.col("_feature").alias("feature"), F.col("_rep").alias(
+        "rep")).agg(F.sum(error - F.col("_error")).alias("worse"))
+    return worse.select("feature", "rep", F.round(F.try_divide(
+        F.col("worse"), F.lit((variance or 0.0) * n)), 10).alias("drop"))

@@ -21,7 +21,7 @@ SKETCH_SIZE = 4096
 # Equal shares of the values at which a sketch is asked.
 CUTS = 1024
 # A group of up to this many values is sorted as a whole.
-SMALL_GROUP = 50_000
+SMALL_GROUP = 200_000
 # Errors allowed on each side of a wanted rank; one beyond that leads to another pass.
 SAFETY = 3
 # Values between two bounds that one task may rank; more are narrowed down by another pass.

@@ -601,15 +601,29 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def permutation_importance(spark: SparkSession, folder: str, repeats: int = 10) -> DataFrame:
-    """Mean and spread of the test R2 drop when each feature of the linear model is shuffled."""
-    model, _, test, _ = _linear_test_predictions(spark, folder)
-    lr = model.stages[-1]
-    drops = models.permutation_drops(test, "house_id", LINEAR_FEATURES,
-                                     list(lr.coefficients.toArray()), lr.intercept, LABEL,
-                                     repeats)
-    out = drops.groupBy("feature").agg(F.avg("drop").alias("mean_drop"),
-                                       F.stddev_pop("drop").alias("std_drop"))
-    return conform(out, "feature string, mean_drop double, std_drop double")
+    """Mean and spread of the test R2 drop when one feature is shuffled.
+
+    For the linear model and for the best tree model, the one with the lowest test RMSE.
+    """
+    linear, _, linear_test, _ = _linear_test_predictions(spark, folder)
+    train, test, feats = _tree_inputs(spark, folder)
+    fitted = models.fit_many(tree_candidates(feats), train, parallelism=3)
+    train.unpersist()
+
+    def rmse(name: str) -> float:
+        error = F.col(LABEL) - F.col("prediction")
+        return fitted[name].transform(test).agg(F.sqrt(F.avg(error ** 2))).first()[0]
+
+    best = fitted[min(sorted(fitted), key=rmse)]
+    drops = None
+    for name, model, rows, features in (("linear", linear, linear_test, LINEAR_FEATURES),
+                                        ("tree", best, test, feats)):
+        part = models.permutation_drops(model, rows, "house_id", features, LABEL, repeats)
+        part = part.withColumn("model", F.lit(name))
+        drops = part if drops is None else drops.unionByName(part)
+    out = drops.groupBy("model", "feature").agg(F.avg("drop").alias("mean_drop"),
+                                                F.stddev_pop("drop").alias("std_drop"))
+    return conform(out, "model string, feature string, mean_drop double, std_drop double")
 
 
 def _residuals(spark, folder):

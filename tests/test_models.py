@@ -117,7 +117,8 @@ def test_permutation_drop_expectation(spark):
     df = spark.createDataFrame([(i, float(a), float(b), float(c))
                                 for i, (a, b, c) in enumerate(zip(x1, x2, y))],
                                "id long, x1 double, x2 double, y double")
-    drops = models.permutation_drops(df, "id", ["x1", "x2"], [2.0, 0.5], 0.0, "y", repeats=5)
+    model = models.pipeline(["x1", "x2"], models.linear("y")).fit(df)
+    drops = models.permutation_drops(model, df, "id", ["x1", "x2"], "y", repeats=5)
     got = {r["feature"]: r["m"] for r in drops.groupBy("feature").agg(F.avg("drop").alias("m"))
            .collect()}
     vy = y.var()
@@ -125,6 +126,34 @@ def test_permutation_drop_expectation(spark):
     assert got["x2"] == pytest.approx(2 * 0.25 * x2.var() / vy, rel=0.15)
 
 
+@pytest.mark.parametrize("size,block", [(1, 5), (3, 5), (57, 5), (57, 1000)])
+def test_next_rows_form_one_circle(spark, size, block):
+    df = spark.range(size).select("id", (F.col("id") * 10).alias("x"))
+    rows = models.next_rows(df, "id", ["x"], 5, seed=3, block=block).collect()
+    after = {r["id"]: [n["x"] // 10 for n in r["_next"]] for r in rows}
+    assert sorted(after) == list(range(size))
+    circle, at = [], 0
+    for _ in range(size):
+        circle.append(at)
+        at = after[at][0]
+    assert at == 0 and sorted(circle) == list(range(size))
+    for i, row in enumerate(circle):
+        assert after[row][:size] == [circle[(i + j) % size] for j in range(1, min(size, 5) + 1)]
+
+
+def test_shuffling_a_feature_that_a_tree_ignores_changes_nothing(spark):
+    rng = np.random.default_rng(6)
+    df = spark.createDataFrame([(i, float(a), float(b), float(a > 0)) for i, (a, b) in
+                                enumerate(rng.normal(size=(400, 2)))],
+                               "id long, used double, ignored double, y double")
+    model = models.pipeline(["used", "ignored"], models.tree("y", depth=1)).fit(df)
+    drops = models.permutation_drops(model, df, "id", ["used", "ignored"], "y", repeats=3)
+    got = {(r["feature"], r["rep"]): r["drop"] for r in drops.collect()}
+    assert [got["ignored", r] for r in (1, 2, 3)] == [0, 0, 0]
+    assert min(got["used", r] for r in (1, 2, 3)) > 1
+    assert drops.count() == 6
+
+
 def test_csv_round_trip_keeps_awkward_text(spark):
     # Made-up names with commas, quotes, non-ASCII letters and an empty string.
     rows = [(1, 'Chair, "Deluxe"', "José Müller", 1.5), (2, None, "Ann", None),
