@@ -210,14 +210,16 @@ def kmeans_segments(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 
 def k_sweep(data: DataFrame, ks=range(2, 11)) -> tuple[list, dict]:
     """Inertia and silhouette over all rows per k; returns (rows, labellings by k)."""
-    rows, labels = [], {}
-    for k in ks:
-        lab, cost = segment.kmeans_labels(data, ZXY, k)
-        s, _ = segment.silhouette(lab, ZXY, "customer_id")
-        rows.append((k, cost, s))
-        labels[k] = lab
-    best = max(rows, key=lambda r: (r[2] if r[2] is not None else -2, -r[0]))[0]
-    return [(k, c, s, k == best) for k, c, s in rows], labels
+    ks = list(ks)
+    centres = segment.kmeans_centres(data, ZXY, ks)
+    if not len(centres[ks[0]]):
+        return [], {}
+    labelled = data.withColumns({f"_k{k}": segment.nearest_centre(ZXY, centres[k]) for k in ks})
+    scores, _ = segment.silhouettes(labelled, ZXY, "customer_id", [f"_k{k}" for k in ks])
+    labels = {k: data.withColumn("cluster", segment.nearest_centre(ZXY, centres[k])) for k in ks}
+    costs = {k: segment.inertia(labels[k], ZXY).first()["inertia"] for k in ks}
+    best = max(zip(scores, (-k for k in ks)))
+    return [(k, costs[k], s, (s, -k) == best) for k, s in zip(ks, scores)], labels
 
 
 def choose_cluster_count(spark: SparkSession, folder: str) -> DataFrame:

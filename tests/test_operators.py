@@ -322,7 +322,7 @@ def _brute_silhouette(pts, labels):
     return total / len(pts)
 
 
-def test_silhouette_in_chunks_equals_brute_force(spark):
+def test_silhouette_equals_brute_force(spark):
     rng = np.random.default_rng(7)
     rows = [(i, float(x), float(y), int(c)) for i, (x, y, c) in
             enumerate(zip(rng.normal(size=60), rng.normal(size=60), rng.integers(0, 3, 60)))]
@@ -330,10 +330,26 @@ def test_silhouette_in_chunks_equals_brute_force(spark):
     rows += [(100, 9.0, 9.0, 7)]                  # a row alone in its cluster
     df = spark.createDataFrame(rows, "id long, x double, y double, cluster int")
     want = _brute_silhouette([(r[1], r[2]) for r in rows], [r[3] for r in rows])
-    s1, n1 = segment.silhouette(df, ["x", "y"], "id")
-    s2, n2 = segment.silhouette(df, ["x", "y"], "id", chunk_size=8)
-    assert n1 == n2 == len(rows)
-    assert s1 == pytest.approx(want, abs=1e-12) and s2 == pytest.approx(want, abs=1e-12)
+    score, used = segment.silhouette(df, ["x", "y"], "id")
+    assert used == len(rows)
+    assert score == pytest.approx(want, abs=1e-12)
+
+
+def test_merged_points_keep_silhouettes_and_centres(spark):
+    rng = np.random.default_rng(11)
+    middle = np.array([(0, 0), (4, 1), (1, 5), (6, 6)])
+    own = rng.integers(0, 4, 2500)
+    pts = middle[own] + rng.normal(size=(2500, 2))
+    df = spark.createDataFrame([(i, float(x), float(y), int(c), int(c > 1)) for i, ((x, y), c) in
+                                enumerate(zip(pts, own))],
+                               "id long, x double, y double, a int, b int")
+    exact, _ = segment.silhouettes(df, ["x", "y"], "id", ["a", "b"])
+    assert exact[0] == pytest.approx(_brute_silhouette(pts, own), abs=1e-9)
+    near, used = segment.silhouettes(df, ["x", "y"], "id", ["a", "b"], most=900)
+    assert used == 2500 and near == pytest.approx(exact, abs=0.02)
+    whole, cells = (segment.kmeans_centres(df, ["x", "y"], [4], 5, most=most)[4]
+                    for most in (20_000, 400))
+    assert sorted(map(tuple, cells.round(6))) == sorted(map(tuple, whole.round(6)))
 
 
 def test_inertia_matches_numpy(spark):
