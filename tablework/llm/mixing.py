@@ -14,6 +14,8 @@ from tablework.session import materialize
 BETWEEN_WORDS = r"[\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3
+# Draws tried for each source, of which the one that comes nearest to its target is used.
+DRAWS = 32
 
 
 def word_count(text: Column) -> Column:
@@ -54,28 +56,52 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS,
         F.col("source_size") > 0, target / F.col("source_size")).otherwise(0.0).alias("rate"))
 
 
+def _drawn(number: Column, key: Column, rate: Column) -> Column:
+    """Whether a document gets one more copy in a draw; the chance is the rate's fraction."""
+    share = F.shiftrightunsigned(F.xxhash64(number, key), 11) * F.lit(2.0 ** -53)
+    return share < rate - F.floor(rate)
+
+
+def nearest_draws(sizes: DataFrame, rates: DataFrame, seed: int) -> DataFrame:
+    """The rates with ``draw``: per source the draw whose words come nearest to the target.
+
+    ``sizes`` has source, size and key of every document. All draws are summed up in one pass.
+    """
+    known = rates.withColumnRenamed("source", "_of")
+    tried = sizes.join(broadcast_if_small(known, 256), F.col("source").eqNullSafe(F.col("_of")))
+    more = tried.groupBy("source").agg(F.array(*[
+        F.sum(F.when(_drawn(F.lit(seed + i), F.col("key"), F.col("rate")), F.col("size"))
+              .otherwise(0)) for i in range(DRAWS)]).alias("more"))
+    missing = F.col("target") - F.floor("rate") * F.col("source_size")
+    best = F.array_min(F.transform("more", lambda words, i: F.struct(
+        F.abs(words - missing).alias("off"), i.alias("i"))))["i"]
+    return known.join(more, F.col("_of").eqNullSafe(F.col("source"))).select(
+        "source", "source_size", "target", "rate", (best + seed).alias("draw"))
+
+
 def repetition_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
                     max_repeats: int = MAX_REPEATS, seed: int = 17) -> DataFrame:
     """The documents with how often each enters the mix.
 
     A source's repetition rate is its target over its size. Each document is taken
     ``floor(rate)`` times, and once more with the remaining fraction as probability; the draw is
-    a hash of the seed, the document's id and its text, so reruns and retried tasks agree.
+    a hash of a seed, the document's id and its text, so reruns and retried tasks agree. Of some
+    draws each source uses the one that meets its target best, which matters to small sources.
     Adds size (words), source_size, target and copies; columns of these names are replaced.
     An empty or null text has size 0. Rows equal in id and text are drawn alike.
     """
     added = ("size", "source_size", "target", "copies")
     kept = docs.drop(*added)
-    sized = kept.withColumn("size", word_count(F.col("text")))
-    rates = source_targets(sized.select("source", "size"), weights, max_repeats)
+    key = F.xxhash64("doc_id", "text")
+    sizes = materialize(kept.select("source", word_count(F.col("text")).alias("size"),
+                                    key.alias("key")))
+    rates = materialize(nearest_draws(sizes, source_targets(sizes, weights, max_repeats), seed))
     names = rates.select(F.col("source").alias("_mix_source"), "source_size", "target",
-                         F.col("rate").alias("_mix_rate"))
-    joined = sized.join(broadcast_if_small(names, 256),
-                        F.col("source").eqNullSafe(F.col("_mix_source")))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) * F.lit(2.0 ** -53)
-    whole = F.floor("_mix_rate")
-    copies = F.least(whole + (draw < F.col("_mix_rate") - whole).cast("long"),
-                     F.lit(max_repeats).cast("long"))
+                         F.col("rate").alias("_mix_rate"), F.col("draw").alias("_mix_draw"))
+    joined = kept.withColumn("size", word_count(F.col("text"))).join(
+        broadcast_if_small(names, 256), F.col("source").eqNullSafe(F.col("_mix_source")))
+    again = _drawn(F.col("_mix_draw"), key, F.col("_mix_rate")).cast("long")
+    copies = F.least(F.floor("_mix_rate") + again, F.lit(max_repeats).cast("long"))
     return joined.withColumn("copies", copies).select(*kept.columns, *added)
 
 

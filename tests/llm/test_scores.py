@@ -66,6 +66,24 @@ def test_mix_meets_its_targets_and_repeats(spark):
     assert mixing.mix(corpus.limit(0)).count() == 0
 
 
+def test_small_sources_come_near_their_targets(spark):
+    # Sources of 30 documents whose sizes differ a lot, and one that holds most words.
+    rows = [(i, "w " * (1 + i * i % 190), f"s{i % 12:02}", 1) for i in range(360)]
+    rows += [(1000 + i, "w " * 50, "z", 1) for i in range(3000)]
+    plan = mixing.repetition_plan(spark.createDataFrame(
+        rows, "doc_id long, text string, source string, copies int")).collect()
+    taken, targets = Counter(), {}
+    sizes = Counter()
+    for row in plan:
+        assert row["size"] == len(row["text"].split())
+        assert 0 <= row["copies"] <= 3
+        taken[row["source"]] += row["size"] * row["copies"]
+        sizes[row["source"]] += row["size"]
+        targets[row["source"]] = row["target"]
+    assert all(row["source_size"] == sizes[row["source"]] for row in plan)
+    assert all(abs(taken[s] - targets[s]) < 0.05 * targets[s] for s in targets)
+
+
 def test_preferences_share_their_prompt(spark):
     # Invented chat turns.
     shared = [(0, "user", "hi"), (1, "assistant", "yes <|end|>"), (2, "user", None)]
