@@ -5,6 +5,9 @@ A window is a run of ``length`` words. Windows are counted under their anchor: t
 anchor's count is never below that of its windows. The first pass counts anchors in a count-min
 sketch whose partition sketches are merged; the second one compares only windows whose anchor the
 sketch holds to be repeated. The sketch never misses a repeat, it only lets some others through.
+
+The sketch grows with the texts, so that few others pass at any size. While it is small, every task
+gets all of it. Beyond that it stays a table in segments, and the anchors are sent to the segments.
 """
 
 from __future__ import annotations
@@ -14,15 +17,22 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablework.llm.common import (SECOND_BASE, gram_hashes, mixed, read, run_hashes, text_pieces,
                                   word_hashes, word_spans)
+from tablework.session import materialize
 
 ANCHOR_WORDS = 16
-SKETCH_CELLS = 1 << 26
+# Bytes of text per cell of a sketch row, in which an anchor takes about 80 bytes.
+CELL_BYTES = 20
+# Cells of the largest sketch that every task gets: two rows of bits, 64 MB.
+SHARED_CELLS = 1 << 28
 SEGMENT = 1 << 16
+# The sketch's second row takes its cells from the hash without this many low bits.
+_SECOND_ROW = 24
 # Windows or anchors that a task gathers before it compares them and passes them on.
 GATHERED = 1 << 20
 _PLACE_BITS = 28
@@ -56,10 +66,17 @@ def anchored_windows(data: np.ndarray, rows: np.ndarray, length: int) -> tuple[n
     return words, offsets, first, row, anchor, grams
 
 
-def _cells(hashes: np.ndarray) -> list[np.ndarray]:
+def sketch_cells(docs: DataFrame) -> int:
+    """Cells of each row of the sketch, a power of two in proportion to the texts."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(SEGMENT, 1 << (size // CELL_BYTES).bit_length())
+
+
+def _cells(hashes: np.ndarray, count: int) -> list[np.ndarray]:
     """The cell of each hash in the sketch's two rows."""
-    mask = np.uint64(SKETCH_CELLS - 1)
-    return [(hashes & mask).astype(np.int64), (hashes >> np.uint64(32) & mask).astype(np.int64)]
+    mask = np.uint64(count - 1)
+    return [(hashes & mask).astype(np.int64),
+            (hashes >> np.uint64(_SECOND_ROW) & mask).astype(np.int64)]
 
 
 def _blobs(values: np.ndarray, counts: np.ndarray) -> pa.Array:
@@ -78,11 +95,11 @@ def _values(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data.tobytes(), kind), np.diff(ends) // size
 
 
-def repeated_anchors(docs: DataFrame, length: int) -> np.ndarray:
-    """Bit table of the sketch cells counted at least twice, from all texts.
+def anchor_sketch(docs: DataFrame, length: int, count: int) -> DataFrame:
+    """Bits of the sketch cells counted at least twice, from all texts: segment and bits.
 
     A partition sends the cells it met, twice if it met them more than once, in segments; each
-    segment is merged in one streaming group. The table has a fixed size.
+    segment is merged in one streaming group. The second row's segments follow those of the first.
     """
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered: list[np.ndarray] = []
@@ -90,14 +107,14 @@ def repeated_anchors(docs: DataFrame, length: int) -> np.ndarray:
         def flush() -> Iterator[pa.RecordBatch]:
             hashes = np.concatenate(gathered) if gathered else np.zeros(0, np.uint64)
             gathered.clear()
-            for number, cells in enumerate(_cells(hashes)):
+            for number, cells in enumerate(_cells(hashes, count)):
                 cells.sort()
                 third = np.zeros(len(cells), bool)
                 third[2:] = cells[2:] == cells[:-2]
                 cells = cells[~third]
                 segment, counts = np.unique(cells // SEGMENT, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(segment + number * (SKETCH_CELLS // SEGMENT)),
+                    [pa.array(segment + number * (count // SEGMENT)),
                      _blobs((cells % SEGMENT).astype(np.uint16), counts)], ["segment", "cells"])
 
         for batch in batches:
@@ -117,10 +134,14 @@ def repeated_anchors(docs: DataFrame, length: int) -> np.ndarray:
             [pa.array([key[0].as_py()]), pa.array([np.packbits(counts > 1).tobytes()])],
             ["segment", "bits"])
 
-    merged = (docs.select("text").mapInArrow(partial, "segment long, cells binary")
-              .groupBy("segment").applyInArrow(merge, "segment long, bits binary"))
-    table = np.zeros((2 * SKETCH_CELLS // SEGMENT, SEGMENT // 8), np.uint8)
-    for row in merged.collect():
+    return (docs.select("text").mapInArrow(partial, "segment long, cells binary")
+            .groupBy("segment").applyInArrow(merge, "segment long, bits binary"))
+
+
+def shared_sketch(sketch: DataFrame, count: int) -> np.ndarray:
+    """The whole sketch as a bit table with two rows."""
+    table = np.zeros((2 * count // SEGMENT, SEGMENT // 8), np.uint8)
+    for row in sketch.toLocalIterator():
         table[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
     return table.reshape(2, -1)
 
@@ -128,11 +149,58 @@ def repeated_anchors(docs: DataFrame, length: int) -> np.ndarray:
 def _seen(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether both rows of the sketch hold the hashes to be repeated."""
     found = np.ones(len(hashes), bool)
-    for bits, cell in zip(table, _cells(hashes)):
+    for bits, cell in zip(table, _cells(hashes, 8 * table.shape[1])):
         found &= bits[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1 == 1
     return found
 
 
+def with_likely_anchors(docs: DataFrame, sketch: DataFrame, length: int, count: int) -> DataFrame:
+    """The texts that have anchors held to be repeated, with these as packed hashes in ``likely``.
+
+    Each text's anchors are sent to the segments of the sketch. Anchors that a task meets in
+    several texts are known to be repeated and aren't asked for, so common ones fill no segment.
+    """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, hashes = [], []
+            for top, data, offsets in text_pieces(batch.column("text")):
+                _, _, _, row, anchor, grams = anchored_windows(data, offsets, length)
+                new = np.ones(len(anchor), bool)
+                new[1:] = (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])
+                rows.append(row[new] + top)
+                hashes.append(grams[anchor[new]])
+            if not rows:
+                continue
+            row, anchor = np.concatenate(rows), np.concatenate(hashes)
+            _, back, often = np.unique(anchor, return_inverse=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(row)), batch.column("mark").take(
+                    pa.array(row)), pa.array(anchor.view(np.int64)), pa.array(often[back] > 1)],
+                ["doc_id", "mark", "anchor", "known"])
+
+    def held(anchors: DataFrame, shift: int, first: int) -> DataFrame:
+        """The anchors whose cell in one row of the sketch was counted twice."""
+        cell = F.shiftrightunsigned("anchor", shift).bitwiseAND(F.lit(count - 1))
+        # Known anchors go anywhere, to a segment that doesn't exist.
+        segment = F.when(F.col("known"), -1 - F.pmod(F.xxhash64("doc_id", "anchor"), F.lit(1 << 30))
+                         ).otherwise(F.floor(cell / SEGMENT) + first)
+        place = (cell % SEGMENT).cast("int")
+        byte = F.conv(F.hex(F.substr("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10)
+        hit = F.getbit(byte.cast("long"), 7 - place % 8) == 1
+        asked = anchors.withColumn("segment", segment).join(sketch, "segment", "left")
+        return asked.where(F.col("known") | hit).select("doc_id", "mark", "anchor", "known")
+
+    anchors = docs.select("doc_id", "mark", "text").mapInArrow(
+        list_anchors, f"doc_id {kind}, mark long, anchor long, known boolean")
+    repeated = held(held(anchors, 0, 0), _SECOND_ROW, count // SEGMENT)
+    likely = repeated.groupBy("doc_id", "mark").agg(F.collect_set("anchor").alias("likely")).toDF(
+        "_doc_id", "_mark", "likely")
+    return docs.join(likely, F.col("doc_id").eqNullSafe(F.col("_doc_id"))
+                     & (F.col("mark") == F.col("_mark"))).drop("_doc_id", "_mark")
+
+
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     """Where repeated windows start: columns doc_id, mark and starts (packed 32-bit word numbers).
 
@@ -140,7 +208,13 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     different window to the task of its anchor, so a window that a large part of the corpus
     shares arrives there once per gathering, not once per document.
     """
-    table = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs, length))
+    count = sketch_cells(docs)
+    sketch, table = anchor_sketch(docs, length, count), None
+    if count <= SHARED_CELLS:
+        table = docs.sparkSession.sparkContext.broadcast(shared_sketch(sketch, count))
+        texts = docs.select("doc_id", "mark", "text")
+    else:
+        texts = with_likely_anchors(docs, materialize(sketch), length, count)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +263,15 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
             marks.append(batch.column("mark"))
             for top, data, rows in text_pieces(batch.column("text")):
                 words, offsets, first, row, anchor, grams = anchored_windows(data, rows, length)
-                likely = np.flatnonzero(_seen(table.value, grams)[anchor])
+                if table is not None:
+                    likely = np.flatnonzero(_seen(table.value, grams)[anchor])
+                else:
+                    part = batch.column("likely").slice(top, len(rows) - 1)
+                    known = np.repeat(np.arange(len(part)), pc.list_value_length(part).to_numpy())
+                    known = mixed(part.flatten().to_numpy().view(np.uint64)) + known.astype(
+                        np.uint64)
+                    likely = np.flatnonzero(np.isin(mixed(grams)[anchor] + row.astype(np.uint64),
+                                                    known))
                 first, row, anchor = first[likely], row[likely], anchor[likely]
                 gathered.append((grams[anchor],
                                  mixed(run_hashes(words, first, first + length, SECOND_BASE)),
@@ -235,7 +317,7 @@ def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
         if waiting is not None and len(waiting):
             yield settle(waiting)
 
-    sent = docs.select("doc_id", "mark", "text").mapInArrow(
+    sent = texts.mapInArrow(
         candidates, f"place long, doc_id {kind}, mark long, starts binary, windows binary, "
                     "again binary")
     return (sent.repartition("place").sortWithinPartitions("place")

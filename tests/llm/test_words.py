@@ -5,7 +5,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablework.llm import contamination, neardup, privacy, repeats
 from tablework.llm.components import connected_components
@@ -38,8 +40,10 @@ def invented(seed, count=60):
     return [*texts, None, "", " \n ", "one", "one", "a b c d e f " * 40]
 
 
-def test_repeated_passages_equal_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("shared", [1 << 28, 0])
+def test_repeated_passages_equal_brute_force(spark, monkeypatch, shared):
     monkeypatch.setattr(repeats, "GATHERED", 500)
+    monkeypatch.setattr(repeats, "SHARED_CELLS", shared)
     texts = invented(1)
     got = {r["doc_id"]: (r["n_words"], r["n_removed"], r["text"])
            for r in repeats.remove_repeats(table(spark, texts).repartition(5)).collect()}
@@ -55,6 +59,18 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch):
     assert repeats.remove_repeats(table(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("size", [300, 3000])
+def test_few_single_anchors_pass_the_sketch_at_any_size(spark, monkeypatch, size):
+    monkeypatch.setattr(repeats, "SEGMENT", 1 << 10)
+    texts = [" ".join(f"{i}-{j}" for j in range(120)) for i in range(size)]
+    docs = table(spark, texts).select("doc_id", "text", F.xxhash64("text").alias("mark"))
+    count = repeats.sketch_cells(docs)
+    bits = repeats.shared_sketch(repeats.anchor_sketch(docs, 35, count), count)
+    hashes = np.random.default_rng(size).integers(0, 1 << 63, 20_000).astype(np.uint64)
+    assert repeats._seen(bits, hashes).mean() < 0.1
+    assert bits.any()
+
+
 def test_rows_equal_in_id_and_text_repeat_each_other(spark):
     text = " ".join(map(str, range(40)))
     rows = repeats.remove_repeats(table(spark, [text, text, "other"], [None, None, None])).collect()
