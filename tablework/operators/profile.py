@@ -6,8 +6,10 @@ unpivoted ``(column, value)`` table, never with one job per column.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType
@@ -230,30 +232,63 @@ def _pair_r(pairs_df: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count(F.lit(1)).alias("n_pairs"))
 
 
+def _pair_sums(columns: Sequence[str], centre: Sequence[float]):
+    """Sums over the complete rows of every ordered column pair, one row per pair and task.
+
+    NULLs become zeros of the value matrix and of the mask, so products of the two matrices leave
+    them out. Values are taken from the column's mean, which keeps the sums exact enough.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        width = len(columns)
+        total = np.zeros((4, width, width))
+        for batch in batches:
+            # NULL arrives as NaN, and NaN counts as missing.
+            values = np.column_stack([batch.column(i).to_numpy(zero_copy_only=False)
+                                      for i in range(width)]).astype(float) - centre
+            mask = (~np.isnan(values)).astype(float)
+            values = np.where(mask > 0, values, 0.0)
+            sums, squares = values.T @ mask, (values ** 2).T @ mask
+            total += np.array([mask.T @ mask, sums, squares, values.T @ values])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(columns, width)), pa.array(np.tile(columns, width)),
+             *[pa.array(part.ravel()) for part in total]],
+            ["col_a", "col_b", "n", "x", "xx", "xy"])
+    return run
+
+
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r of every ordered pair on pairwise-complete rows: ``(col_a, col_b, r, n_pairs)``.
 
-    Each row is expanded into its complete column pairs and aggregated per pair, with
-    partial aggregation on the map side, so one pass computes every pair; the number of
-    pairs grows with the square of the width, so very wide tables should pass column
-    batches. r(a, a) is 1 whenever it is defined.
+    Each task multiplies its value and NULL-mask matrices, and only these small products are
+    added up, so no row is copied per pair. r is NULL under 2 pairs or when a side is constant;
+    r(a, a) is 1 whenever it is defined.
     """
     cols = list(columns)
-    pairs = [(a, b) for i, a in enumerate(cols) for j, b in enumerate(cols) if j >= i]
-    structs = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                        _q(a).cast("double").alias("x"), _q(b).cast("double").alias("y"))
-               for a, b in pairs]
-    long = df.select(F.inline(F.array(*structs))).where(
-        F.col("x").isNotNull() & F.col("y").isNotNull())
-    upper = _pair_r(long, ["col_a", "col_b"])
-    domain = df.sparkSession.createDataFrame(pairs, "col_a string, col_b string")
-    upper = domain.join(upper, ["col_a", "col_b"], "left").select(
-        "col_a", "col_b", "r", F.coalesce(F.col("n_pairs"), F.lit(0)).alias("n_pairs"))
-    lower = upper.where(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r", "n_pairs")
-    out = upper.unionByName(lower)
-    return out.withColumn("r", F.when((F.col("col_a") == F.col("col_b")) & F.col("r").isNotNull(),
-                                      F.lit(1.0)).otherwise(F.col("r")))
+    numbers = df.select(*[_q(c).cast("double").alias(f"_{i}") for i, c in enumerate(cols)])
+    centre = [m or 0.0 for m in numbers.agg(*[
+        F.avg(F.when(~F.isnan(c), F.col(c))) for c in numbers.columns]).first()]
+    sums = numbers.mapInArrow(
+        _pair_sums(cols, centre),
+        "col_a string, col_b string, n double, x double, xx double, xy double").groupBy(
+        "col_a", "col_b").agg(*[F.sum(c).alias(c) for c in ("n", "x", "xx", "xy")])
+    # The same sums with the sides exchanged; one row per pair.
+    other = sums.select(F.col("col_a").alias("_b"), F.col("col_b").alias("_a"),
+                        F.col("x").alias("y"), F.col("xx").alias("yy"))
+    both = sums.join(other, (F.col("col_a") == F.col("_a")) & (F.col("col_b") == F.col("_b")))
+    means = F.create_map(*[x for c, m in zip(cols, centre) for x in (F.lit(c), F.lit(float(m)))])
+
+    def variance(total: str, squares: str, column: str) -> Column:
+        """Population variance; NULL for a constant, whose sums differ by rounding only."""
+        square = F.try_divide(F.col(squares), F.col("n"))
+        out = square - F.try_divide(F.col(total), F.col("n")) ** 2
+        return F.when((out > 1e-12 * square) & (square > 1e-24 * means[F.col(column)] ** 2), out)
+
+    covariance = F.try_divide(F.col("xy"), F.col("n")) - F.try_divide(
+        F.col("x") * F.col("y"), F.col("n") ** 2)
+    r = covariance / F.sqrt(variance("x", "xx", "col_a") * variance("y", "yy", "col_b"))
+    r = F.when(F.col("n") < 2, F.lit(None)).when(
+        (F.col("col_a") == F.col("col_b")) & r.isNotNull(), F.lit(1.0)).otherwise(r)
+    return both.select("col_a", "col_b", r.alias("r"), F.col("n").cast("long").alias("n_pairs"))
 
 
 def target_correlations(df: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablework.functions.columns import conform
 from tablework.operators import clean, profile
-from tablework.operators.relational import top_k
+from tablework.operators.relational import cast_columns, top_k
 from tablework.session import materialize, scratch_path
 from tablework.sources.csv import read_csv_text_nulls
 from tablework.sources.tables import read_table, schema_of
@@ -97,6 +97,12 @@ FROM passengers
 """
 
 
+def filled_rows(raw: DataFrame) -> DataFrame:
+    """Missing numbers as their column's median and missing text as its most frequent value."""
+    return clean.fill_with(raw, {**clean.median_values(raw, profile.numeric_columns(raw.schema)),
+                                 **clean.mode_values(raw, TEXT_COLUMNS)}, widen=False)
+
+
 def clean_passenger_file(spark: SparkSession, path: str, output_dir: str | None = None) -> DataFrame:
     """Clean a raw passenger list in CSV and write it with reports on the way.
 
@@ -108,9 +114,8 @@ def clean_passenger_file(spark: SparkSession, path: str, output_dir: str | None
     """
     out_dir = output_dir or scratch_path(spark, "passengers")
     raw = materialize(read_csv_text_nulls(spark, path, schema_of(TABLE)))
-    numbers = [c for c, kind in raw.dtypes if kind in ("bigint", "double")]
-    filled = clean.fill_with(raw, {**clean.median_values(raw, numbers),
-                                   **clean.mode_values(raw, TEXT_COLUMNS)}, widen=False)
+    numbers = profile.numeric_columns(raw.schema)
+    filled = filled_rows(raw)
     kept = materialize(clean.dedupe(filled))
     renamed = kept.withColumnsRenamed(RENAMED)
     reports = {
@@ -123,3 +128,48 @@ def clean_passenger_file(spark: SparkSession, path: str, output_dir: str | None
     for name, table in reports.items():
         table.write.mode("overwrite").parquet(os.path.join(out_dir, name))
     return spark.read.parquet(os.path.join(out_dir, "passengers"))
+
+
+# --------------------------------------------------------------------------- codebook
+
+# Columns that hold codes, though two of them are numbers.
+CODED = ["survived", "ticket_class", "sex", "embarkation_port"]
+
+PASSENGER_CODEBOOK_SQL = f"""
+WITH c AS ({PASSENGER_CLEANING_SQL}),
+l AS (SELECT unnest(['survived', 'ticket_class', 'sex', 'embarkation_port']) AS column_name,
+             unnest([survived::VARCHAR, ticket_class::VARCHAR, sex, embarkation_port]) AS level
+      FROM c),
+v AS (SELECT unnest(['passenger_id', 'age', 'siblings_spouses', 'parents_children', 'fare'])
+             AS column_name,
+             unnest([passenger_id, age, siblings_spouses, parents_children, fare]::DOUBLE[]) AS v
+      FROM c)
+SELECT column_name, 'category' AS role, level, count(*)::BIGINT AS n,
+       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY column_name) AS share_pct,
+       NULL::DOUBLE AS mean, NULL::DOUBLE AS std, NULL::DOUBLE AS min, NULL::DOUBLE AS q1,
+       NULL::DOUBLE AS median, NULL::DOUBLE AS q3, NULL::DOUBLE AS max
+FROM l WHERE level IS NOT NULL GROUP BY column_name, level
+UNION ALL
+SELECT column_name, 'number', NULL, count(v)::BIGINT, NULL, avg(v), stddev_samp(v), min(v),
+       quantile_cont(v, 0.25), quantile_cont(v, 0.5), quantile_cont(v, 0.75), max(v)
+FROM v GROUP BY column_name
+"""
+
+
+def passenger_codebook(spark: SparkSession, folder: str) -> DataFrame:
+    """What each column of the cleaned list means: levels of categories, statistics of numbers.
+
+    The coded columns are cast to categories first, so the numeric summary leaves them out.
+    """
+    cleaned = materialize(clean.dedupe(filled_rows(load(spark, folder)))
+                          .withColumnsRenamed(RENAMED))
+    typed = cast_columns(cleaned, dict.fromkeys(CODED, "category"))
+    of_column = Window.partitionBy("column_name")
+    levels = profile.categorical_counts(typed, CODED).select(
+        "column_name", F.lit("category").alias("role"), F.col("value").alias("level"), "n",
+        (F.lit(100.0) * F.col("n") / F.sum("n").over(of_column)).alias("share_pct"))
+    numbers = profile.describe_numeric(typed).withColumn("role", F.lit("number"))
+    return conform(levels.unionByName(numbers, allowMissingColumns=True),
+                   "column_name string, role string, level string, n bigint, share_pct double, "
+                   "mean double, std double, min double, q1 double, median double, q3 double, "
+                   "max double")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablework.functions.columns import conform, ratio_pct, seeded_hash
 from tablework.functions.retail import canonical_category, money_sum
-from tablework.operators import clean, profile
+from tablework.operators import clean, longseries, profile
 from tablework.operators.quantiles import approx_quantiles
 from tablework.session import materialize, scratch_path
 from tablework.sources.csv import read_csv, write_csv
@@ -809,3 +809,32 @@ def sales_fact_sheet(spark: SparkSession, folder: str) -> DataFrame:
         ("Best region", region(first)), ("Lagging region", region(last))]
     return spark.createDataFrame([(i + 1, *r) for i, r in enumerate(rows)],
                                  "position int, label string, text string")
+
+
+# --------------------------------------------------------------------------- ledger
+
+SALES_LEDGER_SQL = """
+WITH d AS (SELECT DISTINCT row_id, loaded_at, coalesce(sales, 0) AS amount FROM retail_orders),
+n AS (SELECT *, row_number() OVER w AS entry, sum(amount) OVER w AS balance,
+             avg(amount) OVER (ORDER BY loaded_at, row_id ROWS 999 PRECEDING) AS mean
+      FROM d WINDOW w AS (ORDER BY loaded_at, row_id ROWS UNBOUNDED PRECEDING))
+SELECT row_id, entry, loaded_at, amount, balance,
+       max(balance) OVER (ORDER BY entry ROWS UNBOUNDED PRECEDING) AS high_balance,
+       CASE WHEN entry >= 1000 THEN mean END AS mean_1000
+FROM n
+"""
+
+
+def sales_ledger(spark: SparkSession, folder: str,
+                 part_rows: int = longseries.PART_ROWS) -> DataFrame:
+    """All order lines as one series in order of loading: entry, balance, its high, trailing mean.
+
+    The series isn't split by any column, so it is cut into parts of consecutive entries.
+    """
+    lines = clean.drop_copies(load(spark, folder), ["row_id"]).select(
+        "row_id", "loaded_at", F.coalesce("sales", F.lit(0.0)).alias("amount"))
+    parts = longseries.in_parts(lines, [F.col("loaded_at"), F.col("row_id")], 999, part_rows)
+    running = longseries.with_running_sum(parts, "amount", "balance", "high_balance")
+    out = running.withColumn("mean_1000", longseries.trailing_mean("amount", 1000)).where("_own")
+    return conform(out, "row_id bigint, entry bigint, loaded_at timestamp_ntz, amount double, "
+                        "balance double, high_balance double, mean_1000 double")
