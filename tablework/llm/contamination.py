@@ -111,7 +111,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         benchmark.select(_marked_words(F.col("text"), spans).alias("m"))
         .select(F.explode("m.prints.print").alias("known")).distinct())
     windows = broadcast_if_small(windows.select(
-        F.col("window").alias("known_window"), "items"), 400)
+        F.col("window").alias("known_window"), "items"), F.octet_length("known_window")
+        + F.octet_length(F.array_join("items", "")) + 32 * F.size("items") + 64)
     prints = broadcast_if_small(prints, 16)
     keyed = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("mark"), "text")
     marked = keyed.select("doc_id", "mark", _marked_words(F.col("text"), sorted(spans))

@@ -210,9 +210,13 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
     members = materialize(banded.join(hubs, "band").groupBy("head")
                           .agg(F.collect_set("hub").alias("hubs"))
                           .join(nodes.drop("bands"), "head"))
-    sizes = (members.select(F.explode("hubs").alias("hub")).groupBy("hub")
-             .agg(F.ceil(F.count(F.lit(1)) / CHUNK).cast("int").alias("chunks")))
-    placed = members.select("*", F.explode("hubs").alias("hub")).join(sizes, "hub").select(
+    # Only the few large groups have several chunks, so no group's rows meet in one task here.
+    sizes = materialize(members.select(F.explode("hubs").alias("hub")).groupBy("hub")
+                        .agg(F.ceil(F.count(F.lit(1)) / CHUNK).cast("int").alias("chunks"))
+                        .where("chunks > 1"))
+    placed = members.select("*", F.explode("hubs").alias("hub")).join(
+        broadcast_if_small(sizes, 16), "hub", "left").withColumn(
+        "chunks", F.coalesce("chunks", F.lit(1))).select(
         "hub", "hubs", "node", "copies", F.col("own.doc_id").alias("_id"),
         F.col("own.mark").alias("_mark"),
         F.pmod(F.xxhash64("head"), F.col("chunks")).cast("int").alias("chunk"), "chunks")
@@ -222,7 +226,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
         "chunk")).alias("places"), F.first("hubs").alias("hubs"), F.first("node").alias("node"),
         F.first("copies").alias("copies"))
     with_text = texts.join(
-        broadcast_if_small(materialize(groups), 400),
+        broadcast_if_small(materialize(groups), F.size("places") * 40 + F.size("hubs") * 8 + 64),
         F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark"))).select(
         F.explode("places").alias("p"), "hubs", "node", "copies", "text").select(
         "p.*", "hubs", "node", "copies", "text")

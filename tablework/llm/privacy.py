@@ -1,9 +1,10 @@
 """Find and redact personal data: strict formats, and look-alikes accepted by boosted trees.
 
 Strict patterns with their checks give the base spans. Looser generators propose more spans,
-which may overlap. Boosted trees, taught by the base spans, score each proposal by its format and
-its surroundings, and a calibrated threshold selects which are added. The work on documents is
-DataFrame expressions within each row, without a shuffle.
+which may overlap. Boosted trees score each proposal by its format and its surroundings, and a
+calibrated threshold selects which are added. They learn from the base spans, also as written in
+formats that the strict patterns miss, and from their digits in formats that mean something else.
+The work on documents is DataFrame expressions within each row, without a shuffle.
 """
 
 from __future__ import annotations
@@ -117,7 +118,8 @@ def _features(span: Column) -> dict[str, Column]:
         "length": F.length(value).cast("double"), "digits": count("[^0-9]"),
         "groups": F.size(F.split(value, "[^0-9]+")).cast("double"), "dots": count("[^.]"),
         "dashes": count("[^-]"), "blanks": count("[^ ]"), "brackets": count("[^()]"),
-        "letters": count("[^A-Za-z]"), "checksum": flag(F.call_function("luhn_check", _digits(value))),
+        "letters": count("[^A-Za-z]"), "checksum": flag(F.length(_digits(value)).between(12, 19)
+                         & F.call_function("luhn_check", _digits(value))),
         "bytes": flag(value.rlike(rf"^{_BYTE}(?:\.{_BYTE}){{3}}$")),
         "domain": flag(value.rlike(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")),
         "after_plus": flag(span["before"].endswith("+")),
@@ -131,11 +133,56 @@ def _overlap(a: Column, b: Column) -> Column:
     return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
 
+def _rewritten(span: Column) -> Column:
+    """A base span in other formats, each with whether it is still personal.
+
+    Digits as a date, an amount, an order number or a number without a checksum are not, nor is an
+    address without a domain.
+    """
+    digits = _digits(span["value"])
+    local = F.right(digits, F.lit(10))
+
+    def part(text: Column, start: int, length: int) -> Column:
+        return F.substr(text, F.lit(start), F.lit(length))
+
+    def written(personal: bool, *pieces: Column | str, before: str = "") -> Column:
+        value = F.concat(*[F.lit(p) if isinstance(p, str) else p for p in pieces])
+        return F.struct(F.struct(
+            span["start"].alias("start"), span["end"].alias("end"), span["kind"].alias("kind"),
+            value.alias("value"), F.concat(span["before"], F.lit(before)).alias("before"),
+            span["after"].alias("after")).alias("span"), F.lit(personal).alias("personal"))
+
+    area, middle, end = part(local, 1, 3), part(local, 4, 3), part(local, 7, 4)
+    phones = [written(True, area, ") ", middle, "-", end, before="("),
+              *[written(True, area, x, middle, x, end) for x in "-. "],
+              written(True, "1-", area, "-", middle, "-", end)]
+    fours = [part(digits, i, 4) for i in (1, 5, 9, 13)]
+    cards = [written(True, fours[0], x, fours[1], x, fours[2], x, fours[3]) for x in (".", "/")]
+    spoilt = F.concat(F.left(digits, F.length(digits) - 1), F.pmod(
+        F.right(digits, F.lit(1)).cast("int") + 5, F.lit(10)).cast("string"))
+    year, month, day = (F.concat(F.lit(x), part(local, i, n)) for x, i, n in (
+        ("20", 9, 2), ("0", 8, 1), ("1", 7, 1)))
+    others = [written(False, spoilt), written(False, local), written(False, year, "-", month, "-", day),
+              written(False, day, ".", month, ".", year), written(False, day, "/", month, "/", year),
+              written(False, year, "-", F.lit("000"), part(local, 1, 6)),
+              written(False, year, "-", month, "-", day, " ", part(local, 1, 2)),
+              written(False, part(local, 1, 1), ".", part(local, 2, 3), ".", middle),
+              written(False, area, ".", middle, ".", part(local, 7, 3))]
+    none = F.array().cast(f"array<struct<span:{SPAN},personal:boolean>>")
+    kinds = list(PATTERNS)
+    return (F.when(span["kind"] == kinds.index("phone"), F.array(*phones, *others[1:]))
+            .when((span["kind"] == kinds.index("card")) & (F.length(digits) == 16),
+                  F.array(*cards, *others))
+            .when(span["kind"] == kinds.index("email"), F.array(written(False, F.regexp_extract(
+                span["value"], "^[^@]+@[^@.]+", 0)))).otherwise(none))
+
+
 def learn_selection(docs: DataFrame, most: int = LEARNED_TEXTS) -> tuple[BoostedTrees, float]:
     """Trees that score proposals, and the least score at which they are nearly always right.
 
     The trees learn from at most about ``most`` texts, and three quarters of all, chosen by hash:
-    a proposal counts as personal data if it nearly coincides with a base span. All other texts
+    a proposal that overlaps a base span counts as personal data if it nearly coincides with it.
+    Base spans also come in other formats, see :func:`_rewritten`. All other texts
     calibrate the threshold: the lowest one with ``PRECISION`` above it. Only the counts of their
     score bins are collected. Without such a threshold nothing is selected.
     """
@@ -152,10 +199,16 @@ def learn_selection(docs: DataFrame, most: int = LEARNED_TEXTS) -> tuple[Boosted
     names = list(_features(F.col("span")))
 
     def measured(part: DataFrame) -> DataFrame:
-        spans = part.select(strict_spans(F.col("text")).alias("base"),
-                            F.explode(proposed_spans(F.col("text"))).alias("span"))
+        found = part.select(strict_spans(F.col("text")).alias("base"),
+                            proposed_spans(F.col("text")).alias("more"))
+        # What overlaps no base span may be personal or not, so nothing is learned from it.
+        known = F.filter("more", lambda s: F.exists("base", lambda b: _overlap(s, b)))
+        judged = F.transform(known, lambda s: F.struct(s.alias("span"), F.exists(
+            "base", lambda b: same(s, b)).alias("personal")))
+        spans = found.select(F.inline(F.concat(judged, F.flatten(F.transform(
+            "base", _rewritten)))))
         return spans.select(
-            F.exists("base", lambda b: same(F.col("span"), b)).cast("int").alias("personal"),
+            F.col("personal").cast("int").alias("personal"),
             *[value.alias(name) for name, value in _features(F.col("span")).items()])
 
     trees = fit_boosted_trees(materialize(measured(texts.where(learns))), names, "personal",
@@ -215,8 +268,9 @@ def find_personal_data(docs: DataFrame, most: int = LEARNED_TEXTS) -> DataFrame:
                          .alias("spans")))
 
     kept = docs.drop("base", "spans")
-    return kept.withColumn("_found", bound(F.coalesce("text", F.lit("")), both)).select(
-        *kept.columns, "_found.base", "_found.spans")
+    rows = kept.select(F.struct(*kept.columns).alias("row"), bound(
+        F.coalesce("text", F.lit("")), both).alias("found"))
+    return rows.select("row.*", "found.base", "found.spans")
 
 
 def redact(docs: DataFrame, most: int = LEARNED_TEXTS) -> DataFrame:

@@ -201,6 +201,46 @@ def test_redaction_keeps_the_rest_of_the_text(spark):
     assert privacy.redact(table(spark, [])).count() == 0
 
 
+def test_numbers_in_other_formats_are_found(spark):
+    # Invented numbers. Most texts write them in the strict formats that the trees learn from.
+    draw = random.Random(8)
+
+    def digits(count):
+        return "".join(draw.choices("0123456789", k=count))
+
+    def card():
+        first = digits(15)
+        odd = sum(int(c) for c in first[1::2]) + sum(sum(divmod(2 * int(c), 10)) for c in first[::2])
+        return first + str(-odd % 10)
+
+    words = "the river ran past mill and town while some people waited for a boat".split()
+
+    def around(*numbers):
+        return " ".join([*draw.choices(words, k=8), *numbers, *draw.choices(words, k=8)])
+
+    texts = [around(f"+1 ({digits(3)}) {digits(3)}-{digits(4)}") for _ in range(400)]
+    texts += [around(card()) for _ in range(400)]
+    texts += [around() for _ in range(200)]
+    first = len(texts)
+    for _ in range(50):
+        four = card()
+        texts += [around(f"{digits(3)}-{digits(3)}-{digits(4)}"),
+                  around(f"({digits(3)}) {digits(3)}-{digits(4)}"),
+                  around(".".join(four[i:i + 4] for i in (0, 4, 8, 12)))]
+    clean = len(texts)
+    for _ in range(50):
+        texts += [around(f"20{digits(2)}-0{draw.randint(1, 9)}-1{draw.randint(0, 9)}"),
+                  around(f"20{digits(2)}-000{digits(6)}"), around(digits(10))]
+    found = {r["doc_id"]: r for r in privacy.find_personal_data(table(spark, texts)).collect()}
+    assert all(len(found[i]["base"]) == (i < 800) for i in range(first))
+    assert all(len(found[i]["spans"]) == (i < 800) for i in range(first))
+    hits = [bool(found[i]["spans"]) for i in range(first, clean)]
+    assert [sum(hits[i::3]) >= 40 for i in range(3)] == [True] * 3
+    # An order number whose digits happen to pass the card checksum is a card by the strict format.
+    added = [len(found[i]["spans"]) - len(found[i]["base"]) for i in range(clean, len(texts))]
+    assert sum(added) <= 3
+
+
 def test_rare_personal_data_calibrates_from_all_texts(spark):
     """One made-up address in 50 texts; the few texts beside those learned from hold none."""
     texts = [f"ask user{i}@site.org" if i % 50 == 0 else f"order 1234567{i}" for i in range(6000)]
