@@ -293,7 +293,9 @@ def catalog_report_job(spark: SparkSession, folder: str) -> DataFrame:
     Movie share, most frequent country, tag and rating, peak year added from 2010, and the
     exact median movie length; every 'most frequent' ties to the smallest value.
     """
-    cat = cleaned(spark, folder)
+    # Cleaned once; each fact reads the result.
+    cat = materialize(cleaned(spark, folder).select(
+        "type", "country", "listed_in", "rating", "year_added", "duration_value"))
     tags = cat.select(F.explode(F.filter(F.transform(F.split(F.col("listed_in"), ", "), F.trim),
                                          lambda s: s != "")).alias("tag"))
 

@@ -650,7 +650,9 @@ def residual_diagnostics(spark: SparkSession, folder: str, bins: int = 60) -> Da
 
 def normal_qq(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered test residuals against normal quantiles with the fitted line and r."""
-    out = distribution.normal_qq(_residuals(spark, folder), "residual")
+    # Predicted once; the ranking reads the residuals several times.
+    out = distribution.normal_qq(materialize(_residuals(spark, folder).select("residual")),
+                                 "residual")
     return conform(out, "position bigint, theoretical double, ordered double, slope double, "
                         "intercept double, r double")
 
