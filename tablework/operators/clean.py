@@ -203,11 +203,6 @@ def cap_values(df: DataFrame, columns: Sequence[str], q: float = 0.995,
     return out, caps
 
 
-def missing_cells(df: DataFrame) -> Column:
-    """Aggregate expression: NULL cells over all columns."""
-    return F.coalesce(F.sum(null_cells(df.schema)), F.lit(0)).cast("long")
-
-
 def validate(df: DataFrame, rules: Sequence[tuple[str, str, object]]) -> DataFrame:
     """Check rules and report ``(rule, violations, passed, failed_rules)`` without raising.
 
