@@ -1,8 +1,8 @@
 """Feature preparation: encodings, scaling, seeded splits and folds, derived features.
 
 Everything learned from data (levels, medians, means) is fitted on one table and applied as
-literals to others, so training and scoring share a single definition. Levels of a
-categorical column are a bounded domain; they are the only values brought to the driver.
+literals to others, so training and scoring share a single definition. Only a model's own levels,
+which become its features, are brought to the driver; :func:`numbered_levels` has no such bound.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablework.functions.columns import seeded_hash
+from tablework.operators.relational import global_row_number
+from tablework.session import materialize
 
 # Ordinal codes of house condition, worst to best.
 CONDITION_ORDER = {"Poor": 0, "Fair": 1, "Good": 2, "Excellent": 3}
@@ -31,6 +33,16 @@ def fit_levels(df: DataFrame, col: str) -> list[str]:
     return sorted(r[0] for r in rows)
 
 
+def numbered_levels(df: DataFrame, col: str, index: str) -> DataFrame:
+    """Distinct non-NULL values of ``col`` with their place in code-point order, from 0.
+
+    The levels stay a table, so there may be any number of them.
+    """
+    levels = df.where(F.col(col).isNotNull()).select(col).distinct()
+    return materialize(global_row_number(levels, [F.col(col)], index)
+                       .withColumn(index, F.col(index) - 1))
+
+
 def level_index(col: Column, levels: Sequence[str]) -> Column:
     """Position of ``col`` among fitted ``levels``; NULL for unseen values (case matters)."""
     if not levels:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tablework.functions.columns import conform, null_cells
 from tablework.operators import clean, distribution, features as fe, models, profile
 from tablework.operators.timeseries import equal_width_bins
+from tablework.sources.published import latest_version, publish, published_versions
 from tablework.sources.tables import read_table
 
 TABLE = "housing_blocks"
@@ -231,10 +232,10 @@ def block_value_training_job(spark: SparkSession, folder: str,
                              model_dir: str | None = None) -> DataFrame:
     """Clean blocks, train forest, boosting and linear models, save the best.
 
-    Saves the scorecard, the cleaning report, the best model, its feature list with the
-    sample std of training residuals, and the test residual table under ``model_dir``.
+    Each training publishes a new version under ``model_dir``: the scorecard, the cleaning
+    report, the best model, its feature list with the sample std of training residuals, and the
+    test residual table.
     """
-    out_dir = model_dir or block_model_home(spark, folder)
     raw = load(spark, folder)
     report = cleaning_summary(raw)
     data, caps = clean_blocks(raw)
@@ -258,29 +259,30 @@ def block_value_training_job(spark: SparkSession, folder: str,
     rows = card.collect()
     best = next(r["model"] for r in rows if r["is_best"])
     model = fitted[best]
-    model.write().overwrite().save(os.path.join(out_dir, "model"))
     resid_sd = (model.transform(train).agg(F.stddev_samp(F.col(LABEL) - F.col("prediction")))
                 .first()[0])
     meta = {"best_model": best, "features": FEATURES, "caps": caps, "residual_std": resid_sd}
-    spark.createDataFrame([(json.dumps(meta), json.dumps(report))], "meta string, report string") \
-        .write.mode("overwrite").json(os.path.join(out_dir, "meta"))
-    preds.where(F.col("model") == best).withColumn(
-        "residual", F.col("label") - F.col("prediction")).write.mode("overwrite").parquet(
-        os.path.join(out_dir, "residuals"))
-    card.write.mode("overwrite").parquet(os.path.join(out_dir, "scorecard"))
+
+    def save(path: str) -> None:
+        model.write().save(os.path.join(path, "model"))
+        spark.createDataFrame([(json.dumps(meta), json.dumps(report))],
+                              "meta string, report string").write.json(os.path.join(path, "meta"))
+        preds.where(F.col("model") == best).withColumn(
+            "residual", F.col("label") - F.col("prediction")).write.parquet(
+            os.path.join(path, "residuals"))
+        card.write.parquet(os.path.join(path, "scorecard"))
+
+    home = model_dir or block_model_home(spark, folder)
+    version = publish(spark, home, save)
     data.unpersist()
-    return spark.read.parquet(os.path.join(out_dir, "scorecard"))
+    return spark.read.parquet(os.path.join(published_versions(spark, home)[version], "scorecard"))
 
 
 def load_block_model(spark: SparkSession, model_dir: str) -> tuple[PipelineModel, dict]:
-    d = model_dir
-    try:
-        model = PipelineModel.load(os.path.join(d, "model"))
-        meta = json.loads(spark.read.json(os.path.join(d, "meta")).first()["meta"])
-    except Exception as exc:
-        raise FileNotFoundError(
-            f"no saved block model at {d}; run block_value_training_job first") from exc
-    return model, meta
+    """The block model in use and its notes; raises FileNotFoundError when none is trained."""
+    _, path = latest_version(spark, model_dir)
+    meta = json.loads(spark.read.json(os.path.join(path, "meta")).first()["meta"])
+    return PipelineModel.load(os.path.join(path, "model")), meta
 
 
 def block_value_scoring_job(spark: SparkSession, folder: str, model_dir: str | None = None

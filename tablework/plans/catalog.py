@@ -77,9 +77,9 @@ def catalog_cleaning_job(spark: SparkSession, folder: str,
         spark.range(1).select(F.lit("repeats_removed").alias("metric"),
                               F.lit(None).cast("string").alias("column_name"),
                               F.lit(rows - distinct).cast("long").alias("value")))
-    report.write.mode("overwrite").parquet(os.path.join(out_dir, "report"))
+    report.write.parquet(os.path.join(out_dir, "report"))
     path = os.path.join(out_dir, "catalog")
-    clean_catalog(titles).write.mode("overwrite").parquet(path)
+    clean_catalog(titles).write.parquet(path)
     return spark.read.parquet(path)
 
 

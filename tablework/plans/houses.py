@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from tablework.functions.columns import conform, numeric_columns
 from tablework.operators import clean, distribution, features as fe, models, profile
+from tablework.operators.relational import attach_groups
 from tablework.session import materialize, scratch_path
+from tablework.sources.published import latest_version, publish, published_versions
 from tablework.sources.tables import read_table
 
 LABEL = "price"
@@ -59,10 +61,6 @@ class HousePrep:
     def to_json(self) -> str:
         return json.dumps(asdict(self))
 
-    @staticmethod
-    def from_json(text: str) -> "HousePrep":
-        return HousePrep(**json.loads(text))
-
 
 def fit_prep(train: DataFrame) -> HousePrep:
     return HousePrep(medians=clean.median_values(train, IMPUTED),
@@ -326,10 +324,10 @@ SELECT 'score', request_id, coalesce({_COND_SQL}, 2)::INT FROM house_requests
 
 def label_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Neighborhood index fitted alphabetically on houses, applied to requests."""
-    levels = fe.fit_levels(load(spark, folder), "neighborhood")
-    idx = fe.level_index(F.col("neighborhood"), levels)
-    out = requests(spark, folder).select("request_id", idx.alias("neighborhood_index"),
-                                         idx.isNull().alias("unseen"))
+    levels = fe.numbered_levels(load(spark, folder), "neighborhood", "neighborhood_index")
+    asked = requests(spark, folder).select("request_id", "neighborhood")
+    out = attach_groups(asked, levels, ["neighborhood"], ["request_id"], "left").withColumn(
+        "unseen", F.col("neighborhood_index").isNull())
     return conform(out, "request_id bigint, neighborhood_index int, unseen boolean")
 
 
@@ -343,12 +341,12 @@ FROM house_requests r LEFT JOIN l ON r.neighborhood = l.neighborhood
 
 def one_hot_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Style flags for every fitted level but the alphabetically first, per request."""
-    levels = fe.fit_levels(load(spark, folder), "style")
-    req = requests(spark, folder)
-    flags = F.array(*[F.struct(F.lit(lv).alias("level"),
-                               F.coalesce((F.col("style") == lv).cast("double"), F.lit(0.0))
-                               .alias("flag")) for lv in levels[1:]])
-    out = req.select("request_id", F.inline(flags))
+    levels = fe.numbered_levels(load(spark, folder), "style", "position").where("position > 0")
+    # One key for all: the result itself has a row for each request and level.
+    levels = levels.select(F.lit(0).alias("every"), F.col("style").alias("level"))
+    asked = requests(spark, folder).select("request_id", "style", F.lit(0).alias("every"))
+    out = attach_groups(asked, levels, ["every"], ["request_id"]).withColumn(
+        "flag", F.coalesce((F.col("style") == F.col("level")).cast("double"), F.lit(0.0)))
     return conform(out, "request_id bigint, level string, flag double")
 
 
@@ -687,11 +685,12 @@ def house_price_training_job(spark: SparkSession, folder: str,
                              model_dir: str | None = None) -> DataFrame:
     """Train six regressors on prepared houses, compare them and save the best.
 
-    Saved under ``model_dir``: ``model`` (a PipelineModel including the scoring
-    preparation), ``manifest`` (JSON: best model, ordered features, rounded metrics,
-    neighborhood levels, ordinal map), ``prep.json`` and ``importance`` (best tree model).
+    Each training publishes a new version under ``model_dir``, so jobs that score meanwhile keep
+    the version they have loaded. A version holds ``model`` (a PipelineModel including the
+    scoring preparation), ``manifest`` (best model, ordered features, rounded metrics,
+    neighborhood levels, ordinal map and the preparation), ``importance`` (best tree model) and
+    ``scorecard``.
     """
-    out_dir = model_dir or default_model_dir(spark, folder)
     feats, prep, train, test = selected_features(spark, folder, with_derived=True)
     train = train.cache()
     fcols = [feature_name_in_stage(f) for f in feats]
@@ -743,47 +742,43 @@ def house_price_training_job(spark: SparkSession, folder: str,
                          "cv_rmse double, is_best boolean")
     rows = card.collect()
     best = next(r for r in rows if r["is_best"])
-    fitted[best["model"]].write().overwrite().save(os.path.join(out_dir, "model"))
     manifest = {
         "best_model": best["model"], "features": feats,
         "metrics": {"rmse": round(best["rmse"], 2), "mae": round(best["mae"], 2),
                     "r2": round(best["r2"], 6), "mape": round(best["mape_pct"], 4)},
         "neighborhood_classes": prep.neighborhoods, "condition_map": prep.condition_map,
     }
-    spark.createDataFrame([(json.dumps(manifest), prep.to_json())], "manifest string, prep string") \
-        .write.mode("overwrite").json(os.path.join(out_dir, "manifest"))
     tree_names = [r["model"] for r in sorted(rows, key=lambda r: r["rmse"])
                   if r["model"] in ("forest", "boosting", "tree")]
     imp = models.importances(fitted[tree_names[0]].stages[-1], fcols)
-    spark.createDataFrame([(feats[fcols.index(f)], v, k) for f, v, k in imp],
-                          "feature string, importance double, rank int") \
-        .write.mode("overwrite").parquet(os.path.join(out_dir, "importance"))
-    card.write.mode("overwrite").parquet(os.path.join(out_dir, "scorecard"))
+
+    def save(path: str) -> None:
+        fitted[best["model"]].write().save(os.path.join(path, "model"))
+        spark.createDataFrame([(json.dumps(manifest), prep.to_json())],
+                              "manifest string, prep string") \
+            .write.json(os.path.join(path, "manifest"))
+        spark.createDataFrame([(feats[fcols.index(f)], v, k) for f, v, k in imp],
+                              "feature string, importance double, rank int") \
+            .write.parquet(os.path.join(path, "importance"))
+        card.write.parquet(os.path.join(path, "scorecard"))
+
+    home = model_dir or default_model_dir(spark, folder)
+    version = publish(spark, home, save)
     for cached in (train, raw_train, folded):
         cached.unpersist()
-    return spark.read.parquet(os.path.join(out_dir, "scorecard"))
-
-
-def read_manifest(spark: SparkSession, model_dir: str) -> tuple[dict, HousePrep]:
-    row = spark.read.json(os.path.join(model_dir, "manifest")).first()
-    return json.loads(row["manifest"]), HousePrep.from_json(row["prep"])
+    return spark.read.parquet(os.path.join(published_versions(spark, home)[version], "scorecard"))
 
 
 def load_house_model(spark: SparkSession, model_dir: str) -> PipelineModel:
-    """Load the saved house price model; fail clearly when it has not been trained."""
-    path = os.path.join(model_dir, "model")
-    try:
-        return PipelineModel.load(path)
-    except Exception as exc:
-        raise FileNotFoundError(
-            f"no saved house price model at {path}; run house_price_training_job first") from exc
+    """The house price model in use; raises FileNotFoundError when none has been trained."""
+    return PipelineModel.load(os.path.join(latest_version(spark, model_dir)[1], "model"))
 
 
 def model_manifest(spark: SparkSession, folder: str, model_dir: str | None = None
                    ) -> DataFrame:
     """The manifest saved with the best house model, as one typed row."""
-    d = model_dir or default_model_dir(spark, folder)
-    manifest, _ = read_manifest(spark, d)
+    _, path = latest_version(spark, model_dir or default_model_dir(spark, folder))
+    manifest = json.loads(spark.read.json(os.path.join(path, "manifest")).first()["manifest"])
     m = manifest["metrics"]
     row = [(manifest["best_model"], manifest["features"],
             (float(m["rmse"]), float(m["mae"]), float(m["r2"]), float(m["mape"])),
@@ -816,7 +811,7 @@ def house_price_scoring_job(spark: SparkSession, folder: str, model_dir: str | N
                   "request_id bigint, predicted_price double, low double, high double, "
                   "status string")
     path = output_dir or scratch_path(spark, "scored_requests")
-    out.write.mode("overwrite").parquet(path)
+    out.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -126,7 +126,7 @@ def clean_passenger_file(spark: SparkSession, path: str, output_dir: str | None
         "preview": top_k(renamed, [F.col("passenger_id")], 5),
         "passengers": conform(renamed, CLEANED_COLUMNS)}
     for name, table in reports.items():
-        table.write.mode("overwrite").parquet(os.path.join(out_dir, name))
+        table.write.parquet(os.path.join(out_dir, name))
     return spark.read.parquet(os.path.join(out_dir, "passengers"))
 
 

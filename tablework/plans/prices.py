@@ -109,7 +109,7 @@ def price_series_analysis_job(spark: SparkSession, folder: str,
     out = conform(indicators(filled(spark, folder)).withColumn(
         "cum_return", F.col("close") / first), SERIES_COLUMNS)
     path = output_dir or scratch_path(spark, "price_series")
-    out.write.mode("overwrite").parquet(path)
+    out.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -578,7 +578,7 @@ def price_forecast_job(spark: SparkSession, folder: str,
     out = out.select("ticker", "step", "forecast_date", F.col("forecast").alias("mean_forecast"),
                      "arima_forecast", "lower", "upper", "status")
     path = output_dir or scratch_path(spark, "price_forecast")
-    out.write.mode("overwrite").parquet(path)
+    out.write.parquet(path)
     return spark.read.parquet(path)
 
 

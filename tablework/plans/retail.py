@@ -63,7 +63,7 @@ def order_lines_ingest(spark: SparkSession, folder: str,
               .when(F.col("ship_date") < F.col("order_date"), "ships before order")
               .when((F.col("discount") < 0) | (F.col("discount") > 1), "discount out of range"))
     tagged = lines.withColumn("reason", reason)
-    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
+    tagged.where(F.col("reason").isNotNull()).write.parquet(
         os.path.join(out_dir, "quarantine"))
     good = tagged.where(F.col("reason").isNull()).withColumns({
         "margin_pct": ratio_pct(F.col("profit"), F.col("sales")),
@@ -71,7 +71,7 @@ def order_lines_ingest(spark: SparkSession, folder: str,
     })
     clean_lines = conform(good, ORDER_LINES_COLUMNS)
     path = os.path.join(out_dir, "lines")
-    clean_lines.write.mode("overwrite").parquet(path)
+    clean_lines.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -508,7 +508,7 @@ def table_profile_job(spark: SparkSession, folder: str,
     """Automatic profile of the order table, one row per column, written as a report."""
     out = conform(profile.table_profile(load(spark, folder)), TABLE_PROFILE_COLUMNS)
     path = output_dir or scratch_path(spark, "table_profile")
-    out.write.mode("overwrite").parquet(path)
+    out.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -594,7 +594,7 @@ def sales_report_job(spark: SparkSession, folder: str,
     """Read and de-duplicate order lines, build the standard report and write it."""
     report = sales_report(distinct_lines(spark, folder))
     path = output_dir or scratch_path(spark, "sales_report")
-    report.write.mode("overwrite").parquet(path)
+    report.write.parquet(path)
     return spark.read.parquet(path)
 
 

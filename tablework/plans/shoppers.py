@@ -241,12 +241,12 @@ def shopper_segmentation_job(spark: SparkSession, folder: str,
     data = complete_z(filled)
     rows, labels = k_sweep(data)
     spark.createDataFrame(rows, "k int, inertia double, silhouette double, chosen boolean") \
-        .write.mode("overwrite").parquet(os.path.join(out_dir, "k_sweep"))
+        .write.parquet(os.path.join(out_dir, "k_sweep"))
     best = next(r[0] for r in rows if r[3])
     lab = labels[best]
-    profile_clusters(lab).write.mode("overwrite").parquet(os.path.join(out_dir, "profile"))
+    profile_clusters(lab).write.parquet(os.path.join(out_dir, "profile"))
     members = conform(named(lab), "customer_id bigint, cluster int, segment string")
-    members.write.mode("overwrite").parquet(os.path.join(out_dir, "members"))
+    members.write.parquet(os.path.join(out_dir, "members"))
     return spark.read.parquet(os.path.join(out_dir, "members"))
 
 

@@ -25,12 +25,12 @@ _EMPTY = "\x01"
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Write ``df`` as one CSV folder at ``path`` (overwriting) and return the path.
+    """Write ``df`` as one CSV folder at ``path``, which must not exist, and return the path.
 
     ``single_file`` coalesces to one part file; use it only for small exports.
     """
     out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite").options(**_OPTIONS)
+    (out.write.options(**_OPTIONS)
      .option("nullValue", "").option("emptyValue", '""').csv(path))
     return path
 

@@ -127,6 +127,17 @@ def test_one_hot_drops_first_level(spark):
     assert none_row["s_b"] == 0.0 and none_row["s_c"] == 0.0
 
 
+def test_many_levels_are_numbered_in_order(spark):
+    # Made-up levels: far more than a plan could hold, one of them with letters beyond ASCII.
+    df = spark.range(100_000).select(F.format_string("n%06d", "id").alias("place")).unionByName(
+        spark.createDataFrame([("é",), (None,), ("n000000",), ("N000001",)], "place string"))
+    levels = fe.numbered_levels(df, "place", "at")
+    assert levels.count() == 100_002
+    got = {r["place"]: r["at"] for r in levels.where("at < 3 OR at > 99999").collect()}
+    assert got == {"N000001": 0, "n000000": 1, "n000001": 2, "n099999": 100_000,
+                   "é": 100_001}
+
+
 def test_age_band_is_right_closed(spark):
     df = _values(spark, [0, 10, 11, 100, 101], "age")
     got = [r[0] for r in df.select(fe.age_band(F.col("age"))).collect()]
