@@ -163,6 +163,21 @@ def test_contamination_of_empty_tables_and_equal_rows(spark):
     assert contamination.find_contamination(table(spark, []), none).count() == 0
 
 
+def test_very_long_texts(spark):
+    """Passages at the very end of a long text count like any other; made up for the test."""
+    long = [f"w{i}" for i in range(300_000)]
+    passage = [f"p{i}" for i in range(60)]
+    docs = table(spark, [" ".join(long + passage), " ".join(["head", *long]), " ".join(passage)])
+    benchmark = spark.createDataFrame([(5, " ".join(passage[20:45]))], "item_id long, text string")
+    found = contamination.find_contamination(docs, benchmark).collect()
+    assert {r["doc_id"]: (r["n_words"], r["n_hit"]) for r in found} == {
+        0: (300_060, 25), 1: (300_001, 0), 2: (60, 25)}
+    near = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in neardup.similar_documents(docs).collect()}
+    assert near == {0: (0, 1), 1: (0, 1), 2: (2, 0)}
+    removed = {r["doc_id"]: r["n_removed"] for r in repeats.remove_repeats(docs).collect()}
+    assert removed == {0: 300_060, 1: 300_000, 2: 60}
+
+
 # Invented addresses and numbers, some of them damaged on purpose.
 PERSONAL = [
     "a@b.com_x@y.org a@b.c@d.e.f .@-.x", "1.2.3.4.5.6.7.8 999.1.1.1 0001.2.3.4 1.2.3",
