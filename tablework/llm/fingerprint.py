@@ -2,8 +2,9 @@
 
 A feature is a window of ``WINDOW`` bytes. Its rank is the rarity of its entropy in the corpus.
 A window that is the best ranked one in enough of its neighbourhoods is selected; selected
-windows go, in order, into a chain of Bloom filters. Two digests are alike as far as their
-filters share more bits than chance would give them.
+windows go, in order, into a chain of Bloom filters. A short text has hardly any such window, so
+all its windows of ``SMALL`` bytes are added. Two digests are alike as far as their filters share
+more bits than chance would give them.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from tablework.llm.common import mixed, text_pieces
 
 WINDOW = 64
+# Texts under SHORT bytes also have each window of SMALL bytes as a feature.
+SHORT, SMALL = 256, 4
 NEIGHBOURS = 64
 POPULAR = 16
 LEVELS = 1000
@@ -107,10 +110,23 @@ def _selected(data: np.ndarray, rows: np.ndarray, ranks: np.ndarray) -> tuple[np
     return starts[chosen], row[chosen]
 
 
+def _small_windows(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All windows of SMALL bytes in the short texts, padded to WINDOW, and the text of each."""
+    lengths = np.diff(rows)
+    count = np.where(lengths < SHORT, np.maximum(lengths - SMALL + 1, np.minimum(lengths, 1)), 0)
+    row = np.repeat(np.arange(len(lengths)), count)
+    starts = rows[row] + np.arange(len(row)) - (np.cumsum(count) - count)[row]
+    padded = np.zeros((len(row), WINDOW), np.uint8)
+    for i in range(SMALL):
+        inside = starts + i < rows[row + 1]
+        padded[inside, i] = data[starts[inside] + i]
+    return padded, row
+
+
 def digests(column: pa.Array, ranks: np.ndarray) -> list[str]:
     """The digest of each text: its chain of Bloom filters in base 64; empty for no text.
 
-    A text shorter than a window is one feature by itself.
+    A text shorter than the smallest window is one feature by itself.
     """
     out: list[str] = []
     for _, data, rows in text_pieces(column):
@@ -118,11 +134,8 @@ def digests(column: pa.Array, ranks: np.ndarray) -> list[str]:
         windows = np.lib.stride_tricks.sliding_window_view(data, WINDOW)[starts] if len(
             starts) else np.zeros((0, WINDOW), np.uint8)
         lengths = np.diff(rows)
-        short = np.flatnonzero((lengths > 0) & (lengths < WINDOW))
-        padded = np.zeros((len(short), WINDOW), np.uint8)
-        for i, r in enumerate(short):
-            padded[i, :lengths[r]] = data[rows[r]:rows[r + 1]]
-        words = np.ascontiguousarray(np.concatenate([windows, padded])).view(np.uint64)
+        small, short = _small_windows(data, rows)
+        words = np.ascontiguousarray(np.concatenate([windows, small])).view(np.uint64)
         row = np.concatenate([row, short])
         order = np.argsort(row, kind="stable")
         row = row[order]
@@ -163,18 +176,20 @@ def digest_likeness(one: str, other: str) -> float:
 
     Each filter of the shorter chain counts with its best match in the longer one, weighted by
     its bits. A match is the shared bits beyond those expected by chance, as a part of the most
-    that the two filters could share.
+    that the two filters could share. The best of many filters has more bits in common by chance.
     """
     if one == other:
         return 1.0
     few, many = sorted((_filters(one), _filters(other)), key=lambda f: (len(f), f))
     if not few:
         return 0.0
+    luck = math.sqrt(2 * math.log(len(many)))
     score = weight = 0.0
     for a, n in few:
         best = 0.0
         for b, m in many:
             chance = n * m / FILTER_BITS
+            chance += luck * math.sqrt(chance * (1 - n / FILTER_BITS) * (1 - m / FILTER_BITS))
             most = min(n, m)
             if most > chance:
                 best = max(best, ((a & b).bit_count() - chance) / (most - chance))

@@ -102,6 +102,19 @@ def test_preferences_share_their_prompt(spark):
     assert (rows[2]["prompt"], rows[2]["rejected"], rows[2]["usable"]) == ("", "", False)
 
 
+def test_turns_with_equal_numbers_and_no_turns(spark):
+    schema = "pair_id long, side string, turn long, role string, text string"
+    # Invented chat turns; the order of rows must not matter.
+    turns = [(1, "chosen", 0, "user", "b"), (1, "chosen", 0, "assistant", "c"),
+             (1, "chosen", 0, "user", "a"), (1, "chosen", None, "user", "first")]
+    for rows in (turns, turns[::-1]):
+        (one,) = chat.format_preferences(spark.createDataFrame(rows, schema)).collect()
+        assert one["chosen"] == "".join(f"<|{role}|>\n{text}<|end|>\n" for role, text in (
+            ("user", "first"), ("assistant", "c"), ("user", "a"), ("user", "b")))
+        assert (one["prompt_turns"], one["rejected"], one["usable"]) == (0, "", False)
+    assert chat.format_preferences(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_flat_trees_equal_the_expression(spark):
     trees = BoostedTrees([(1.0, (0, 0.5, -1.0, (1, 2.0, 0.25, 1.0))), (0.5, (1, 1.0, 2.0, -2.0))])
     values = np.array([[0.0, 1.0], [1.0, 1.5], [1.0, 3.0], [0.5, 2.0]])
@@ -129,6 +142,28 @@ def test_quality_of_odd_texts_and_without_labels(spark):
     assert named["upper"] == pytest.approx(1 / 12) and not stats[1].any()
 
 
+def test_quality_of_no_documents_and_of_two_labels_for_one(spark):
+    labels = spark.createDataFrame([(0, 0), (0, 1), (0, None), (None, 1)], "doc_id long, quality int")
+    assert quality.good_documents(docs(spark, []), labels).count() == 0
+    # Both labels count, which leaves the model undecided.
+    scored = docs(spark, ["a b"]).select(quality.quality_score(
+        F.col("text"), quality.quality_model(docs(spark, ["a b"]), labels)))
+    assert scored.first()[0] == pytest.approx(0.5)
+
+
+def test_digests_of_very_long_texts_and_of_none(spark):
+    draw = np.random.default_rng(4)
+    long = "".join(map(chr, draw.integers(97, 123, 1_500_000)))
+    texts = docs(spark, [long, long[:-500_000], "x" * 1_000_000])
+    ranks = fingerprint.entropy_ranks(texts)
+    whole, part, flat = (r[0] for r in texts.orderBy("doc_id").select(
+        fingerprint.digest_column(F.col("text"), ranks)).collect())
+    assert fingerprint.digest_likeness(whole, part) > 0.9 > 0.2 > fingerprint.digest_likeness(whole, flat)
+    none = docs(spark, [])
+    assert none.select(fingerprint.digest_column(
+        F.col("text"), fingerprint.entropy_ranks(none))).count() == 0
+
+
 def test_digests_of_equal_edited_and_other_texts(spark):
     draw = np.random.default_rng(3)
     text, other = ("".join(map(chr, draw.integers(97, 123, 6000))) for _ in range(2))
@@ -143,6 +178,16 @@ def test_digests_of_equal_edited_and_other_texts(spark):
     assert fingerprint.digest_likeness("", "") == 1.0 and fingerprint.digest_likeness("", alone[0]) == 0
 
 
+def test_short_texts_stay_alike_after_an_edit(spark):
+    draw = np.random.default_rng(5)
+    ranks = fingerprint.entropy_ranks(docs(spark, []))
+    for size in (8, 12, 40, 63, 64, 100, 255, 300):
+        text, other = ("".join(map(chr, draw.integers(97, 123, size))) for _ in range(2))
+        one, near, far = fingerprint.digests(
+            pa.array([text, text[:size - size // 4] + other[:size // 4], other]), ranks)
+        assert fingerprint.digest_likeness(one, near) > 0.3 > 0.15 > fingerprint.digest_likeness(one, far)
+
+
 def test_entropy_levels_equal_the_definition():
     data = np.frombuffer(b"abcabc" * 9 + b"x" * 70 + bytes(range(100)), np.uint8)
     got = fingerprint.entropy_levels(data)
@@ -166,6 +211,14 @@ def test_urls_follow_the_longest_rule(spark):
     assert urls.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_repeated_and_very_long_urls(spark):
+    long = "x://long.site/" + "ab/" * 20_000
+    rows = [(1, "x://a.net/b"), (1, "x://a.net/b"), (2, long), (2, long), (None, "x://other/")]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    got = Counter((r["page_id"], r["host"], len(r["path"])) for r in urls.judge_urls(pages).collect())
+    assert got == {(1, "a.net", 2): 2, (2, "long.site", 60_001): 2, (None, "other", 1): 1}
+
+
 def test_url_model_tells_unseen_urls_apart(spark):
     """Trained on invented sites, judged on addresses that no rule covers."""
     rows = [(i, f"x://shop{i}.bad/cheap-pills/{i}") for i in range(300)]
@@ -217,3 +270,25 @@ def test_pipeline_stages_keep_the_documents_columns(spark, sf_tiny):
         assert after.columns == raw.columns and after.count() <= left.count()
         left = after
     assert corpus_pipeline.run(spark, sf_tiny).count() > 0
+
+
+@pytest.mark.parametrize("kind", ["odd", "empty"])
+def test_pipeline_stages_on_odd_documents(spark, sf_tiny, kind):
+    """Nulls in all columns, repeated rows, a very long text, and names that the stages use."""
+    raw = spark.read.parquet(f"{sf_tiny}/documents.parquet")
+    whole = [r.asDict() for r in raw.limit(30).collect()]
+    rows = whole + whole[:3] + [{**r, c: None} for r, c in zip(whole, raw.columns)]
+    rows += [dict.fromkeys(raw.columns), {**whole[0], "text": " ".join(
+        f"word{i}" for i in range(200_000))}, {**whole[1], "text": ""}]
+    extra = ["size", "copies", "quality", "class_id", "spans", "_found", "item_id", "n_words",
+             "target", "hash", "part"]
+    left = spark.createDataFrame(rows if kind == "odd" else [], raw.schema).withColumns(
+        {c: F.lit(c) for c in extra})
+    columns = left.columns
+    for name, stage in corpus_pipeline.STAGES:
+        after = stage(spark, left, sf_tiny)
+        if name != "mixing":
+            assert after.columns == columns
+            left = after.checkpoint()
+        assert all(r[c] == c for r in after.select(*extra).distinct().collect() for c in extra)
+        assert after.isEmpty() == (kind == "empty")
