@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tablework.operators import models
 from tablework.operators.forecast import arima_112_like
 from tablework.plans import houses, prices, retail
+from tablework.sources.published import publish
 from tablework.sources.tables import schema_of
-from tablework.streaming import sales
+from tablework.streaming import refresh, sales, scoring
 from test_small_cases import write_prices
 
 
@@ -49,7 +50,7 @@ def test_error_grids_bin_the_saved_models_predictions(spark, sf_tiny, tmp_path):
     prep = houses.prep_stage(houses.fit_prep(train), scoring=True)
     columns = [houses.feature_name_in_stage(c) for c in houses.LINEAR_FEATURES]
     model = models.pipeline(columns, models.linear("price"), prep=[prep]).fit(train)
-    model.save(str(tmp_path / "model"))
+    publish(spark, str(tmp_path), lambda path: model.save(f"{path}/model"))
     test = model.transform(rows.where("is_test")).select("price", "prediction").toPandas()
     price, guess = test["price"].to_numpy(), test["prediction"].to_numpy()
     both = [min(price.min(), guess.min()), max(price.max(), guess.max())]
@@ -84,6 +85,20 @@ def test_sales_stream_counts_late_copies_once_and_resumes(spark, sf_tiny, tmp_pa
     assert arrive(lines.limit(0), 1) == both
 
 
+def test_streams_read_tables_of_one_file_and_of_many(spark, sf_tiny, tmp_path):
+    retail.load(spark, sf_tiny).repartition(3).write.parquet(str(tmp_path / "retail_orders.parquet"))
+    want = {tuple(r) for r in sales.monthly_totals(retail.load(spark, sf_tiny)).collect()}
+    for folder in (sf_tiny, str(tmp_path)):
+        assert {tuple(r) for r in sales.monthly_sales_stream(spark, folder).collect()} == want
+
+    houses.requests(spark, sf_tiny).repartition(3).write.parquet(
+        str(tmp_path / "house_requests.parquet"))
+    refresh.publish_price_model(spark, sf_tiny, str(tmp_path / "model"))
+    one, many = ({tuple(r) for r in scoring.house_request_stream_scoring(
+        spark, folder, str(tmp_path / "model")).collect()} for folder in (sf_tiny, str(tmp_path)))
+    assert one == many and len(one) == houses.requests(spark, sf_tiny).count()
+
+
 def test_drift_of_a_small_month(spark, tmp_path):
     house = dict.fromkeys(houses.BASE_NUMERIC, 1.0) | {
         "neighborhood": "Oak", "condition": "Good", "style": "Ranch"}
