@@ -3,6 +3,9 @@
 import numpy as np
 import pytest
 
+from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
+
 from tablework.operators import ensembles, models
 
 
@@ -24,6 +27,7 @@ def test_large_nodes_give_the_trees_of_small_ones(spark, rows, monkeypatch, lear
     fit = models.pipeline(["a", "b"], learner)
     whole = predicted(fit.fit(rows), rows)
     monkeypatch.setattr(ensembles, "SMALL_NODE", 40)
+    monkeypatch.setattr(ensembles, "BOOSTED_HERE", 40)
     monkeypatch.setattr(ensembles, "LEAST_ROWS", 100)
     monkeypatch.setattr(ensembles, "ROUNDS_PER_CHECKPOINT", 3)
     assert predicted(fit.fit(rows.repartition(5)), rows) == pytest.approx(whole, rel=1e-9)
@@ -49,3 +53,38 @@ def test_boosting_takes_few_jobs(spark, rows):
     jobs = context.statusTracker().getJobIdsForGroup("boosting-jobs")
     context.setLocalProperty("spark.jobGroup.id", None)
     assert 0 < len(jobs) < 50
+
+
+def test_boosting_some_more_rows_takes_no_more_jobs(spark):
+    rows = spark.range(60_000).select((F.col("id") % 97).cast("double").alias("a"),
+                                      (F.col("id") % 31 + F.col("id") % 97).cast("double").alias("y"))
+    context = spark.sparkContext
+    context.setJobGroup("more-boosting-jobs", "boosting")
+    models.pipeline(["a"], models.boosting("y", 20, 0.1, 3)).fit(rows)
+    jobs = context.statusTracker().getJobIdsForGroup("more-boosting-jobs")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) < 20
+
+
+def test_a_saved_forest_is_small_and_predicts_the_same(rows, tmp_path):
+    fitted = models.pipeline(["a", "b"], models.forest("y", 20, 8)).fit(rows)
+    fitted.write().save(str(tmp_path / "model"))
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+    assert (predicted(loaded, rows) == predicted(fitted, rows)).all()
+    forest = loaded.stages[-1]
+    assert forest.featureImportances.toArray().sum() == pytest.approx(1)
+    nodes = sum(len(left) for _, _, _, left, _ in forest.trees)
+    held = sum(part.nbytes for tree in forest.trees for part in tree[1:])
+    assert nodes > 1000 and held <= 20 * nodes
+
+
+def test_small_siblings_are_enough_to_grow_a_tree():
+    rng = np.random.default_rng(8)
+    codes, label = rng.integers(0, 16, (3, 4000)).astype(np.uint8), rng.integers(-99, 99, 4000) * 1.0
+    weight = rng.integers(0, 3, 4000) * 1.0
+    tree, leaf = ensembles.grow(codes, [16, 16, 16], label, weight, 7)
+    assert (leaf == tree.leaf_of(codes)).all()
+    for node in np.unique(leaf):
+        own = leaf == node
+        assert tree.n[node] == weight[own].sum()
+        assert tree.total[node] == (label * weight)[own].sum()
