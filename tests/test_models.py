@@ -154,6 +154,25 @@ def test_shuffling_a_feature_that_a_tree_ignores_changes_nothing(spark):
     assert drops.count() == 6
 
 
+def test_rows_are_predicted_again_only_with_another_value(spark):
+    df = spark.range(200).select("id", (F.col("id") % 2).cast("double").alias("flag"),
+                                 F.lit(1.0).alias("same"), (F.col("id") % 2 * 3.0).alias("y"))
+    fitted = models.pipeline(["flag", "same"], models.tree("y", depth=1)).fit(df)
+    predicted = spark.sparkContext.accumulator(0)
+
+    class Counting:
+        def transform(self, rows):
+            def seen(value):
+                predicted.add(1)
+                return value
+            return fitted.transform(rows.withColumn("flag", F.udf(seen, "double")("flag")))
+
+    drops = models.permutation_drops(Counting(), df, "id", ["flag", "same"], "y", repeats=10).collect()
+    assert len(drops) == 20 and all(r["drop"] == 0 for r in drops if r["feature"] == "same")
+    # Each row once as it is and once with the other flag.
+    assert 200 < predicted.value <= 400
+
+
 def test_csv_round_trip_keeps_awkward_text(spark):
     # Made-up names with commas, quotes, non-ASCII letters and an empty string.
     rows = [(1, 'Chair, "Deluxe"', "José Müller", 1.5), (2, None, "Ann", None),
