@@ -270,7 +270,8 @@ def block_value_training_job(spark: SparkSession, folder: str,
         preds.where(F.col("model") == best).withColumn(
             "residual", F.col("label") - F.col("prediction")).write.parquet(
             os.path.join(path, "residuals"))
-        card.write.parquet(os.path.join(path, "scorecard"))
+        spark.createDataFrame(rows, card.schema).coalesce(1).write.parquet(
+            os.path.join(path, "scorecard"))
 
     home = model_dir or block_model_home(spark, folder)
     version = publish(spark, home, save)

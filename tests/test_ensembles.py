@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tablework.operators import ensembles, models
+from tablework.operators import binned_trees, ensembles, models
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +28,7 @@ def test_large_nodes_give_the_trees_of_small_ones(spark, rows, monkeypatch, lear
     whole = predicted(fit.fit(rows), rows)
     monkeypatch.setattr(ensembles, "SMALL_NODE", 40)
     monkeypatch.setattr(ensembles, "BOOSTED_HERE", 40)
+    monkeypatch.setattr(ensembles, "DRAWN_HERE", 40)
     monkeypatch.setattr(ensembles, "LEAST_ROWS", 100)
     monkeypatch.setattr(ensembles, "ROUNDS_PER_CHECKPOINT", 3)
     assert predicted(fit.fit(rows.repartition(5)), rows) == pytest.approx(whole, rel=1e-9)
@@ -82,9 +83,42 @@ def test_small_siblings_are_enough_to_grow_a_tree():
     rng = np.random.default_rng(8)
     codes, label = rng.integers(0, 16, (3, 4000)).astype(np.uint8), rng.integers(-99, 99, 4000) * 1.0
     weight = rng.integers(0, 3, 4000) * 1.0
-    tree, leaf = ensembles.grow(codes, [16, 16, 16], label, weight, 7)
+    tree, leaf = binned_trees.grow(codes, [16, 16, 16], label, weight, 7)
     assert (leaf == tree.leaf_of(codes)).all()
     for node in np.unique(leaf):
         own = leaf == node
         assert tree.n[node] == weight[own].sum()
         assert tree.total[node] == (label * weight)[own].sum()
+
+
+def test_columns_counted_together_have_the_sums_of_single_ones():
+    rng = np.random.default_rng(5)
+    widths = [64, 2, 4, 1, 3, 2]
+    codes = np.stack([rng.integers(0, w, 5000) for w in widths]).astype(np.uint8)
+    slot, label = rng.integers(0, 4, 5000), rng.integers(-2 ** 36, 2 ** 36, 5000) * 1.0
+    found, at = binned_trees.histograms(codes, widths, slot, 3, label), 0
+    assert len(binned_trees._combined(tuple(widths), binned_trees.COMBINED)) < len(widths)
+    for code, width in zip(codes, widths):
+        for node in range(3):
+            for bin in range(width):
+                own = (slot == node) & (code == bin)
+                assert (found[:, node, at + bin] == [own.sum(), label[own].sum()]).all()
+        at += width
+
+
+def test_a_forest_of_few_rows_takes_one_job_after_its_bins(spark, rows):
+    ready = models.assembler(["a", "b"]).transform(rows)
+    binned, context = ensembles.Rows(ready, "features", "y", None), spark.sparkContext
+    context.setJobGroup("forest-jobs", "forest")
+    trees = ensembles.grow_forest(binned, 12, 8, 42, None)
+    jobs = context.statusTracker().getJobIdsForGroup("forest-jobs")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(trees) == 12 and len(jobs) == 1
+
+
+def test_a_saved_boosted_model_predicts_the_same(rows, tmp_path):
+    fitted = models.pipeline(["a", "b"], models.boosting("y", 20, 0.2, 4)).fit(rows)
+    fitted.write().save(str(tmp_path / "model"))
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+    assert (predicted(loaded, rows) == predicted(fitted, rows)).all()
+    assert loaded.stages[-1].featureImportances.toArray().sum() == pytest.approx(1)
