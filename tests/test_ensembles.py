@@ -1,5 +1,7 @@
 """Forests and boosted trees: one result however the rows are spread, in few jobs."""
 
+import threading
+
 import numpy as np
 import pytest
 
@@ -122,3 +124,15 @@ def test_a_saved_boosted_model_predicts_the_same(rows, tmp_path):
     loaded = PipelineModel.load(str(tmp_path / "model"))
     assert (predicted(loaded, rows) == predicted(fitted, rows)).all()
     assert loaded.stages[-1].featureImportances.toArray().sum() == pytest.approx(1)
+
+
+def test_a_forest_starts_before_the_last_one_is_done(rows, monkeypatch):
+    together, grow = threading.Barrier(2, timeout=60), ensembles.grow_forest
+
+    def growing(*args):
+        together.wait()
+        return grow(*args)
+
+    monkeypatch.setattr(ensembles, "grow_forest", growing)
+    fit = models.pipeline(["a", "b"], models.forest("y", 3, 3))
+    assert len(models.fit_folds({"forest": fit}, rows, "fold", 3)["forest"]) == 4
