@@ -50,7 +50,9 @@ def test_error_grids_bin_the_saved_models_predictions(spark, sf_tiny, tmp_path):
     prep = houses.prep_stage(houses.fit_prep(train), scoring=True)
     columns = [houses.feature_name_in_stage(c) for c in houses.LINEAR_FEATURES]
     model = models.pipeline(columns, models.linear("price"), prep=[prep]).fit(train)
-    publish(spark, str(tmp_path), lambda path: model.save(f"{path}/model"))
+    with pytest.raises(FileNotFoundError, match="no model is published"):
+        houses.load_house_model(spark, str(tmp_path))
+    model.save(str(tmp_path / "model"))
     test = model.transform(rows.where("is_test")).select("price", "prediction").toPandas()
     price, guess = test["price"].to_numpy(), test["prediction"].to_numpy()
     both = [min(price.min(), guess.min()), max(price.max(), guess.max())]
@@ -65,6 +67,9 @@ def test_error_grids_bin_the_saved_models_predictions(spark, sf_tiny, tmp_path):
             assert r["x_lower"] == pytest.approx(x_edges[r["bx"]], rel=1e-9)
             assert r["y_lower"] == pytest.approx(y_edges[r["by"]], rel=1e-9, abs=1e-6)
         assert (grid == counts).all() and grid.sum() == len(test)
+    publish(spark, str(tmp_path), lambda path: model.save(f"{path}/model"))
+    again = houses.prediction_error_grids(spark, sf_tiny, str(tmp_path)).collect()
+    assert sorted(again) == sorted(got)
 
 
 def test_sales_stream_counts_late_copies_once_and_resumes(spark, sf_tiny, tmp_path):
