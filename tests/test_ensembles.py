@@ -136,3 +136,16 @@ def test_a_forest_starts_before_the_last_one_is_done(rows, monkeypatch):
     monkeypatch.setattr(ensembles, "grow_forest", growing)
     fit = models.pipeline(["a", "b"], models.forest("y", 3, 3))
     assert len(models.fit_folds({"forest": fit}, rows, "fold", 3)["forest"]) == 4
+
+
+def test_a_forest_of_more_rows_reads_them_for_few_levels(spark, monkeypatch):
+    monkeypatch.setattr(ensembles, "DRAWN_HERE", 1000)
+    rows = spark.range(60_000).select((F.col("id") % 97).cast("double").alias("a"),
+                                      (F.col("id") % 31 + F.col("id") % 97).cast("double").alias("y"))
+    binned = ensembles.Rows(models.assembler(["a"]).transform(rows), "features", "y", None)
+    context = spark.sparkContext
+    context.setJobGroup("larger-forest-jobs", "forest")
+    trees = ensembles.grow_forest(binned, 3, 4, 42, None)
+    jobs = context.statusTracker().getJobIdsForGroup("larger-forest-jobs")
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(trees) == 3 and len(jobs) == 1
