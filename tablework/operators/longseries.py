sales_ledger: shuffle the numbered lines into their parts once

Symptom: sales_ledger moved every order line through five shuffles to number and sum up one series.
Evidence: over 0.06 GB of order lines it wrote 162 MB and read 195 MB of shuffle; a third shuffle only numbered rows that were already range-partitioned, and two more did the same windows over the same parts.
Fix: rows are sorted and numbered where the range partitioning puts them, and the trailing mean and running sums share one shuffle whose result is stored.
Effect: at 1 GB of input CPU 841 -> 786 s, shuffle 1.64 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 47 -> 36 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3845 -> 3710 s, shuffle 9.89 -> 6.13 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.72 GB, longest task 117 -> 129 s, peak JVM execution memory of a task 370 -> 336 MB; with hot keys, at 1 GB of input CPU 956 -> 677 s, shuffle 1.64 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 72 -> 31 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -33,8 +33,7 @@ def in_parts(df: DataFrame, order: Sequence[Column], before: int,
         (part + 1).alias("part"), F.lit(False).alias("own")))
     sent = numbered.withColumn("_to", F.explode(F.array_compact(F.array(
         F.struct(part.alias("part"), F.lit(True).alias("own")), ahead))))
-    return materialize(sent.withColumns({"_part": F.col("_to.part"), "_own": F.col("_to.own")})
-                       .drop("_to"))
+    return sent.withColumns({"_part": F.col("_to.part"), "_own": F.col("_to.own")}).drop("_to")
 
 
 def trailing_mean(value: str, rows: int) -> Column:
@@ -50,13 +49,15 @@ def with_running_sum(parts: DataFrame, value: str, total: str, high: str) -> Dat
     """Add the sum of ``value`` up to each row, and the highest such sum up to there.
 
     Only a part's own rows count. One row per part carries sums and highs over to the next ones.
+    The rows are shuffled into their parts once and stored with the sums inside them. Other windows
+    over the parts share that shuffle if they are added to ``parts`` before.
     """
     inside = Window.partitionBy("_part").orderBy("entry").rowsBetween(
         Window.unboundedPreceding, 0)
     local = parts.withColumn("_sum", F.sum(F.when(F.col("_own"), F.col(value))).over(inside))
-    local = local.withColumn("_high", F.max("_sum").over(inside))
-    ends = parts.where("_own").groupBy("_part").agg(F.sum(value).alias("_total")).join(
-        local.where("_own").groupBy("_part").agg(F.max("_high").alias("_top")), "_part")
+    local = materialize(local.withColumn("_high", F.max("_sum").over(inside)))
+    ends = local.where("_own").groupBy("_part").agg(
+        F.sum(value).alias("_total"), F.max("_high").alias("_top"))
     # One row per part: a window over all of them is small.
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carried = ends.withColumn("_before", F.coalesce(F.sum("_total").over(earlier), F.lit(0.0)))

@@ -95,23 +95,24 @@ def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str = "r
     The numbers are of type ``kind``; beyond two billion rows that has to be ``long``.
 
     The rows are range-partitioned on the full order (sampled bounds, so partitions are
-    balanced) and written once to the checkpoint folder, which fixes each row's partition;
-    per-partition row counts give offsets (one row per partition), and rows are numbered
-    inside their partition only. The order should be total (unique keys) for a stable
-    numbering.
+    balanced), sorted there and written once to the checkpoint folder with their partition and
+    place in it. Per-partition row counts give offsets (one row per partition), so the rows are
+    numbered where they lie. The order should be total (unique keys) for a stable numbering.
     """
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = materialize(df.repartitionByRange(n_parts, *order)
-                         .withColumn("_part", F.spark_partition_id()))
+    spread = materialize(df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+                         .withColumn("_id", F.monotonically_increasing_id()))
+    # The upper bits of the id are the row's partition, the lower 33 its place there, from 0.
+    spread = spread.withColumn("_part", F.shiftright("_id", 33))
     sizes = spread.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: the prefix sum over partitions is a tiny single-partition window.
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_offset"))
-    inside = Window.partitionBy("_part").orderBy(*order)
+    place = F.col("_id").bitwiseAND((1 << 33) - 1)
     out = spread.join(F.broadcast(offsets), "_part").withColumn(
-        rank_col, (F.col("_offset") + F.row_number().over(inside)).cast(kind))
-    return out.drop("_part", "_offset")
+        rank_col, (F.col("_offset") + place + 1).cast(kind))
+    return out.drop("_id", "_part", "_offset")
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:

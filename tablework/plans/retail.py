@@ -834,7 +834,7 @@ def sales_ledger(spark: SparkSession, folder: str,
     lines = clean.drop_copies(load(spark, folder), ["row_id"]).select(
         "row_id", "loaded_at", F.coalesce("sales", F.lit(0.0)).alias("amount"))
     parts = longseries.in_parts(lines, [F.col("loaded_at"), F.col("row_id")], 999, part_rows)
-    running = longseries.with_running_sum(parts, "amount", "balance", "high_balance")
-    out = running.withColumn("mean_1000", longseries.trailing_mean("amount", 1000)).where("_own")
+    parts = parts.withColumn("mean_1000", longseries.trailing_mean("amount", 1000))
+    out = longseries.with_running_sum(parts, "amount", "balance", "high_balance").where("_own")
     return conform(out, "row_id bigint, entry bigint, loaded_at timestamp_ntz, amount double, "
                         "balance double, high_balance double, mean_1000 double")

@@ -209,6 +209,16 @@ def test_global_row_number_across_partitions(spark):
     assert sorted(r["rank"] for r in got) == list(range(1, 501))
 
 
+def test_global_row_number_leaves_stored_rows_in_place(spark):
+    from tablework.operators.relational import global_row_number
+    df = spark.createDataFrame([("b",), (None,), ("a",), ("a",), ("",)], "value string")
+    out = global_row_number(df, [F.col("value")], "_place", partitions=3)
+    assert [(r["_place"], r["value"]) for r in out.orderBy("_place").collect()] == [
+        (1, None), (2, ""), (3, "a"), (4, "a"), (5, "b")]
+    assert "row_number" not in out._jdf.queryExecution().executedPlan().toString()
+    assert global_row_number(df.limit(0), [F.col("value")]).count() == 0
+
+
 def test_table_profile_counts_typed_values(spark):
     import decimal
     rows = [(1, 0.0, decimal.Decimal("1.10"), "a"), (1, -0.0, decimal.Decimal("1.1"), "b"),
